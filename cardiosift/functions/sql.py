@@ -22,6 +22,11 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def doubles(columns: Iterable[str]) -> str:
+    """The columns as one array of doubles."""
+    return f"array({', '.join(f'double({quoted(column)})' for column in columns)})"
+
+
 def inline_rows(rows: Iterable[Mapping[str, object]]) -> str:
     """A generator that turns each input row into one row per mapping of column name to expression."""
     structs = (", ".join(f"{text(name)}, {value}" for name, value in row.items()) for row in rows)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiosift.functions.sql import quoted, texts
+from cardiosift.functions.sql import doubles, quoted, texts
 from cardiosift.functions.values import code_of, is_present, missing_as_null
 from cardiosift.sources.tables import require_columns
 from cardiosift.study import CARDIAC, Study
@@ -86,5 +86,4 @@ def clean_records(exams: DataFrame, study: Study = CARDIAC) -> DataFrame:
 
 def assemble_features(records: DataFrame, study: Study = CARDIAC) -> DataFrame:
     """Add `features`, the study's features as doubles in model order, whatever the order of the columns."""
-    values = ", ".join(f"double({quoted(name)})" for name in study.names)
-    return records.withColumn("features", F.expr(f"array({values})"))
+    return records.withColumn("features", F.expr(doubles(study.names)))

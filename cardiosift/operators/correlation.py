@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiosift.functions.sql import inline_rows, quoted, text, texts
+from cardiosift.functions.sql import quoted, texts
+from cardiosift.functions.values import clamped
 from cardiosift.sources.tables import small_table
 
 _MOMENTS_SCHEMA = (
@@ -19,27 +20,18 @@ _MOMENTS_SCHEMA = (
 
 
 def target_correlation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each encoded feature's correlation `r` with the target, ranked from the most negative upwards.
-
-    `r` is null if either column is constant. Rounding can leave such a column a tiny variance, so
-    the extremes decide.
-    """
-
-    def correlation(name: str) -> dict[str, str]:
-        feature = quoted(name)
-        x, y = f"IF(target IS NULL, NULL, {feature})", f"IF({feature} IS NULL, NULL, target)"
-        both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-        r = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
-        return {"feature": text(name), "n": f"count({x})", "r": f"IF({both_vary}, {r}, NULL)"}
-
-    return ranked(rows.selectExpr(inline_rows(map(correlation, features))))
-
-
-def ranked(correlations: DataFrame) -> DataFrame:
-    """Add `rank_no`, by ascending `r` with nulls last, and `is_positive` to one row per `feature`."""
-    return correlations.selectExpr(
-        "*",
-        "row_number() OVER (ORDER BY r NULLS LAST, feature) AS rank_no",
+    """Each encoded feature's `n` and correlation `r` with the target, `ranked`."""
+    return ranked(correlation_matrix(rows, [*features, "target"]))
+
+
+def ranked(matrix: DataFrame) -> DataFrame:
+    """The target's column of a correlation matrix, with `rank_no` by ascending `r`, nulls last, and `is_positive`."""
+    return matrix.where("feature_x != 'target' AND feature_y = 'target'").selectExpr(
+        "feature_x AS feature",
+        "n",
+        "r",
+        # Correlations that differ only by rounding noise are tied, and go by name.
+        "row_number() OVER (ORDER BY round(r, 12) NULLS LAST, feature_x) AS rank_no",
         "coalesce(r > 0, false) AS is_positive",
     )
 
@@ -49,7 +41,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     As SQL this takes hundreds of aggregates, more than Spark compiles into one stage. Instead each
     task reduces its rows to a few moments per pair with matrix products, and Spark pools those
-    (Chan, Golub and LeVeque, 1983).
+    (Chan, Golub and LeVeque, 1983). `r` is null if either column is constant; rounding can leave such
+    a column a tiny variance, so the extremes decide.
     """
     values = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
     pooled = (
@@ -76,7 +69,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"{names}[i] AS feature_x",
             f"{names}[j] AS feature_y",
             "coalesce(n, 0) AS n",
-            "IF(both_vary, IF(x = y, 1D, r), NULL) AS r",
+            f"IF(both_vary, IF(x = y, 1D, {clamped('r', -1, 1)}), NULL) AS r",
         )
     )
 
@@ -109,8 +102,14 @@ class _PairSums:
         self.sum += shifted @ mask.T
         self.squares += shifted**2 @ mask.T
         self.products += shifted @ shifted.T
-        for y in np.flatnonzero(known.any(axis=1)):
-            beside_y = np.where(known[y], columns, np.nan)
+        self._widen_extremes(columns, known.all(axis=0))
+
+    def _widen_extremes(self, columns: np.ndarray, is_complete: np.ndarray) -> None:
+        # Complete rows count for every pair alike, so their two extremes can stand in for them.
+        complete = np.where(is_complete, columns, np.nan)
+        cases = np.column_stack([np.fmin.reduce(complete, axis=1), np.fmax.reduce(complete, axis=1), columns[:, ~is_complete]])
+        for y, values in enumerate(cases):
+            beside_y = np.where(np.isnan(values), np.nan, cases)
             self.low[:, y] = np.fmin(self.low[:, y], np.fmin.reduce(beside_y, axis=1))
             self.high[:, y] = np.fmax(self.high[:, y], np.fmax.reduce(beside_y, axis=1))
 

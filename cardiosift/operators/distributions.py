@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiosift.functions.sql import double, quoted
+from cardiosift.functions.sql import double, doubles, inline_rows, quoted, text
 from cardiosift.functions.values import spelling_of
 from cardiosift.operators.cleaning import encode_exams
 from cardiosift.operators.running import Ranges, running_totals
@@ -29,8 +29,8 @@ FENCE_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
 DENSITY_POINTS = 100
 LEAST_DENSITY = 1e-12
-# The quantile sketch misplaces a value by at most 1 / accuracy of the rows.
-SKETCH_ACCURACY = 2000
+# At this size a sketch misplaces a value by about 0.005% of the rows; 0.1% is over ten deviations away.
+SKETCH_SIZE = 16_384
 
 PER_CLASS = ["feature", "status"]
 _SIDE = (
@@ -39,19 +39,18 @@ _SIDE = (
 )
 
 
-def long_values(exams: DataFrame, columns: Sequence[str], study: Study = CARDIAC, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per raw exam and column: `feature`, `value` (null if missing) and `status` (null if unlabelled)."""
-    wide = encode_exams(exams, study).selectExpr(
-        *keep,
-        f"{spelling_of('target', study.statuses)} AS status",
-        *(f"double({quoted(name)}) AS {quoted(name)}" for name in columns),
-    )
-    return wide.unpivot([*keep, "status"], None, "feature", "value")
-
-
 def value_counts(exams: DataFrame, columns: Sequence[str], study: Study = CARDIAC) -> DataFrame:
-    """How many raw exams, `n`, have each `value` of each `feature`, per `status`. Nulls are counted too."""
-    return long_values(exams, columns, study).groupBy("feature", "status", "value").agg(F.expr("count(*) AS n"))
+    """How many raw exams, `n`, have each `value` (null if missing) of each `feature`, per `status` (null if unlabelled)."""
+    # Numbers group much faster than text, so names are put in afterwards. Whole doubles collide in
+    # Spark's first-level hash table, which the redundant key `spread` prevents.
+    counts = (
+        encode_exams(exams, study)
+        .selectExpr("IF(target IN (0, 1), int(target), -1) AS outcome", f"posexplode({doubles(columns)}) AS (place, value)")
+        .groupBy("place", "outcome", "value", F.expr("hash(value) AS spread"))
+        .agg(F.expr("count(*) AS n"))
+    )
+    status = spelling_of("outcome", study.statuses)
+    return counts.selectExpr(f"{spelling_of('place', columns)} AS feature", f"{status} AS status", "value", "n")
 
 
 def present(counts: DataFrame, features: Sequence[str], by: Sequence[str] = ("feature",)) -> DataFrame:
@@ -139,8 +138,10 @@ def box_stats(counts: DataFrame, summary: DataFrame) -> DataFrame:
 
 def box_outliers(exams: DataFrame, summary: DataFrame, study: Study = CARDIAC) -> DataFrame:
     """Every measurement of a raw exam that lies beyond the fences of its class, and on which `side`."""
+    values = inline_rows({"feature": text(name), "value": f"double({quoted(name)})"} for name in study.measurements)
     return (
-        long_values(exams, study.measurements, study, keep=["row_id"])
+        encode_exams(exams, study)
+        .selectExpr("row_id", f"{spelling_of('target', study.statuses)} AS status", values)
         .join(F.broadcast(summary), PER_CLASS)
         .selectExpr("row_id", *PER_CLASS, "value", f"{_SIDE} AS side")
         .where("side IS NOT NULL")
@@ -175,17 +176,30 @@ def density(counts: DataFrame, summary: DataFrame, points: int = DENSITY_POINTS)
 
 
 def approx_quartiles(exams: DataFrame, study: Study = CARDIAC) -> DataFrame:
-    """Quartiles of each measurement, per class and for status 'all', from one scan with mergeable sketches."""
-    values = long_values(exams, study.measurements, study).withColumn("status", F.expr("explode(array('all', status))"))
-    shares = ", ".join(map(double, QUARTILES.values()))
-    sketch = f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY})"
+    """Quartiles of each measurement, per class and for status 'all', in one scan and in bounded memory.
+
+    Each value enters one sketch (Karnin, Lang and Liberty, 2016), and those of the classes merge into the total.
+    """
+
+    def sketched(name: str) -> dict[str, str]:
+        value = f"double({quoted(name)})"
+        extremes = {"min_value": f"min({value})", "max_value": f"max({value})"}
+        sketch = f"kll_sketch_agg_double({value}, {SKETCH_SIZE})"
+        return {"feature": text(name), "n": f"count({value})", **extremes, "sketch": sketch}
+
+    quartiles = (f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}" for name, share in QUARTILES.items())
     return (
-        values.dropna()
+        encode_exams(exams, study)
+        .groupBy(F.expr("IF(target IN (0, 1), int(target), NULL) AS outcome"))
+        .agg(F.expr(inline_rows(map(sketched, study.measurements))))
+        .withColumn("status", F.expr(f"explode(array('all', {spelling_of('outcome', study.statuses)}))"))
+        .where("status IS NOT NULL AND n > 0")
         .groupBy(*PER_CLASS)
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(value) AS min_value"),
-            *(F.expr(f"{sketch}[{place}] AS {name}") for place, name in enumerate(QUARTILES)),
-            F.expr("max(value) AS max_value"),
+            F.expr("sum(n) AS n"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
+            F.expr(f"kll_merge_agg_double(sketch, {SKETCH_SIZE}) AS sketch"),
         )
+        .selectExpr(*PER_CLASS, "n", "min_value", *quartiles, "max_value")
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiosift.functions.sql import quoted, texts
+from cardiosift.functions.sql import inline_rows, quoted, text, texts
 from cardiosift.functions.values import decision, is_probability
 from cardiosift.operators.curves import score_points, youden_thresholds
 from cardiosift.operators.joins import join_lookup
@@ -24,9 +24,11 @@ def model_scores(holdout: DataFrame, *splits: str) -> DataFrame:
     """One row per case of these splits and `model`. `prob` is null unless it lies in [0, 1]."""
     columns = {f"{model}_prob": model for model in MODELS}
     others = [quoted(column) for column in holdout.columns if column not in columns]
-    checked = (f"IF({is_probability(column)}, {column}, NULL) AS {model}" for column, model in columns.items())
-    cases = holdout.where(f"split IN ({texts(splits)})").selectExpr(*others, *checked)
-    return cases.unpivot(others, list(MODELS), "model", "prob")
+    scores = inline_rows(
+        {"model": text(model), "prob": f"IF({is_probability(column)}, {column}, NULL)"}
+        for column, model in columns.items()
+    )
+    return holdout.where(f"split IN ({texts(splits)})").selectExpr(*others, scores)
 
 
 def usable_scores(holdout: DataFrame, *splits: str) -> DataFrame:

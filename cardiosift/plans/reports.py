@@ -72,8 +72,7 @@ def publish_exploration(exams: DataFrame, out: str, study: Study = CARDIAC) -> E
 
     def write_correlations() -> None:
         matrix = correlation.correlation_matrix(encode_exams(exams, study), study.record)
-        with_target = report.write("correlation_matrix", matrix).where("feature_x != 'target' AND feature_y = 'target'")
-        report.write("target_correlation", correlation.ranked(with_target.selectExpr("feature_x AS feature", "r")))
+        report.write("target_correlation", correlation.ranked(report.write("correlation_matrix", matrix)).drop("n"))
 
     def write_points() -> None:
         report.write("scatter_points", profiling.scatter_points(exams, study))

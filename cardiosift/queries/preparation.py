@@ -64,7 +64,7 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean record's split, label and standardized feature vector, as a `pyspark.ml` stage takes them."""
+    """Each clean record's split, label and standardized feature vector."""
     scaled = prepare(_exams(spark, data_dir)).scaled.rows
     return cleaning.assemble_features(scaled).selectExpr("row_id", "split", "features", "target AS label")
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.operators.scoring import SCORED_COLUMNS
-from cardiosift.queries.workbooks import upload_folder
-from cardiosift.sources.replay import batch_size, write_deliveries
+from cardiosift.sources.replay import batch_size, upload_folder, write_deliveries
 from cardiosift.sources.scratch import scratch_folder
 from cardiosift.sources.tables import exam_schema, form_schema, read_table
 from cardiosift.streaming.exams import follow_monthly_kpis, follow_new_records
@@ -17,7 +16,8 @@ from cardiosift.streaming.workbooks import follow_workbooks
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all uploads: whether each was loaded, its rows, and the columns it lacks."""
-    landing = Landing(upload_folder(spark, data_dir), batch_size(read_table(spark, data_dir, "workbooks").count()))
+    uploads = read_table(spark, data_dir, "workbooks")
+    landing = Landing(upload_folder(uploads), batch_size(uploads.count()))
     ledger = follow_workbooks(spark, landing, scratch_folder(spark, "raw")).finish()
     return ledger.select("workbook_id", "status", "n_rows", "absent_columns")
 

@@ -6,21 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.plans.ingest import load_workbooks
 from cardiosift.sources import workbooks
+from cardiosift.sources.replay import upload_folder
 from cardiosift.sources.scratch import materialize, scratch_folder
 from cardiosift.sources.tables import read_table
-from cardiosift.sources.uploads import export_uploads
-
-
-def upload_folder(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder that holds the stored uploads as xlsx files again."""
-    folder = scratch_folder(spark, "uploads")
-    export_uploads(read_table(spark, data_dir, "workbooks"), folder)
-    return folder
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded files into a stored raw exam table, and return it."""
-    return load_workbooks(spark, [upload_folder(spark, data_dir)], scratch_folder(spark, "raw")).read("exams")
+    folder = upload_folder(read_table(spark, data_dir, "workbooks"))
+    return load_workbooks(spark, [folder], scratch_folder(spark, "raw")).read("exams")
 
 
 def workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ class Edition:
         side_by_side(self.spark, [partial(self.write, name, table) for name, table in tables.items()])
 
     def publish(self, **notes: object) -> Edition:
-        """Mark the edition ready. Until then no reader sees it."""
+        """Mark the edition ready; until then no reader sees it. With the note `adds_rows` it extends earlier ones."""
         self.notes = notes
         marker = json.dumps({"schemas": self._schemas, "notes": notes})
         Folder(self.spark, self.path).write_text(READY_MARKER, marker)
@@ -91,19 +91,21 @@ class Store:
         return next(self.published(), None)
 
     def read(self, name: str) -> DataFrame:
-        """A table of the newest ready edition."""
-        return self._require_latest().read(name)
-
-    def read_all(self, name: str) -> DataFrame:
-        """A table of all ready editions together, for jobs whose editions add rows instead of replacing them."""
-        reader = self.spark.read.schema(self._require_latest().schema(name))
-        return reader.parquet(*(f"{edition.path}/{name}" for edition in self.published()))
-
-    def _require_latest(self) -> Edition:
-        edition = self.latest()
-        if edition is None:
+        """A table as it stands: that of the newest ready edition, or of all together if editions add rows."""
+        latest = self.latest()
+        if latest is None:
             raise InputError(f"{self._folder.path} holds no finished run.")
-        return edition
+        editions = self.published() if latest.notes.get("adds_rows") else [latest]
+        return self.spark.read.schema(latest.schema(name)).parquet(*(f"{edition.path}/{name}" for edition in editions))
 
     def _edition_names(self) -> list[str]:
         return [name for name in self._folder.names() if _EDITION_NAME.fullmatch(name)]
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at `path`; or, for `<output folder>/<table>`, that table as the job last published it."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    store = Store(spark, folder or ".")
+    if store.latest() and not Folder(spark, folder or ".").holds(name):
+        return store.read(name)
+    return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from cardiosift.study import CARDIAC, Study
 
 
 def follow_workbooks(spark: SparkSession, landing: Landing, out: str, study: Study = CARDIAC) -> RunningJob:
-    """Add one edition of `exams` and `ledger` per batch of new xlsx files; `Store.read_all` gives the whole tables.
+    """Add one edition of `exams` and `ledger` per batch of new xlsx files; `Store.read` gives the whole tables.
 
     A batch's rows and its ledger entries appear together. Unreadable files are recorded and the job goes on.
     """
@@ -26,14 +26,14 @@ def follow_workbooks(spark: SparkSession, landing: Landing, out: str, study: Stu
             return
         empty = empty_uploads(batch.sparkSession, landing.folder)
         if latest:
-            empty = empty.join(store.read_all("ledger").where("status = 'unreadable'"), "workbook_id", "left_anti")
+            empty = empty.join(store.read("ledger").where("status = 'unreadable'"), "workbook_id", "left_anti")
         edition = store.draft()
         write_exams_and_ledger(batch.unionByName(empty), edition, study)
-        edition.publish(batch_id=batch_id)
+        edition.publish(batch_id=batch_id, adds_rows=True)
 
     def stored_ledger() -> DataFrame:
         if store.latest():
-            return store.read_all("ledger")
+            return store.read("ledger")
         return spark.createDataFrame([], ledger(decode_workbooks(uploads, study), study).schema)
 
     return RunningJob(start(spark, uploads.writeStream.foreachBatch(append), landing, out), stored_ledger)
