@@ -33,10 +33,8 @@ LEAST_DENSITY = 1e-12
 SKETCH_SIZE = 16_384
 
 PER_CLASS = ["feature", "status"]
-_SIDE = (
-    f"CASE WHEN value < q1 - {double(FENCE_REACH)} * (q3 - q1) - {double(FENCE_TOLERANCE)} THEN 'low' "
-    f"WHEN value > q3 + {double(FENCE_REACH)} * (q3 - q1) + {double(FENCE_TOLERANCE)} THEN 'high' END"
-)
+_LOW_FENCE = f"q1 - {double(FENCE_REACH)} * (q3 - q1) - {double(FENCE_TOLERANCE)}"
+_HIGH_FENCE = f"q3 + {double(FENCE_REACH)} * (q3 - q1) + {double(FENCE_TOLERANCE)}"
 
 
 def value_counts(exams: DataFrame, columns: Sequence[str], study: Study = CARDIAC) -> DataFrame:
@@ -124,7 +122,7 @@ def box_stats(counts: DataFrame, summary: DataFrame) -> DataFrame:
     return (
         counts.where("value IS NOT NULL")
         .join(F.broadcast(box), PER_CLASS)
-        .withColumn("is_inside", F.expr(f"{_SIDE} IS NULL"))
+        .withColumn("is_inside", F.expr(f"value BETWEEN {_LOW_FENCE} AND {_HIGH_FENCE}"))
         .groupBy(*PER_CLASS)
         .agg(
             F.expr("sum(n) AS n"),
@@ -138,14 +136,24 @@ def box_stats(counts: DataFrame, summary: DataFrame) -> DataFrame:
 
 def box_outliers(exams: DataFrame, summary: DataFrame, study: Study = CARDIAC) -> DataFrame:
     """Every measurement of a raw exam that lies beyond the fences of its class, and on which `side`."""
-    values = inline_rows({"feature": text(name), "value": f"double({quoted(name)})"} for name in study.measurements)
-    return (
-        encode_exams(exams, study)
-        .selectExpr("row_id", f"{spelling_of('target', study.statuses)} AS status", values)
-        .join(F.broadcast(summary), PER_CLASS)
-        .selectExpr("row_id", *PER_CLASS, "value", f"{_SIDE} AS side")
-        .where("side IS NOT NULL")
+    rows = summary.selectExpr(*PER_CLASS, _LOW_FENCE, _HIGH_FENCE).collect()
+    fences = {(feature, status): bounds for feature, status, *bounds in rows}
+
+    def side(name: str) -> str:
+        cases = []
+        for target, status in enumerate(study.statuses):
+            low, high = map(double, fences.get((name, status), (None, None)))
+            cases.append(f"WHEN target = {target} AND {quoted(name)} < {low} THEN 'low'")
+            cases.append(f"WHEN target = {target} AND {quoted(name)} > {high} THEN 'high'")
+        return f"CASE {' '.join(cases)} END"
+
+    status = spelling_of("target", study.statuses)
+    values = (
+        {"feature": text(name), "status": status, "value": f"double({quoted(name)})", "side": side(name)}
+        for name in study.measurements
     )
+    has_outlier = " OR ".join(f"{side(name)} IS NOT NULL" for name in study.measurements)
+    return encode_exams(exams, study).where(has_outlier).selectExpr("row_id", inline_rows(values)).where("side IS NOT NULL")
 
 
 def density(counts: DataFrame, summary: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:

@@ -57,8 +57,8 @@ def running_totals(
     `<amount>_through` is the sum up to and including the row, `<amount>_total` the sum of the group
     and `<amount>_next` the amount of the following row. Catalyst prunes those that go unused.
 
-    `order` is a SQL expression that is unique within a group and by default `ranges.position`, which
-    must never fall as the order rises. So ties have to be aggregated first, and a value that holds a
+    `order` is a SQL expression, unique within a group and not null. By default it is `ranges.position`,
+    which must never fall as the order rises. So ties have to be aggregated first, and a value that holds a
     third of the rows is one row here.
     """
     keys = [quoted(key) for key in by]
@@ -69,7 +69,7 @@ def running_totals(
 
     labelled = ranges.label(ordered, "_range")
     headed = labelled.unionByName(_range_heads(labelled, keys, amounts), allowMissingColumns=True)
-    window = _window([*keys, "_range"], "_is_head NULLS LAST, _order")
+    window = _window(["_range", *keys], "_order NULLS FIRST")
     so_far = f"({window} ROWS UNBOUNDED PRECEDING)"
     totals = []
     for amount in amounts:
@@ -78,7 +78,7 @@ def running_totals(
             f"first({amount}_total) OVER {so_far} AS {amount}_total",
             f"coalesce(lead({amount}) OVER ({window}), first({amount}_next) OVER {so_far}) AS {amount}_next",
         ]
-    return headed.selectExpr(*own, "_is_head", *totals).where("_is_head IS NULL").drop("_is_head")
+    return headed.selectExpr(*own, "_order", *totals).where("_order IS NOT NULL").drop("_order")
 
 
 def _totals(amounts: Sequence[str], window: str) -> list[str]:
@@ -107,7 +107,7 @@ def _range_heads(labelled: DataFrame, keys: list[str], amounts: Sequence[str]) -
             f"sum({amount}_sum) OVER ({window} {_ALL_ROWS}) AS {amount}_total",
             f"lead({amount}_first) OVER ({window}) AS {amount}_next",
         ]
-    return sums.selectExpr(*keys, "_range", "true AS _is_head", *carried)
+    return sums.selectExpr(*keys, "_range", *carried)
 
 
 def _window(keys: Sequence[str], order: str) -> str:

@@ -3,23 +3,25 @@
 Within a class, rows are ordered by the MD5 of `<seed>:<stage>:<row_id>`. Sorting a class would put
 half the table in one task, and only the rows at the quota boundaries matter. So those few are
 found by counting digest prefixes, and each row then compares itself with them: no row is shuffled.
-The search reads `row_id` and `target` a few times, so pass a stored table.
+The rows are stored once with the first digits of their digests, and the search reads only those.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.errors import InputError
-from cardiosift.functions.sql import text, texts
+from cardiosift.functions.sql import quoted, text
+from cardiosift.sources.scratch import materialize
 
 SEED = 42
 FOLDS = 5
@@ -28,7 +30,7 @@ HOLDOUTS = (("test", Fraction("0.15")), ("val", Fraction("0.176")))
 
 # The search for a boundary narrows to at most this many rows before it fetches any.
 MAX_FINALISTS = 4096
-_PREFIX_LENGTHS = range(2, 33, 3)
+_PREFIX_LENGTHS = (2, 5, 8)
 
 ClassSizes = tuple[int, int]
 
@@ -71,24 +73,39 @@ def stratified_split(
     records: DataFrame, seed: int = SEED, holdouts: Sequence[tuple[str, Fraction]] = HOLDOUTS
 ) -> Split:
     """Assign records, which have a unique `row_id` and a 0/1 `target`, to the holdouts and to 'train'."""
-    left, cases, sizes = records, [], {}
+    stored = _with_digest_heads(records, seed, [name for name, _ in holdouts])
+    left, cases, sizes = stored, [], {}
     for name, share in holdouts:
-        order = _SeededOrder(left, f"{seed}:{name}:")
+        order = _SeededOrder(left, seed, name)
         sizes[name] = quota = holdout_quota(order.sizes, share)
         sizes["train"] = (order.sizes[0] - quota[0], order.sizes[1] - quota[1])
         [is_held_out] = order.among_first([quota])
         cases.append(f"WHEN {is_held_out} THEN {text(name)}")
         left = left.where(f"NOT {is_held_out}")
-    return Split(records.withColumn("split", F.expr(f"CASE {' '.join(cases)} ELSE 'train' END")), sizes)
+    return Split(stored.selectExpr(*map(quoted, records.columns), f"CASE {' '.join(cases)} ELSE 'train' END AS split"), sizes)
 
 
 def stratified_folds(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 0. Within each class the sizes of the folds differ by at most one row."""
-    order = _SeededOrder(train, f"{seed}:fold:")
+    stored = _with_digest_heads(train, seed, ["fold"])
+    order = _SeededOrder(stored, seed, "fold")
     zeros, ones = order.sizes
     ends = [(zeros * fold // folds, ones * fold // folds) for fold in range(1, folds)]
     cases = (f"WHEN {is_within} THEN {fold}" for fold, is_within in enumerate(order.among_first(ends)))
-    return train.withColumn("fold", F.expr(f"CASE {' '.join(cases)} ELSE {folds - 1} END"))
+    return stored.selectExpr(*map(quoted, train.columns), f"CASE {' '.join(cases)} ELSE {folds - 1} END AS fold")
+
+
+def _digest(seed: int, stage: str) -> str:
+    return f"md5(concat({text(f'{seed}:{stage}:')}, string(row_id)))"
+
+
+def _head(stage: str) -> str:
+    return quoted(f"_{stage}_digest_head")
+
+
+def _with_digest_heads(rows: DataFrame, seed: int, stages: Sequence[str]) -> DataFrame:
+    heads = (f"left({_digest(seed, stage)}, {_PREFIX_LENGTHS[-1]}) AS {_head(stage)}" for stage in stages)
+    return materialize(rows.selectExpr("*", *heads))
 
 
 class _Search(NamedTuple):
@@ -101,68 +118,59 @@ class _Search(NamedTuple):
 
     def narrowed(self, counts: list[tuple[int, str, int]]) -> _Search:
         """The same search within the one longer prefix that holds the row."""
-        rank = self.rank
-        for target, prefix, size in counts:
-            if target == self.target and prefix.startswith(self.prefix):
-                if rank <= size:
-                    return _Search(target, prefix, rank, size)
-                rank -= size
-        raise InputError("The rows changed while they were being split; pass a stored table.")
+        parts = [(prefix, size) for target, prefix, size in counts if target == self.target and prefix.startswith(self.prefix)]
+        starts = [0, *accumulate(size for _, size in parts)]
+        place = bisect_left(starts, self.rank) - 1
+        prefix, size = parts[place]
+        return _Search(self.target, prefix, self.rank - starts[place], size)
 
 
 class _SeededOrder:
-    """The rows of each class in the order of their salted digest, then of `row_id`."""
+    """The rows of each class in the order of one stage's digest, then of `row_id`."""
 
-    def __init__(self, rows: DataFrame, salt: str):
-        self._digest = f"md5(concat({text(salt)}, string(row_id)))"
-        self._keys = rows.selectExpr("target", f"{self._digest} AS digest", "row_id")
-        self._first_counts = _prefix_counts(self._keys, _PREFIX_LENGTHS[0])
-        sizes = Counter()
-        for target, _, size in self._first_counts:
-            sizes[target] += size
-        self.sizes: ClassSizes = (sizes[0], sizes[1])
+    def __init__(self, stored: DataFrame, seed: int, stage: str):
+        self._rows, self._digest, self._head = stored, _digest(seed, stage), _head(stage)
+        self._first_counts = self._prefix_counts(stored, _PREFIX_LENGTHS[0])
+        zeros, ones = (sum(size for target, _, size in self._first_counts if target == own) for own in (0, 1))
+        self.sizes: ClassSizes = (zeros, ones)
 
     def among_first(self, quotas: Sequence[ClassSizes]) -> list[str]:
         """For each quota, the SQL condition that a row is among the first so many of its class."""
         keys = self._keys_at({(target, rank) for quota in quotas for target, rank in enumerate(quota) if rank})
 
-        def last_key(target: int, rank: int) -> str:
-            digest, row_id = keys[target, rank] if rank else ("", 0)
-            return f"struct({text(digest)} AS digest, {row_id}L AS row_id)"
+        def is_within(target: int, rank: int) -> str:
+            if not rank:
+                return "false"
+            digest, row_id = keys[target, rank]
+            head = text(digest[: _PREFIX_LENGTHS[-1]])
+            in_full = f"({self._digest}, bigint(row_id)) <= ({text(digest)}, {row_id}L)"
+            return f"IF({self._head} = {head}, {in_full}, {self._head} < {head})"
 
-        own_key = f"struct({self._digest} AS digest, bigint(row_id) AS row_id)"
-        return [f"({own_key} <= IF(target = 0, {last_key(0, zeros)}, {last_key(1, ones)}))" for zeros, ones in quotas]
+        return [f"IF(target = 0, {is_within(0, zeros)}, {is_within(1, ones)})" for zeros, ones in quotas]
 
     def _keys_at(self, places: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[str, int]]:
         """The digest and `row_id` at each pair of class and rank, counted from 1."""
         if not places:
             return {}
-        searches = {
-            (target, rank): _Search(target, "", rank, self.sizes[target]).narrowed(self._first_counts)
-            for target, rank in places
-        }
+        searches = [_Search(target, "", rank, self.sizes[target]).narrowed(self._first_counts) for target, rank in places]
         for length in _PREFIX_LENGTHS[1:]:
-            if all(search.size <= MAX_FINALISTS for search in searches.values()):
-                break
-            counts = _prefix_counts(self._candidates(list(searches.values())), length)
-            searches = {place: search.narrowed(counts) for place, search in searches.items()}
-        else:
+            if any(search.size > MAX_FINALISTS for search in searches):
+                counts = self._prefix_counts(self._candidates(searches), length)
+                searches = [search.narrowed(counts) for search in searches]
+        if any(search.size > MAX_FINALISTS for search in searches):
             raise InputError("Rows can only be split if row_id is unique.")
 
-        finalists = sorted(self._candidates(list(searches.values())).collect())
-        keys = {}
-        for place, search in searches.items():
-            own = [row for row in finalists if row.target == search.target and row.digest.startswith(search.prefix)]
-            keys[place] = (own[search.rank - 1].digest, own[search.rank - 1].row_id)
-        return keys
+        finalists = sorted(self._candidates(searches).selectExpr("target", self._digest, "row_id").collect())
+        return {
+            place: finalists[bisect_left(finalists, (search.target, search.prefix)) + search.rank - 1][1:]
+            for place, search in zip(places, searches, strict=True)
+        }
 
     def _candidates(self, searches: list[_Search]) -> DataFrame:
         """The rows that the searches haven't ruled out."""
-        open_prefixes = sorted({f"{search.target}{search.prefix}" for search in searches})
-        own_prefix = f"concat(string(int(target)), left(digest, {len(searches[0].prefix)}))"
-        return self._keys.where(f"{own_prefix} IN ({texts(open_prefixes)})")
-
+        is_open = (f"target = {search.target} AND startswith({self._head}, {text(search.prefix)})" for search in searches)
+        return self._rows.where(" OR ".join(is_open))
 
-def _prefix_counts(keys: DataFrame, length: int) -> list[tuple[int, str, int]]:
-    """Rows per class and digest prefix: at most 16^3 counts for each prefix that is still open."""
-    return sorted(keys.groupBy("target", F.expr(f"left(digest, {length})")).count().collect())
+    def _prefix_counts(self, rows: DataFrame, length: int) -> list[tuple[int, str, int]]:
+        """Rows per class and digest prefix: at most 16^3 counts for each prefix that is still open."""
+        return sorted(rows.groupBy("target", F.expr(f"left({self._head}, {length})")).count().collect())

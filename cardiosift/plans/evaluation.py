@@ -31,12 +31,10 @@ def publish_evaluation(holdout: DataFrame, out: str, runs: Sequence[str] = RUNS,
     )
     metrics = report.write("metrics", evaluate(with_thresholds(points, thresholds, runs), by))
     report.write_all(
-        {
-            "roc_curve": roc_curve(points, by),
-            "confusion_matrix": confusion_matrix(metrics, by),
-            "classification_report": classification_report(metrics, by, study),
-            "compare_models": compare_models(metrics, runs),
-            "metric_winner": metric_winner(metrics, runs),
-        }
+        roc_curve=roc_curve(points, by),
+        confusion_matrix=confusion_matrix(metrics, by),
+        classification_report=classification_report(metrics, by, study),
+        compare_models=compare_models(metrics, runs),
+        metric_winner=metric_winner(metrics, runs),
     )
     return report.publish()

@@ -13,7 +13,6 @@ from cardiosift.models.inference import Scaler
 from cardiosift.operators.cleaning import clean_records
 from cardiosift.operators.scaling import scaler_from, scaler_statistics, standardize
 from cardiosift.operators.splitting import Split, stratified_split
-from cardiosift.sources.scratch import materialize
 from cardiosift.sources.store import Edition, Store
 from cardiosift.study import CARDIAC, Study
 
@@ -35,7 +34,7 @@ class Prepared:
 
 def split_exams(exams: DataFrame, study: Study = CARDIAC) -> Split:
     """The clean, unscaled records of the raw exams, each with its split."""
-    return stratified_split(materialize(clean_records(exams, study)))
+    return stratified_split(clean_records(exams, study))
 
 
 def prepare(exams: DataFrame, study: Study = CARDIAC) -> Prepared:

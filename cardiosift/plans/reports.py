@@ -18,18 +18,16 @@ from cardiosift.study import CARDIAC, Study
 
 
 def publish_overview(exams: DataFrame, dictionary: DataFrame, out: str, study: Study = CARDIAC) -> Edition:
-    """Publish `kpi`, `class`, `describe`, `feature_catalog` and `preview_rows`."""
+    """Publish `kpi`, `class_balance`, `describe`, `feature_catalog` and `preview_rows`."""
     require_columns(exams, study, "row_id", "target")
     counts = checkpoint(distributions.value_counts(exams, study.record, study))
     report = Store(exams.sparkSession, out).draft()
     report.write_all(
-        {
-            "kpi": profiling.headline(exams, study),
-            "class": profiling.class_distribution(counts),
-            "describe": distributions.describe(counts, study.numeric_columns),
-            "feature_catalog": profiling.feature_catalog(dictionary, counts, study),
-            "preview_rows": profiling.preview(exams, study),
-        }
+        kpi=profiling.headline(exams, study),
+        class_balance=profiling.class_distribution(counts),
+        describe=distributions.describe(counts, study.numeric_columns),
+        feature_catalog=profiling.feature_catalog(dictionary, counts, study),
+        preview_rows=profiling.preview(exams, study),
     )
     return report.publish()
 
@@ -37,15 +35,15 @@ def publish_overview(exams: DataFrame, dictionary: DataFrame, out: str, study: S
 def overview_figures(report: Edition) -> DataFrame:
     """The numbers of an overview in one table: a `value` per `section`, `item` and `statistic`."""
 
-    def section(name: str, item: str, statistics: dict[str, str]) -> DataFrame:
+    def section(name: str, table: str, item: str, statistics: dict[str, str]) -> DataFrame:
         values = ({"statistic": text(label), "value": f"double({column})"} for label, column in statistics.items())
-        return report.read(name).selectExpr(f"{text(name)} AS section", f"string({item}) AS item", inline_rows(values))
+        return report.read(table).selectExpr(f"{text(name)} AS section", f"string({item}) AS item", inline_rows(values))
 
     headline = {"rows": "n", **{name: name for name in ("features", "positives", "negatives", "positive_pct")}}
     return (
-        section("kpi", "'all'", headline)
-        .union(section("class", "target", {"count": "n", "share": "share"}))
-        .union(section("describe", "feature", {name: name for name in ("n", *DESCRIBED)}))
+        section("kpi", "kpi", "'all'", headline)
+        .union(section("class", "class_balance", "target", {"count": "n", "share": "share"}))
+        .union(section("describe", "describe", "feature", {name: name for name in ("n", *DESCRIBED)}))
     )
 
 
@@ -59,15 +57,13 @@ def publish_exploration(exams: DataFrame, out: str, study: Study = CARDIAC) -> E
         summary = checkpoint(distributions.summarize(counts, study.measurements, PER_CLASS))
         compared = study.compared_measurements
         report.write_all(
-            {
-                "histogram": distributions.histogram(counts, study.measurements, HISTOGRAM_BINS),
-                "histogram_by_class": distributions.histogram(counts, compared, CLASS_HISTOGRAM_BINS, PER_CLASS),
-                "category_counts": distributions.code_counts(counts, study.codes),
-                "crosstab_by_class": distributions.code_counts(counts, study.compared_codes, PER_CLASS),
-                "box_stats": distributions.box_stats(counts, summary),
-                "box_outliers": distributions.box_outliers(exams, summary, study),
-                "density_by_class": distributions.density(counts, summary),
-            }
+            histogram=distributions.histogram(counts, study.measurements, HISTOGRAM_BINS),
+            histogram_by_class=distributions.histogram(counts, compared, CLASS_HISTOGRAM_BINS, PER_CLASS),
+            category_counts=distributions.code_counts(counts, study.codes),
+            crosstab_by_class=distributions.code_counts(counts, study.compared_codes, PER_CLASS),
+            box_stats=distributions.box_stats(counts, summary),
+            box_outliers=distributions.box_outliers(exams, summary, study),
+            density_by_class=distributions.density(counts, summary),
         )
 
     def write_correlations() -> None:

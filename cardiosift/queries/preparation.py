@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiosift.concurrency import side_by_side
 from cardiosift.operators import audits, cleaning, correlation, scaling, splitting
 from cardiosift.operators.forms import distinct_requests
-from cardiosift.plans.merging import merge_load
+from cardiosift.plans.merging import merge_load, merged_records
 from cardiosift.plans.preparation import prepare, publish_preparation, split_exams
 from cardiosift.sources.replay import write_deliveries
-from cardiosift.sources.scratch import materialize, scratch_folder
-from cardiosift.sources.store import Store
+from cardiosift.sources.scratch import scratch_folder
 from cardiosift.sources.tables import exam_schema, read_table
 from cardiosift.study import CARDIAC
 
@@ -81,7 +80,7 @@ def merge_clean_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     exams = read_table(spark, data_dir, "exams", exam_schema())
     for load in write_deliveries(exams, "loaded_at", f"{work}/loads"):
         merge_load(spark.read.schema(exams.schema).parquet(load), load, f"{work}/clean")
-    return Store(spark, f"{work}/clean").read("records")
+    return merged_records(spark, f"{work}/clean")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,7 @@ def duplicate_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     with_repeats, deduplicated = side_by_side(
         spark,
         [
-            lambda: splitting.stratified_split(materialize(drop_incomplete(spark, data_dir))),
+            lambda: splitting.stratified_split(drop_incomplete(spark, data_dir)),
             lambda: split_exams(_exams(spark, data_dir)),
         ],
     )
@@ -123,4 +122,4 @@ def _exams(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_keys(spark: SparkSession, data_dir: str) -> splitting.Split:
     """The split of the clean records, for queries that need none of their features."""
     keys = cleaning.clean_records(_exams(spark, data_dir)).select("row_id", "target")
-    return splitting.stratified_split(materialize(keys))
+    return splitting.stratified_split(keys)

@@ -2,17 +2,18 @@
 
 Each run writes plain Parquet tables into a new numbered folder, an edition, and ends by adding a
 marker file. Readers take the newest edition that has one. So a rerun replaces the result in one
-step, a run that stops halfway leaves the last result readable, and nothing is overwritten.
+step, a run that stops halfway leaves the last result readable, and nothing is overwritten or deleted.
 
     <folder>/edition-00000001/<table>/part-*.parquet
     <folder>/edition-00000001/_READY
 
-One job at a time may write to a folder. Expiring old editions is left to the storage's own rules.
+One job at a time may write to a folder.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -34,6 +35,7 @@ class Edition:
     def __init__(self, spark: SparkSession, path: str, schemas: dict | None = None, notes: dict | None = None):
         self.spark = spark
         self.path = path
+        self.name = posixpath.basename(path)
         self.notes = notes or {}
         self._schemas = schemas or {}
 
@@ -55,7 +57,7 @@ class Edition:
         self._schemas[name] = table.schema.jsonValue()
         return self.read(name)
 
-    def write_all(self, tables: dict[str, DataFrame]) -> None:
+    def write_all(self, **tables: DataFrame) -> None:
         """Store tables that don't depend on each other, side by side."""
         side_by_side(self.spark, [partial(self.write, name, table) for name, table in tables.items()])
 
@@ -73,28 +75,36 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._last_number = 0
 
     def draft(self) -> Edition:
         """An empty edition, numbered after all others, finished or not."""
-        names = self._edition_names()
-        number = int(_EDITION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        return Edition(self.spark, f"{self._folder.path}/edition-{number:08d}")
+        if not self._last_number:
+            self._last_number = max((int(_EDITION_NAME.match(name)[1]) for name in self._edition_names()), default=0)
+        self._last_number += 1
+        return Edition(self.spark, f"{self._folder.path}/edition-{self._last_number:08d}")
+
+    def edition(self, name: str) -> Edition:
+        marker = json.loads(self._folder.read_text(f"{name}/{READY_MARKER}"))
+        return Edition(self.spark, f"{self._folder.path}/{name}", **marker)
 
     def published(self) -> Iterator[Edition]:
         """The ready editions, newest first."""
-        for name in reversed(self._edition_names()):
-            if self._folder.holds(f"{name}/{READY_MARKER}"):
-                marker = json.loads(self._folder.read_text(f"{name}/{READY_MARKER}"))
-                yield Edition(self.spark, f"{self._folder.path}/{name}", **marker)
+        names = reversed(self._edition_names())
+        return (self.edition(name) for name in names if self._folder.holds(f"{name}/{READY_MARKER}"))
 
     def latest(self) -> Edition | None:
         return next(self.published(), None)
 
+    def require_latest(self) -> Edition:
+        edition = self.latest()
+        if edition is None:
+            raise InputError(f"{self._folder.path} holds no finished run.")
+        return edition
+
     def read(self, name: str) -> DataFrame:
         """A table as it stands: that of the newest ready edition, or of all together if editions add rows."""
-        latest = self.latest()
-        if latest is None:
-            raise InputError(f"{self._folder.path} holds no finished run.")
+        latest = self.require_latest()
         editions = self.published() if latest.notes.get("adds_rows") else [latest]
         return self.spark.read.schema(latest.schema(name)).parquet(*(f"{edition.path}/{name}" for edition in editions))
 
@@ -103,9 +113,8 @@ class Store:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet table at `path`; or, for `<output folder>/<table>`, that table as the job last published it."""
-    folder, _, name = path.rstrip("/").rpartition("/")
-    store = Store(spark, folder or ".")
-    if store.latest() and not Folder(spark, folder or ".").holds(name):
-        return store.read(name)
+    """The Parquet table at `path`; or, for `<output folder>/<table>`, that table as its job last published it."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    if folder and not Folder(spark, folder).holds(name) and Store(spark, folder).latest():
+        return Store(spark, folder).read(name)
     return spark.read.parquet(path)

@@ -54,4 +54,5 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
     """A DataFrame of values that the application already holds, such as fitted parameters."""
     fields = StructType.fromDDL(schema)
     # Handed over as Arrow, the rows become a local relation that needs no Python worker to be read.
-    return spark.createDataFrame(pa.table({name: [row[name] for row in rows] for name in fields.names}), fields)
+    columns = pa.table({name: [row[name] for row in rows] for name in fields.names})
+    return spark.createDataFrame(columns, fields).coalesce(1)

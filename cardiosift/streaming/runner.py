@@ -7,18 +7,19 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cardiosift.functions.sql import quoted
 from cardiosift.sources.store import Store
 
-# Seen keys are kept for good, so unless the session says otherwise they live on disk, and each
-# batch uploads only its changes to them.
+# Seen keys are kept for good, so unless the session says otherwise they live on disk. Each
+# batch uploads only its changes, and skips the extra lookup per key that counting them would take.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,9 +35,12 @@ class Landing:
     files_per_batch: int = 10_000
     interval: str | None = None
 
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default Spark ignores a file that is dated a week before the newest one, as a moved file may well be.
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        return self.reader(spark).schema(schema).parquet(self.folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.plans.ingest import write_exams_and_ledger
 from cardiosift.sources.store import Store
-from cardiosift.sources.uploads import empty_uploads, stream_uploads
+from cardiosift.sources.uploads import empty_file_names, stream_uploads, with_empty_files
 from cardiosift.sources.workbooks import decode_workbooks, ledger
 from cardiosift.streaming.runner import Landing, RunningJob, start
 from cardiosift.study import CARDIAC, Study
@@ -15,21 +15,23 @@ from cardiosift.study import CARDIAC, Study
 def follow_workbooks(spark: SparkSession, landing: Landing, out: str, study: Study = CARDIAC) -> RunningJob:
     """Add one edition of `exams` and `ledger` per batch of new xlsx files; `Store.read` gives the whole tables.
 
-    A batch's rows and its ledger entries appear together. Unreadable files are recorded and the job goes on.
+    A batch's rows and its ledger entries appear together, and a batch that is replayed after a restart
+    is skipped if they did. Unreadable files are recorded and the job goes on.
     """
     store = Store(spark, out)
-    uploads = stream_uploads(spark, landing.folder, landing.files_per_batch)
+    uploads = stream_uploads(landing.reader(spark), landing.folder)
+    earlier = [edition.notes for edition in store.published()]
+    stored_batches = {notes["batch_id"] for notes in earlier}
+    known_empty = {name for notes in earlier for name in notes["empty_files"]}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        latest = store.latest()
-        if latest and latest.notes["batch_id"] == batch_id:
+        if batch_id in stored_batches:
             return
-        empty = empty_uploads(batch.sparkSession, landing.folder)
-        if latest:
-            empty = empty.join(store.read("ledger").where("status = 'unreadable'"), "workbook_id", "left_anti")
+        empty = sorted(empty_file_names(spark, landing.folder) - known_empty)
         edition = store.draft()
-        write_exams_and_ledger(batch.unionByName(empty), edition, study)
-        edition.publish(batch_id=batch_id, adds_rows=True)
+        write_exams_and_ledger(with_empty_files(batch, empty), edition, study)
+        edition.publish(adds_rows=True, batch_id=batch_id, empty_files=empty)
+        known_empty.update(empty)
 
     def stored_ledger() -> DataFrame:
         if store.latest():

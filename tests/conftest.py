@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from cardiosift.plans.preparation import prepare
 from cardiosift.session import build_session
+from cardiosift.sources.tables import read_table
 from tests import made_up
 
 
@@ -36,3 +38,25 @@ def empty_data(tmp_path_factory, small_data):
     """Saved models and a dictionary, and no other rows."""
     tables = {name: [] for name in ("exams", "workbooks", "intake_forms", "holdout_scores")}
     return made_up.write_folder(tmp_path_factory.mktemp("empty"), small_data, **tables)
+
+
+@pytest.fixture(scope="session")
+def prepared(spark, small_data):
+    return prepare(read_table(spark, small_data, "exams"))
+
+
+@pytest.fixture(scope="session")
+def scaled_frame(prepared):
+    """The prepared rows as a pandas frame, by `row_id`."""
+    return prepared.scaled.rows.toPandas().set_index("row_id").sort_index()
+
+
+@pytest.fixture(scope="session")
+def bundles(spark, small_data):
+    return read_table(spark, small_data, "model_bundles")
+
+
+@pytest.fixture(scope="session")
+def ring(spark):
+    """A prepared study of two features, in which no straight line separates the classes."""
+    return prepare(spark.createDataFrame(made_up.ring_points(1500)), made_up.RING)

@@ -8,13 +8,21 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardiosift import CARDIAC
+from cardiosift import CARDIAC, Feature, Study
 from cardiosift.sources.tables import exam_schema, form_schema, small_table
 from tests.compare import TABLES
 
 NEW_YEAR = dt.datetime(2024, 1, 1, 9)
 UNREMARKABLE = dict(zip(CARDIAC.names, (50, "male", 2, 120, 220, 0, 0, 155, 0, 0.0, 2, 0, 0), strict=True))
-SCORE_SCHEMA = "case_id bigint, run_id bigint, site_id bigint, split string, target int, ann_prob double, svm_prob double"
+RING = Study(tuple(Feature(name, allowed=(-2, 2), clamp=(-2, 2), dtype="double") for name in ("x", "y axis")))
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed partway."""
+
+
+def stop(*_arguments, **_options):
+    raise Stopped
 
 
 def exam(row_id, **changes):
@@ -44,6 +52,12 @@ def learnable_exams(count, seed=0):
         yield exam(row_id, age=age, thalach=thalach, target=target, **others)
 
 
+def ring_points(count, seed=0):
+    chance = random.Random(seed)
+    points = ((chance.uniform(-2, 2), chance.uniform(-2, 2)) for _ in range(count))
+    return [{"row_id": row_id, "x": x, "y axis": y, "target": int(x * x + y * y < 2)} for row_id, (x, y) in enumerate(points)]
+
+
 def write_folder(folder, template_dir, **tables):
     """A data folder with these rows, and the template folder's schemas and remaining tables."""
     for name in TABLES:
