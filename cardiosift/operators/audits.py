@@ -1,4 +1,4 @@
-"""Checks on the training data itself: what cleaning loses, what repeats would leak, and what the ranges cover."""
+"""Checks on the training data: what cleaning loses, what repeats would leak, and whether forms still resemble it."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.functions.ratios import ratio
-from cardiosift.functions.sql import double, inline_rows, quoted, text
+from cardiosift.functions.sql import double, doubles, inline_rows, quoted, text
+from cardiosift.functions.values import spelling_of
 from cardiosift.operators.cleaning import dedup_records, drop_incomplete, is_complete
+from cardiosift.operators.running import Ranges, running_totals
 from cardiosift.operators.splitting import Split
+from cardiosift.sources.scratch import checkpoint
 from cardiosift.study import CARDIAC, Study
 
 # 2^14 registers give a standard error under 1%, in at most 16 KiB per sketch.
@@ -33,6 +36,23 @@ def cleaning_funnel(exams: DataFrame, study: Study = CARDIAC) -> DataFrame:
     )
 
 
+def label_conflicts(complete: DataFrame, study: Study = CARDIAC) -> DataFrame:
+    """The feature sets that were recorded with both outcomes: their first `row_id`, and their exams per outcome.
+
+    Both versions survive cleaning, and no model can get both right.
+    """
+    return (
+        complete.groupBy(*map(quoted, study.names))
+        .agg(
+            F.expr("min(row_id) AS row_id"),
+            F.expr("count_if(target = 1) AS positives"),
+            F.expr("count_if(target = 0) AS negatives"),
+        )
+        .where("positives > 0 AND negatives > 0")
+        .selectExpr("row_id", "* EXCEPT (row_id)")
+    )
+
+
 def leakage(split: Split, study: Study = CARDIAC) -> DataFrame:
     """Per holdout, how many of its rows equal a train row.
 
@@ -103,3 +123,31 @@ def training_range_check(train: DataFrame, requests: DataFrame, study: Study = C
         }
 
     return requests.selectExpr(inline_rows(map(coverage, study.measurements)))
+
+
+def feature_drift(train: DataFrame, inputs: DataFrame, study: Study = CARDIAC) -> DataFrame:
+    """How far each feature of the model `inputs` has moved from its distribution in train.
+
+    `distance` is the exact Kolmogorov-Smirnov statistic: the widest gap between the two cumulative
+    shares, from 0 for equal distributions to 1. It is null if either side has no value.
+    """
+    values = f"posexplode({doubles(study.names)}) AS (place, value)"
+    counts = checkpoint(
+        train.selectExpr(values, "true AS is_train")
+        .union(inputs.selectExpr(values, "false AS is_train"))
+        .where("value IS NOT NULL")
+        .groupBy("place", "value")
+        .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS forms"))
+    )
+    gap = f"abs({ratio('train_through', 'train_total')} - {ratio('forms_through', 'forms_total')})"
+    return (
+        running_totals(counts, ["place"], ["train", "forms"], Ranges.balanced(counts, "value"))
+        .groupBy(F.expr(f"{spelling_of('place', study.names)} AS feature"))
+        .agg(
+            F.expr("sum(train) AS n_train"),
+            F.expr("sum(forms) AS n_forms"),
+            F.expr(f"{ratio('sum(train * value)', 'sum(train)')} AS train_mean"),
+            F.expr(f"{ratio('sum(forms * value)', 'sum(forms)')} AS form_mean"),
+            F.expr(f"max({gap}) AS distance"),
+        )
+    )

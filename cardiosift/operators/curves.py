@@ -1,4 +1,4 @@
-"""Measures that depend on the order of scores: ROC curves, their area, and decision thresholds.
+"""Measures of the scores themselves: ROC curves, their area, decision thresholds and calibration.
 
 `scores` have a 0/1 `target` and a `prob`, neither null, and `by` names the columns that make a
 group, such as run and model. The exact measures start from `score_points`.
@@ -18,6 +18,8 @@ from cardiosift.operators.running import Ranges, running_totals
 
 # A tuned threshold is kept within these bounds, so that a model never all but ignores a class.
 THRESHOLD_BOUNDS = (0.15, 0.75)
+RECALL_GOALS = (80, 90, 95, 99)
+CALIBRATION_BINS = 10
 
 CURVE_STEPS = 100
 # The compact curve is off by at most 1 / (2 * quantiles) + 1 / accuracy along each axis.
@@ -89,6 +91,27 @@ def youden_thresholds(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def recall_thresholds(points: DataFrame, by: Sequence[str], goals: Sequence[int] = RECALL_GOALS) -> DataFrame:
+    """Per group with positives and `goal_pct`, the highest `threshold` that finds that percentage of them."""
+    return (
+        points.where("pos > 0")
+        .withColumn("goal_pct", F.explode(F.lit(list(goals))))
+        .where("100 * pos_through >= goal_pct * pos_total")
+        .groupBy(*by, "goal_pct")
+        .agg(F.expr("max(prob) AS threshold"))
+    )
+
+
+def calibration_curve(scores: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per group and occupied bin of probability: the mean forecast beside the rate that came true."""
+    return scores.groupBy(*by, F.expr(f"int(least(floor({bins} * prob), {bins - 1})) AS bin")).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(prob) AS mean_prob"),
+        F.expr("avg(target) AS positive_rate"),
+        F.expr("avg(pow(prob - target, 2)) AS brier_score"),
+    )
+
+
 def approx_roc_curve(scores: DataFrame, by: Sequence[str], steps: int = CURVE_STEPS) -> DataFrame:
     """The true-positive rate at evenly spaced false-positive rates, and the area, for groups with both classes.
 

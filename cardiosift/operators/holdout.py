@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardiosift.functions.sql import inline_rows, quoted, text, texts
 from cardiosift.functions.values import decision, is_probability
-from cardiosift.operators.curves import score_points, youden_thresholds
+from cardiosift.operators.curves import recall_thresholds, score_points, youden_thresholds
 from cardiosift.operators.joins import join_lookup
 
 MODELS = ("ann", "svm")
@@ -48,6 +48,13 @@ def with_thresholds(scores: DataFrame, thresholds: DataFrame, runs: Sequence[str
     return join_lookup(scores, thresholds.where("threshold IS NOT NULL").select(*by, "threshold"), by)
 
 
+def with_recall_goals(holdout: DataFrame, runs: Sequence[str] = RUNS) -> DataFrame:
+    """The usable 'test' scores once per `goal_pct`, with the `threshold` that reached this recall on 'val' rows."""
+    by = [*runs, "model"]
+    thresholds = recall_thresholds(score_points(usable_scores(holdout, "val"), by), by)
+    return join_lookup(usable_scores(holdout, "test"), thresholds, by)
+
+
 def decide_test_cases(holdout: DataFrame, thresholds: DataFrame, runs: Sequence[str] = RUNS) -> DataFrame:
     """Every 'test' case once per model, with `threshold` and `pred`; they are null where there is none."""
     by = [*runs, "model"]

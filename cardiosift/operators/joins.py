@@ -1,4 +1,4 @@
-"""Joining a large table, in which one key may be hot, to a table with one row per key."""
+"""Joining a large table, in which one key may be hot, to a table with few rows per key."""
 
 from __future__ import annotations
 

@@ -94,9 +94,13 @@ def threshold_gain(scores: DataFrame, by: Sequence[str]) -> DataFrame:
             {"policy": "'default'", "threshold": double(DEFAULT_THRESHOLD)},
         ]
     )
-    counts = confusion_counts(scores.selectExpr(*by, "target", "prob", policies), [*by, "policy"])
+    return trade_off(scores.selectExpr(*by, "target", "prob", policies), [*by, "policy"])
+
+
+def trade_off(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What each group's threshold costs in missed cases, `fn`, and in false alarms, `fp`."""
     measures = {"recall": _OF_ONES["recall"], "specificity": _OF_ZEROS["recall"], "f1": _OF_ONES["f1"]}
-    return counts.selectExpr(*by, "policy", "threshold", "fn", "fp", *_ratios(measures, rounded=True))
+    return confusion_counts(scores, by).selectExpr(*by, "threshold", "fn", "fp", *_ratios(measures, rounded=True))
 
 
 def _ratios(measures: dict[str, tuple[str, str]], rounded: bool) -> list[str]:

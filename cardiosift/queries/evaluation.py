@@ -14,6 +14,7 @@ from cardiosift.operators.holdout import (
     paired_test_cases,
     usable_scores,
     validation_thresholds,
+    with_recall_goals,
     with_thresholds,
 )
 from cardiosift.plans.evaluation import publish_evaluation
@@ -65,6 +66,16 @@ def threshold_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_gain(_test_scores(spark, data_dir), _PER_MODEL)
 
 
+def recall_trade_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it costs in false alarms to tune each model for finding 80, 90, 95 or 99% of the diseased."""
+    return metrics.trade_off(with_recall_goals(_holdout(spark, data_dir)), [*_PER_MODEL, "goal_pct"])
+
+
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's test probabilities can be taken at face value, as the risk tiers do."""
+    return curves.calibration_curve(usable_scores(_holdout(spark, data_dir), "test"), _PER_MODEL)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact test ROC curve of each run and model."""
     scores = usable_scores(_holdout(spark, data_dir), "test")
@@ -94,8 +105,12 @@ def metric_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the two models of a run reach the same decision."""
-    holdout = _holdout(spark, data_dir)
-    return comparison.model_agreement(paired_test_cases(holdout), validation_thresholds(holdout), RUNS)
+    return comparison.model_agreement(_paired_decisions(spark, data_dir), RUNS)
+
+
+def winner_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model of a run is right more often than the other by more than chance."""
+    return comparison.winner_significance(_paired_decisions(spark, data_dir), RUNS)
 
 
 def risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +133,11 @@ def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_thresholds(usable_scores(holdout, "test"), validation_thresholds(holdout))
 
 
+def _paired_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    holdout = _holdout(spark, data_dir)
+    return comparison.decide_pairs(paired_test_cases(holdout), validation_thresholds(holdout), RUNS)
+
+
 def _confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(_test_scores(spark, data_dir), _PER_MODEL)
 

@@ -106,10 +106,15 @@ CLASSIFICATION_REPORT = f"""
 _POLICIES = f"""(SELECT *, 'tuned' AS policy FROM {_TEST_SCORES}
                  UNION ALL SELECT * REPLACE (0.5 AS threshold), 'default' FROM {_TEST_SCORES})"""
 
-THRESHOLD_GAIN = f"""
-    SELECT run_id, model, policy, threshold, fn, fp, {_rounded("tp", "tp + fn")} AS recall,
-           {_rounded("tn", "tn + fp")} AS specificity, {_rounded("2 * tp", "2 * tp + fp + fn")} AS f1
-    FROM {outcome_counts(_POLICIES, "run_id, model, policy")}"""
+
+def _trade_off(scores: str, keys: str) -> str:
+    return f"""
+        SELECT {keys}, threshold, fn, fp, {_rounded("tp", "tp + fn")} AS recall,
+               {_rounded("tn", "tn + fp")} AS specificity, {_rounded("2 * tp", "2 * tp + fp + fn")} AS f1
+        FROM {outcome_counts(scores, keys)}"""
+
+
+THRESHOLD_GAIN = _trade_off(_POLICIES, "run_id, model, policy")
 
 _METRIC_VALUES = f"""(
     SELECT run_id, model, unnest([{each("'#'", _METRICS)}]) AS metric, unnest([{each("report.#", _METRICS)}]) AS value
@@ -143,3 +148,26 @@ RISK_TIER_OUTCOMES = f"""
     SELECT run_id, risk_tier, count(*) AS n, sum(target)::BIGINT AS positives, avg(target) AS positive_rate,
            avg(mean_prob) AS mean_prob
     FROM {_TIERS} WHERE target IN (0, 1) GROUP BY run_id, risk_tier"""
+
+_GOAL_THRESHOLDS = f"""(
+    SELECT run_id, model, goal_pct, probs[(goal_pct * len(probs) + 99) // 100] AS threshold
+    FROM (SELECT run_id, model, list(prob ORDER BY prob DESC) AS probs, unnest([80, 90, 95, 99]) AS goal_pct
+          FROM {_USABLE} WHERE split = 'val' AND target = 1 GROUP BY run_id, model))"""
+_GOAL_SCORES = f"(SELECT * FROM {_USABLE} JOIN {_GOAL_THRESHOLDS} USING (run_id, model) WHERE split = 'test')"
+
+RECALL_TRADE_OFF = _trade_off(_GOAL_SCORES, "run_id, model, goal_pct")
+
+CALIBRATION_CURVE = f"""
+    SELECT run_id, model, least(floor(10 * prob), 9)::INT AS bin, count(*) AS n, avg(prob) AS mean_prob,
+           avg(target) AS positive_rate, avg((prob - target) ** 2) AS brier_score
+    FROM {_USABLE} WHERE split = 'test' GROUP BY ALL"""
+
+WINNER_SIGNIFICANCE = f"""
+    WITH judged AS (SELECT *, (prob >= threshold) = (target = 1) AS is_right FROM {_TEST_SCORES})
+    SELECT run_id, count(*) AS n, count(*) FILTER (ann.is_right AND NOT svm.is_right) AS only_ann_right,
+           count(*) FILTER (svm.is_right AND NOT ann.is_right) AS only_svm_right,
+           if(only_ann_right = only_svm_right, 0,
+              (abs(only_ann_right - only_svm_right) - 1) ** 2 / (only_ann_right + only_svm_right)) AS chi_square,
+           chi_square > 1.959963984540054 ** 2 AS is_significant
+    FROM judged AS ann JOIN judged AS svm USING (run_id, case_id) WHERE ann.model = 'ann' AND svm.model = 'svm'
+    GROUP BY run_id"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.concurrency import side_by_side
 from cardiosift.operators import audits, cleaning, correlation, scaling, splitting
-from cardiosift.operators.forms import distinct_requests
+from cardiosift.operators.forms import distinct_requests, model_input
 from cardiosift.plans.merging import merge_load, merged_records
 from cardiosift.plans.preparation import prepare, publish_preparation, split_exams
 from cardiosift.sources.replay import write_deliveries
@@ -88,6 +88,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cleaning_funnel(_exams(spark, data_dir))
 
 
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature sets that were recorded both as healthy and as diseased."""
+    return audits.label_conflicts(cleaning.drop_incomplete(_exams(spark, data_dir)))
+
+
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of how many different records each site, and all together, really hold."""
     return audits.approx_distinct_records(_exams(spark, data_dir))
@@ -115,6 +120,12 @@ def training_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.training_range_check(split_exams(_exams(spark, data_dir)).train, requests)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the requests, as the models see it, has moved from the train records."""
+    inputs = model_input(distinct_requests(read_table(spark, data_dir, "intake_forms")))
+    return audits.feature_drift(split_exams(_exams(spark, data_dir)).train, inputs)
+
+
 def _exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "exams")
 

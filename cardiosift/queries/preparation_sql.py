@@ -4,6 +4,7 @@ from cardiosift.queries.shared_sql import (
     CLEAN_RECORDS,
     COMPLETE_EXAMS,
     FEATURES,
+    FORM_INPUTS,
     RANGES,
     RECORD,
     REQUESTS,
@@ -91,3 +92,21 @@ def _coverage(name: str, low: float, high: float) -> str:
 TRAINING_RANGE_CHECK = f"""
     WITH train AS {TRAIN_RECORDS}, requests AS {REQUESTS}
     {" UNION ALL ".join(_coverage(name, *bounds) for name, bounds in RANGES.items())}"""
+
+LABEL_CONFLICTS = f"""
+    SELECT least(sick.row_id, well.row_id) AS row_id, {each("#", FEATURES)},
+           sick.copies AS positives, well.copies AS negatives
+    FROM {CLEAN_RECORDS} AS sick JOIN {CLEAN_RECORDS} AS well USING ({each("#", FEATURES)})
+    WHERE sick.target = 1 AND well.target = 0"""
+
+FEATURE_DRIFT = f"""
+    WITH train AS {TRAIN_RECORDS}, inputs AS {FORM_INPUTS},
+         pooled AS ({stacked("SELECT '#' AS feature, #::DOUBLE AS old, NULL::DOUBLE AS new FROM train", FEATURES)}
+                    UNION ALL {stacked("SELECT '#', NULL, # FROM inputs WHERE # IS NOT NULL", FEATURES)}),
+         gaps AS (SELECT *, count(old) OVER up / nullif(count(old) OVER whole, 0)
+                            - count(new) OVER up / nullif(count(new) OVER whole, 0) AS gap
+                  FROM pooled
+                  WINDOW whole AS (PARTITION BY feature), up AS (PARTITION BY feature ORDER BY coalesce(old, new)))
+    SELECT feature, count(old) AS n_train, count(new) AS n_forms, avg(old) AS train_mean, avg(new) AS form_mean,
+           max(abs(gap)) AS distance
+    FROM gaps GROUP BY feature"""

@@ -2,8 +2,11 @@
 
 from cardiosift.queries.evaluation_sql import outcome_counts
 from cardiosift.queries.shared_sql import (
+    CLAMPED,
+    CLAMPS,
     CLEAN_RECORDS,
     FEATURES,
+    FORM_INPUTS,
     RANGES,
     REQUESTS,
     SUBMITTED_FORMS,
@@ -42,11 +45,6 @@ _WARNINGS = _names_where(WARNING_RULES)
 _ALL_FACTORS = _names_where(_FACTOR_RULES)
 _RISK_FACTORS = f"if(len({_WARNINGS}) > 0, {_ALL_FACTORS}, [])"
 _CLAMPED_NAMES = _names_where({name: f"BETWEEN {low}e0 AND {high}e0" for name, (low, high) in RANGES.items()}, "IS FALSE")
-_CLAMPED = {
-    name: f"CASE WHEN {name} IS NOT NULL THEN least(greatest({name}, {low}), {high}) END"
-    for name, (low, high) in RANGES.items()
-}
-_CLAMPS = ", ".join(f"{value} AS {name}" for name, value in _CLAMPED.items())
 
 VALIDATE_DOMAIN = f"SELECT request_id, {_VIOLATIONS} AS violations, len(violations) = 0 AS is_valid FROM {SUBMITTED_FORMS}"
 
@@ -54,15 +52,14 @@ INPUT_WARNINGS = f"SELECT request_id, {_WARNINGS} AS warnings FROM {SUBMITTED_FO
 
 RISK_FACTORS = f"SELECT request_id, {_RISK_FACTORS} AS risk_factors, {_ALL_FACTORS} AS all_factors FROM {SUBMITTED_FORMS}"
 
-CLAMP_RANGES = f"SELECT request_id, {_CLAMPS} FROM {SUBMITTED_FORMS}"
+CLAMP_RANGES = f"SELECT request_id, {CLAMPS} FROM {SUBMITTED_FORMS}"
 
 CLAMP_AUDIT = " UNION ALL ".join(
     f"""SELECT request_id, '{name}' AS feature, {name}::DOUBLE AS old_value, ({value})::DOUBLE AS new_value
         FROM {SUBMITTED_FORMS} WHERE old_value != new_value"""
-    for name, value in _CLAMPED.items()
+    for name, value in CLAMPED.items()
 )
 
-_FORM_INPUTS = f"(SELECT * REPLACE ((sex = 'Male')::INT AS sex, {_CLAMPS}) FROM {REQUESTS})"
 _NEWEST = "(SELECT * FROM model_bundles ORDER BY bundle_id DESC LIMIT 1)"
 
 
@@ -93,11 +90,11 @@ def _scored(rows: str, bundles: str = "model_bundles") -> str:
 
 STANDARDIZE_FORMS = f"""
     SELECT request_id, {", ".join(f"x[{place}] AS {name}" for place, name in enumerate(FEATURES, start=1))}
-    FROM {_scaled(_FORM_INPUTS, _NEWEST)}"""
+    FROM {_scaled(FORM_INPUTS, _NEWEST)}"""
 
-SCORE_NETWORK = f"SELECT request_id, ann_prob FROM {_scored(_FORM_INPUTS, _NEWEST)}"
+SCORE_NETWORK = f"SELECT request_id, ann_prob FROM {_scored(FORM_INPUTS, _NEWEST)}"
 
-SCORE_SVM = f"SELECT request_id, bundle_id, margin, svm_prob FROM {_scored(_FORM_INPUTS)}"
+SCORE_SVM = f"SELECT request_id, bundle_id, margin, svm_prob FROM {_scored(FORM_INPUTS)}"
 
 SCORE_RECORDS = f"""
     SELECT checks.*, ann_prob, svm_prob, (ann_prob >= ann_threshold)::INT AS ann_pred, (svm_prob >= svm_threshold)::INT AS svm_pred,
@@ -106,7 +103,7 @@ SCORE_RECORDS = f"""
     FROM (SELECT request_id, {_VIOLATIONS} AS violations, {_WARNINGS} AS warnings, {_CLAMPED_NAMES} AS clamped,
                  {_RISK_FACTORS} AS risk_factors
           FROM {REQUESTS}) AS checks
-    JOIN {_scored(_FORM_INPUTS, _NEWEST)} USING (request_id)"""
+    JOIN {_scored(FORM_INPUTS, _NEWEST)} USING (request_id)"""
 
 SITE_RISK_SUMMARY = f"""
     SELECT site_id, count(*) AS forms, count(*) - count(risk_tier) AS unscored,
@@ -119,7 +116,7 @@ _SAVED_SCORES = stacked("SELECT bundle_id, target, '#' AS model, #_prob AS prob,
 
 EVALUATE_SAVED_MODELS = f"""
     WITH scored AS (SELECT bundle_id, target, ann_prob, svm_prob, ann_threshold, svm_threshold
-                    FROM {_scored(f"(SELECT * REPLACE ({_CLAMPS}) FROM {CLEAN_RECORDS})")})
+                    FROM {_scored(f"(SELECT * REPLACE ({CLAMPS}) FROM {CLEAN_RECORDS})")})
     SELECT bundle_id, model, tn, fp, fn, tp, (tn + tp) / (tn + fp + fn + tp) AS accuracy,
            tp / greatest(tp + fp, 1) AS "precision", tp / greatest(tp + fn, 1) AS recall,
            2 * tp / greatest(2 * tp + fp + fn, 1) AS f1, ordered_pairs / nullif(all_pairs, 0) AS auc

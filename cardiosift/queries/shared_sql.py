@@ -69,3 +69,11 @@ TRAIN_RECORDS = f"(SELECT * FROM {SPLIT_RECORDS} WHERE split = 'train')"
 SUBMITTED_FORMS = "(SELECT * REPLACE (CASE WHEN isfinite(oldpeak) THEN oldpeak END AS oldpeak) FROM intake_forms)"
 
 REQUESTS = f"(SELECT DISTINCT ON (request_id) * FROM {SUBMITTED_FORMS})"
+
+CLAMPED = {
+    name: f"CASE WHEN {name} IS NOT NULL THEN least(greatest({name}, {low}), {high}) END"
+    for name, (low, high) in RANGES.items()
+}
+CLAMPS = ", ".join(f"{value} AS {name}" for name, value in CLAMPED.items())
+
+FORM_INPUTS = f"(SELECT * REPLACE ((sex = 'Male')::INT AS sex, {CLAMPS}) FROM {REQUESTS})"
