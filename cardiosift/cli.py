@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.errors import InputError, SetupError
+from cardiosift.operators.cleaning import numbered_exams
 from cardiosift.plans.application import run_application
 from cardiosift.plans.evaluation import publish_evaluation
 from cardiosift.plans.ingest import load_workbooks
@@ -20,7 +21,6 @@ from cardiosift.plans.scoring import publish_scores
 from cardiosift.plans.training import train_and_compare
 from cardiosift.session import build_session
 from cardiosift.sources.store import Edition, read_published
-from cardiosift.sources.workbooks import numbered_exams
 from cardiosift.streaming.exams import follow_monthly_kpis, follow_new_records
 from cardiosift.streaming.forms import follow_daily_warnings, follow_scores
 from cardiosift.streaming.runner import Landing, RunningJob

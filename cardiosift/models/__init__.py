@@ -1 +1 @@
-"""The two classifiers: their parameters, and the Spark jobs that fit them."""
+"""Fitted models: their parameters, how they score a row, and how they are saved."""

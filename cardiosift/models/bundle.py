@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardiosift.errors import InputError
-from cardiosift.models.calibration import Sigmoid
 from cardiosift.models.inference import Scaler
 from cardiosift.models.network import Layer, Network
-from cardiosift.models.svm import Kernel, Svm
+from cardiosift.models.svm import Kernel, Sigmoid, Svm
 from cardiosift.sources.scratch import checkpoint
 from cardiosift.sources.tables import small_table
 

@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from cardiosift.functions.sql import double
+
 
 class Kernel(NamedTuple):
     """'linear' is the dot product; 'rbf' is exp(-gamma * squared distance)."""
@@ -35,3 +37,14 @@ class Svm(NamedTuple):
         if self.kernel.name == "linear":
             return inputs @ (self.coefs @ self.vectors) + self.intercept
         return self.kernel.between(inputs, self.vectors) @ self.coefs + self.intercept
+
+
+class Sigmoid(NamedTuple):
+    """From a margin to a probability: 1 / (1 + exp(a * margin + b))."""
+
+    a: float
+    b: float
+
+    def probability(self, margin: str) -> str:
+        """The probability of target 1, as a SQL expression."""
+        return f"(1 / (1 + exp({double(self.a)} * {margin} + {double(self.b)})))"

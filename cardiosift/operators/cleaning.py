@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 
 from cardiosift.functions.sql import doubles, quoted, texts
 from cardiosift.functions.values import code_of, is_present, missing_as_null
+from cardiosift.operators.running import Ranges, running_totals
 from cardiosift.sources.tables import require_columns
+from cardiosift.sources.workbooks import MAX_SHEET_ROWS
 from cardiosift.study import CARDIAC, Study
 
-# A header that contains one of these marks an index, legend or headerless spreadsheet column.
-METADATA_MARKS = ("Unnamed", "Attributes")
 
-
-def is_metadata(header: str) -> bool:
-    return any(mark in header for mark in METADATA_MARKS)
-
-
-def drop_metadata_columns(table: DataFrame) -> DataFrame:
-    """The table without the columns that a spreadsheet export leaves beside the data."""
-    return table.select(*(quoted(name) for name in table.columns if not is_metadata(name)))
+def numbered_exams(raw: DataFrame) -> DataFrame:
+    """Add `row_id`, which counts exams that come from workbooks from 1 by workbook and sheet row."""
+    ranges = Ranges.balanced(raw, f"workbook_id + least(sheet_row / {MAX_SHEET_ROWS}, 1)")
+    counted = running_totals(raw.withColumn("one", F.lit(1)), [], ["one"], ranges, "struct(workbook_id, sheet_row)")
+    return counted.selectExpr("one_through AS row_id", *map(quoted, raw.columns))
 
 
 def encode_category(table: DataFrame, column: str, spellings: Sequence[str], into: str) -> DataFrame:

@@ -107,7 +107,8 @@ class _PairSums:
     def _widen_extremes(self, columns: np.ndarray, is_complete: np.ndarray) -> None:
         # Complete rows count for every pair alike, so their two extremes can stand in for them.
         complete = np.where(is_complete, columns, np.nan)
-        cases = np.column_stack([np.fmin.reduce(complete, axis=1), np.fmax.reduce(complete, axis=1), columns[:, ~is_complete]])
+        extremes = np.fmin.reduce(complete, axis=1), np.fmax.reduce(complete, axis=1)
+        cases = np.column_stack([*extremes, columns[:, ~is_complete]])
         for y, values in enumerate(cases):
             beside_y = np.where(np.isnan(values), np.nan, cases)
             self.low[:, y] = np.fmin(self.low[:, y], np.fmin.reduce(beside_y, axis=1))

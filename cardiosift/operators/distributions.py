@@ -33,17 +33,21 @@ LEAST_DENSITY = 1e-12
 SKETCH_SIZE = 16_384
 
 PER_CLASS = ["feature", "status"]
+_OUTCOME = "IF(target IN (0, 1), int(target), -1) AS outcome"
 _LOW_FENCE = f"q1 - {double(FENCE_REACH)} * (q3 - q1) - {double(FENCE_TOLERANCE)}"
 _HIGH_FENCE = f"q3 + {double(FENCE_REACH)} * (q3 - q1) + {double(FENCE_TOLERANCE)}"
 
 
 def value_counts(exams: DataFrame, columns: Sequence[str], study: Study = CARDIAC) -> DataFrame:
-    """How many raw exams, `n`, have each `value` (null if missing) of each `feature`, per `status` (null if unlabelled)."""
+    """How many raw exams, `n`, have each `value` of each `feature`, per `status`.
+
+    Missing values and unlabelled exams are counted too, under null.
+    """
     # Numbers group much faster than text, so names are put in afterwards. Whole doubles collide in
     # Spark's first-level hash table, which the redundant key `spread` prevents.
     counts = (
         encode_exams(exams, study)
-        .selectExpr("IF(target IN (0, 1), int(target), -1) AS outcome", f"posexplode({doubles(columns)}) AS (place, value)")
+        .selectExpr(_OUTCOME, f"posexplode({doubles(columns)}) AS (place, value)")
         .groupBy("place", "outcome", "value", F.expr("hash(value) AS spread"))
         .agg(F.expr("count(*) AS n"))
     )
@@ -153,7 +157,8 @@ def box_outliers(exams: DataFrame, summary: DataFrame, study: Study = CARDIAC) -
         for name in study.measurements
     )
     has_outlier = " OR ".join(f"{side(name)} IS NOT NULL" for name in study.measurements)
-    return encode_exams(exams, study).where(has_outlier).selectExpr("row_id", inline_rows(values)).where("side IS NOT NULL")
+    unusual = encode_exams(exams, study).where(has_outlier)
+    return unusual.selectExpr("row_id", inline_rows(values)).where("side IS NOT NULL")
 
 
 def density(counts: DataFrame, summary: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
@@ -198,7 +203,7 @@ def approx_quartiles(exams: DataFrame, study: Study = CARDIAC) -> DataFrame:
     quartiles = (f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}" for name, share in QUARTILES.items())
     return (
         encode_exams(exams, study)
-        .groupBy(F.expr("IF(target IN (0, 1), int(target), NULL) AS outcome"))
+        .groupBy(F.expr(_OUTCOME))
         .agg(F.expr(inline_rows(map(sketched, study.measurements))))
         .withColumn("status", F.expr(f"explode(array('all', {spelling_of('outcome', study.statuses)}))"))
         .where("status IS NOT NULL AND n > 0")

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardiosift.functions.sql import inline_rows, quoted, text, texts
-from cardiosift.functions.values import decision, is_probability
+from cardiosift.functions.values import is_probability
 from cardiosift.operators.curves import recall_thresholds, score_points, youden_thresholds
 from cardiosift.operators.joins import join_lookup
+from cardiosift.operators.metrics import with_prediction
 
 MODELS = ("ann", "svm")
 RUNS = ("run_id",)
@@ -59,7 +59,7 @@ def decide_test_cases(holdout: DataFrame, thresholds: DataFrame, runs: Sequence[
     """Every 'test' case once per model, with `threshold` and `pred`; they are null where there is none."""
     by = [*runs, "model"]
     scores = join_lookup(model_scores(holdout, "test"), thresholds.select(*by, "threshold"), by, how="left")
-    return scores.withColumn("pred", F.expr(decision("prob", "threshold")))
+    return with_prediction(scores)
 
 
 def paired_test_cases(holdout: DataFrame) -> DataFrame:

@@ -30,11 +30,15 @@ _ALL_ROWS = "tn + fp + fn + tp"
 _ACCURACY = ("tn + tp", _ALL_ROWS)
 
 
+def with_prediction(scores: DataFrame) -> DataFrame:
+    """Add `pred`: 1 from the threshold upwards, 0 below it."""
+    return scores.withColumn("pred", F.expr(decision("prob", "threshold")))
+
+
 def confusion_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """`tn`, `fp`, `fn` and `tp` per group, in one aggregation and without sorting."""
-    predicted = decision("prob", "threshold")
-    cells = (f"count_if(target = {actual} AND {predicted} = {guess}) AS {cell}" for cell, (actual, guess) in CELLS.items())
-    return scores.groupBy(*by, "threshold").agg(*map(F.expr, cells))
+    cells = (f"count_if(target = {actual} AND pred = {pred}) AS {cell}" for cell, (actual, pred) in CELLS.items())
+    return with_prediction(scores).groupBy(*by, "threshold").agg(*map(F.expr, cells))
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,12 +57,9 @@ def binary_metrics(counts: DataFrame, rounded: bool = True) -> DataFrame:
 
 def evaluate(points: DataFrame, by: Sequence[str], rounded: bool = True) -> DataFrame:
     """Confusion counts and all five metrics, from score points that were grouped by `by` and `threshold`."""
-    predicted = decision("prob", "threshold")
-    cells = (
-        f"sum(IF({predicted} = {guess}, {'pos' if actual else 'neg'}, 0)) AS {cell}"
-        for cell, (actual, guess) in CELLS.items()
-    )
-    counts = points.groupBy(*by, "threshold").agg(*map(F.expr, (*cells, *PAIR_COUNTS)))
+    rows_of = ("neg", "pos")
+    cells = (f"sum(IF(pred = {pred}, {rows_of[actual]}, 0)) AS {cell}" for cell, (actual, pred) in CELLS.items())
+    counts = with_prediction(points).groupBy(*by, "threshold").agg(*map(F.expr, (*cells, *PAIR_COUNTS)))
     auc = (rounded_ratio if rounded else ratio)("ordered_pairs", "all_pairs")
     return binary_metrics(counts, rounded).selectExpr("* EXCEPT (ordered_pairs, all_pairs)", f"{auc} AS auc")
 
@@ -78,12 +79,12 @@ def classification_report(counts: DataFrame, by: Sequence[str], study: Study = C
         {"item": text(item), "weight_0": weight_0, "weight_1": weight_1, "support": support}
         for item, weight_0, weight_1, support in lines
     )
-    means = (f"{rounded_mean(_OF_ZEROS[name], _OF_ONES[name], ('weight_0', 'weight_1'))} AS {name}" for name in _OF_ONES)
+    weights = ("weight_0", "weight_1")
+    means = (f"{rounded_mean(_OF_ZEROS[name], _OF_ONES[name], weights)} AS {name}" for name in _OF_ONES)
+    report = counts.selectExpr("*", items).selectExpr(*by, "item", "support", *means)
     # Accuracy is the recall weighted by support.
     shown = (f"IF(item = 'accuracy', recall, {name}) AS {name}" for name in _OF_ONES)
-    return (
-        counts.selectExpr("*", items).selectExpr(*by, "item", "support", *means).selectExpr(*by, "item", *shown, "support")
-    )
+    return report.selectExpr(*by, "item", *shown, "support")
 
 
 def threshold_gain(scores: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardiosift.errors import InputError
@@ -82,7 +82,8 @@ def stratified_split(
         [is_held_out] = order.among_first([quota])
         cases.append(f"WHEN {is_held_out} THEN {text(name)}")
         left = left.where(f"NOT {is_held_out}")
-    return Split(stored.selectExpr(*map(quoted, records.columns), f"CASE {' '.join(cases)} ELSE 'train' END AS split"), sizes)
+    rows = stored.selectExpr(*map(quoted, records.columns), f"CASE {' '.join(cases)} ELSE 'train' END AS split")
+    return Split(rows, sizes)
 
 
 def stratified_folds(train: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -116,13 +117,12 @@ class _Search(NamedTuple):
     rank: int
     size: int
 
-    def narrowed(self, counts: list[tuple[int, str, int]]) -> _Search:
+    def narrowed(self, buckets: list[Row]) -> _Search:
         """The same search within the one longer prefix that holds the row."""
-        parts = [(prefix, size) for target, prefix, size in counts if target == self.target and prefix.startswith(self.prefix)]
-        starts = [0, *accumulate(size for _, size in parts)]
+        own = [bucket for bucket in buckets if bucket.target == self.target and bucket.prefix.startswith(self.prefix)]
+        starts = [0, *accumulate(bucket.size for bucket in own)]
         place = bisect_left(starts, self.rank) - 1
-        prefix, size = parts[place]
-        return _Search(self.target, prefix, self.rank - starts[place], size)
+        return _Search(self.target, own[place].prefix, self.rank - starts[place], own[place].size)
 
 
 class _SeededOrder:
@@ -130,8 +130,8 @@ class _SeededOrder:
 
     def __init__(self, stored: DataFrame, seed: int, stage: str):
         self._rows, self._digest, self._head = stored, _digest(seed, stage), _head(stage)
-        self._first_counts = self._prefix_counts(stored, _PREFIX_LENGTHS[0])
-        zeros, ones = (sum(size for target, _, size in self._first_counts if target == own) for own in (0, 1))
+        self._coarse = self._buckets(stored, _PREFIX_LENGTHS[0])
+        zeros, ones = (sum(size for target, _, size in self._coarse if target == own) for own in (0, 1))
         self.sizes: ClassSizes = (zeros, ones)
 
     def among_first(self, quotas: Sequence[ClassSizes]) -> list[str]:
@@ -152,11 +152,11 @@ class _SeededOrder:
         """The digest and `row_id` at each pair of class and rank, counted from 1."""
         if not places:
             return {}
-        searches = [_Search(target, "", rank, self.sizes[target]).narrowed(self._first_counts) for target, rank in places]
+        searches = [_Search(target, "", rank, self.sizes[target]).narrowed(self._coarse) for target, rank in places]
         for length in _PREFIX_LENGTHS[1:]:
             if any(search.size > MAX_FINALISTS for search in searches):
-                counts = self._prefix_counts(self._candidates(searches), length)
-                searches = [search.narrowed(counts) for search in searches]
+                buckets = self._buckets(self._candidates(searches), length)
+                searches = [search.narrowed(buckets) for search in searches]
         if any(search.size > MAX_FINALISTS for search in searches):
             raise InputError("Rows can only be split if row_id is unique.")
 
@@ -168,9 +168,10 @@ class _SeededOrder:
 
     def _candidates(self, searches: list[_Search]) -> DataFrame:
         """The rows that the searches haven't ruled out."""
-        is_open = (f"target = {search.target} AND startswith({self._head}, {text(search.prefix)})" for search in searches)
+        is_open = (f"target = {target} AND startswith({self._head}, {text(prefix)})" for target, prefix, *_ in searches)
         return self._rows.where(" OR ".join(is_open))
 
-    def _prefix_counts(self, rows: DataFrame, length: int) -> list[tuple[int, str, int]]:
-        """Rows per class and digest prefix: at most 16^3 counts for each prefix that is still open."""
-        return sorted(rows.groupBy("target", F.expr(f"left({self._head}, {length})")).count().collect())
+    def _buckets(self, rows: DataFrame, length: int) -> list[Row]:
+        """The `size` of each `target` and digest `prefix`, in order: at most 16^3 for each search that is open."""
+        prefix = F.expr(f"left({self._head}, {length}) AS prefix")
+        return sorted(rows.groupBy("target", prefix).agg(F.expr("count(*) AS size")).collect())

@@ -84,7 +84,8 @@ def exploration_figures(report: Edition) -> DataFrame:
         table = report.read(name)
         status = "status" if "status" in table.columns else "'all'"
         values = ({"item": f"string({item})", "value": f"double({value})"} for item, value in items.items())
-        return table.selectExpr(f"{text(name)} AS chart", f"{feature} AS feature", f"{status} AS status", inline_rows(values))
+        keys = (f"{text(name)} AS chart", f"{feature} AS feature", f"{status} AS status")
+        return table.selectExpr(*keys, inline_rows(values))
 
     box = ("q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
     charts = [

@@ -16,12 +16,14 @@ _POINTS = f"""(
            sum(pos) OVER whole::BIGINT AS positives, sum(neg) OVER whole::BIGINT AS negatives,
            row_number() OVER down AS place, lead(pos) OVER down AS next_pos, lead(neg) OVER down AS next_neg
     FROM (SELECT run_id, model, split, prob, sum(target) AS pos, sum(1 - target) AS neg FROM {_USABLE} GROUP BY ALL)
-    WINDOW whole AS (PARTITION BY run_id, model, split), down AS (PARTITION BY run_id, model, split ORDER BY prob DESC))"""
+    WINDOW whole AS (PARTITION BY run_id, model, split),
+           down AS (PARTITION BY run_id, model, split ORDER BY prob DESC))"""
 
 YOUDEN_THRESHOLD = f"""
     SELECT run_id, model, positives, negatives, gain / nullif(positives * negatives, 0) AS best_j,
            CASE WHEN gain > 0 THEN prob END AS raw_threshold,
-           CASE WHEN gain > 0 THEN least(greatest(prob, 0.15), 0.75) WHEN positives * negatives > 0 THEN 0.75 END AS threshold
+           CASE WHEN gain > 0 THEN least(greatest(prob, 0.15), 0.75)
+                WHEN positives * negatives > 0 THEN 0.75 END AS threshold
     FROM (SELECT *, tp * negatives - fp * positives AS gain FROM {_POINTS} WHERE split = 'val')
     QUALIFY row_number() OVER (PARTITION BY run_id, model ORDER BY gain DESC, prob DESC) = 1"""
 
@@ -37,9 +39,12 @@ def outcome_counts(scores: str, keys: str) -> str:
     """Per group: the four cells at its threshold, and the area as `ordered_pairs` over `all_pairs`."""
     return f"""(
         SELECT {keys}, threshold,
-               count(*) FILTER (target = 0 AND prob < threshold) AS tn, count(*) FILTER (target = 0 AND prob >= threshold) AS fp,
-               count(*) FILTER (target = 1 AND prob < threshold) AS fn, count(*) FILTER (target = 1 AND prob >= threshold) AS tp,
-               sum(target * doubled_rank) - (tp + fn) * (tp + fn + 1) AS ordered_pairs, 2 * (tp + fn) * (tn + fp) AS all_pairs
+               count(*) FILTER (target = 0 AND prob < threshold) AS tn,
+               count(*) FILTER (target = 0 AND prob >= threshold) AS fp,
+               count(*) FILTER (target = 1 AND prob < threshold) AS fn,
+               count(*) FILTER (target = 1 AND prob >= threshold) AS tp,
+               sum(target * doubled_rank) - (tp + fn) * (tp + fn + 1) AS ordered_pairs,
+               2 * (tp + fn) * (tn + fp) AS all_pairs
         FROM (SELECT *, rank() OVER up + count(*) OVER up AS doubled_rank
               FROM {scores} WINDOW up AS (PARTITION BY {keys} ORDER BY prob))
         GROUP BY {keys}, threshold)"""
@@ -50,7 +55,8 @@ def _rounded(numerator: str, denominator: str) -> str:
 
 
 _COUNTS = outcome_counts(_TEST_SCORES, "run_id, model")
-_FIGURES = f"""tn, fp, fn, tp, {_rounded("tn + tp", "tn + fp + fn + tp")} AS accuracy, {_rounded("tp", "tp + fp")} AS "precision",
+_FIGURES = f"""tn, fp, fn, tp, {_rounded("tn + tp", "tn + fp + fn + tp")} AS accuracy,
+    {_rounded("tp", "tp + fp")} AS "precision",
     {_rounded("tp", "tp + fn")} AS recall, {_rounded("2 * tp", "2 * tp + fp + fn")} AS f1,
     {half_even("ordered_pairs", "all_pairs")} AS auc"""
 
@@ -58,7 +64,8 @@ EVALUATION_REPORT = f"SELECT run_id, model, threshold, {_FIGURES} FROM {_COUNTS}
 
 BINARY_METRICS = f"SELECT * EXCLUDE (auc) FROM ({EVALUATION_REPORT})"
 
-SITE_METRICS = f"SELECT run_id, model, site_id, {_FIGURES} FROM {outcome_counts(_TEST_SCORES, 'run_id, model, site_id')}"
+SITE_METRICS = f"""
+    SELECT run_id, model, site_id, {_FIGURES} FROM {outcome_counts(_TEST_SCORES, 'run_id, model, site_id')}"""
 
 CONFUSION_MATRIX = f"""
     SELECT run_id, model, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted,
@@ -66,7 +73,8 @@ CONFUSION_MATRIX = f"""
     FROM {_COUNTS}"""
 
 ROC_AUC = f"""
-    SELECT run_id, model, split, tp + fn AS positives, tn + fp AS negatives, {half_even("ordered_pairs", "all_pairs")} AS auc
+    SELECT run_id, model, split, tp + fn AS positives, tn + fp AS negatives,
+           {half_even("ordered_pairs", "all_pairs")} AS auc
     FROM {outcome_counts(f"(SELECT *, 0 AS threshold FROM {_USABLE})", "run_id, model, split")}
     WHERE split IN ('val', 'test')"""
 
@@ -87,7 +95,8 @@ _CLASS_FRACTIONS = (
 def _report_line(item: str, healthy_weight: str, disease_weight: str, support: str) -> str:
     means = (
         _rounded(
-            f"({healthy_weight})::HUGEINT * {a} * greatest({d}, 1) + ({disease_weight})::HUGEINT * {c} * greatest({b}, 1)",
+            f"({healthy_weight})::HUGEINT * {a} * greatest({d}, 1)"
+            f" + ({disease_weight})::HUGEINT * {c} * greatest({b}, 1)",
             f"({healthy_weight} + {disease_weight})::HUGEINT * greatest({b}, 1) * greatest({d}, 1)",
         )
         for a, b, c, d in _CLASS_FRACTIONS
@@ -97,7 +106,8 @@ def _report_line(item: str, healthy_weight: str, disease_weight: str, support: s
 
 CLASSIFICATION_REPORT = f"""
     WITH report AS (SELECT *, tn + fp + fn + tp AS n FROM ({EVALUATION_REPORT}))
-    SELECT run_id, model, 'accuracy' AS item, accuracy AS "precision", accuracy AS recall, accuracy AS f1, n AS support FROM report
+    SELECT run_id, model, 'accuracy' AS item, accuracy AS "precision", accuracy AS recall, accuracy AS f1,
+           n AS support FROM report
     UNION ALL {_report_line("healthy", "1", "0", "tn + fp")}
     UNION ALL {_report_line("disease", "0", "1", "fn + tp")}
     UNION ALL {_report_line("macro_avg", "1", "1", "n")}
@@ -132,7 +142,8 @@ METRIC_WINNER = f"""
 MODEL_AGREEMENT = f"""
     WITH decided AS (SELECT * FROM ({APPLY_THRESHOLD}) WHERE pred IS NOT NULL)
     SELECT run_id, count(*) AS n, count(*) FILTER (ann.pred + svm.pred = 2) AS both_positive,
-           count(*) FILTER (ann.pred + svm.pred = 0) AS both_negative, count(*) FILTER (ann.pred - svm.pred = 1) AS only_ann,
+           count(*) FILTER (ann.pred + svm.pred = 0) AS both_negative,
+           count(*) FILTER (ann.pred - svm.pred = 1) AS only_ann,
            count(*) FILTER (svm.pred - ann.pred = 1) AS only_svm, (both_positive + both_negative) / n AS agree_rate
     FROM decided AS ann JOIN decided AS svm USING (run_id, case_id) WHERE ann.model = 'ann' AND svm.model = 'svm'
     GROUP BY run_id"""

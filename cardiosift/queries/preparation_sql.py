@@ -34,7 +34,8 @@ CLEAN_TARGET_CORRELATION = f"""
 STRATIFIED_SPLIT = f"SELECT row_id, target, split FROM {SPLIT_RECORDS}"
 
 BALANCED_CLASS_WEIGHTS = f"""
-    SELECT target, count(*) AS n, sum(count(*)) OVER () / (2 * count(*)) AS weight FROM {TRAIN_RECORDS} GROUP BY target"""
+    SELECT target, count(*) AS n, sum(count(*)) OVER () / (2 * count(*)) AS weight
+    FROM {TRAIN_RECORDS} GROUP BY target"""
 
 _SCALE = "if(count(DISTINCT #) = 1, 1, stddev_pop(#))"
 
@@ -44,10 +45,12 @@ FIT_SCALER = f"""
 
 PREPARE_TRAINING_DATA = f"""
     WITH records AS {SPLIT_RECORDS}, train AS (SELECT * FROM records WHERE split = 'train')
-    SELECT row_id, split, target, {each(f"(# - (SELECT avg(#) FROM train)) / (SELECT {_SCALE} FROM train) AS #", FEATURES)}
+    SELECT row_id, split, target,
+           {each(f"(# - (SELECT avg(#) FROM train)) / (SELECT {_SCALE} FROM train) AS #", FEATURES)}
     FROM records"""
 
-STANDARDIZE = f"SELECT row_id, split, [{each('#', FEATURES)}] AS features, target AS label FROM ({PREPARE_TRAINING_DATA})"
+STANDARDIZE = f"""
+    SELECT row_id, split, [{each('#', FEATURES)}] AS features, target AS label FROM ({PREPARE_TRAINING_DATA})"""
 
 MERGE_CLEAN_EXAMS = f"""
     SELECT min(row_id) AS row_id, {each("#", RECORD)}, count(*) AS copies,
@@ -81,9 +84,11 @@ DUPLICATE_LEAKAGE_AUDIT = f"""
 def _coverage(name: str, low: float, high: float) -> str:
     return f"""
         SELECT '{name}' AS feature, {low}::DOUBLE AS clamp_low, {high}::DOUBLE AS clamp_high,
-               (SELECT min({name}) FROM train)::DOUBLE AS train_min, (SELECT max({name}) FROM train)::DOUBLE AS train_max,
+               (SELECT min({name}) FROM train)::DOUBLE AS train_min,
+               (SELECT max({name}) FROM train)::DOUBLE AS train_max,
                count({name}) AS n_forms,
-               count(*) FILTER ({name} < {low}::DOUBLE) AS below_clamp, count(*) FILTER ({name} > {high}::DOUBLE) AS above_clamp,
+               count(*) FILTER ({name} < {low}::DOUBLE) AS below_clamp,
+               count(*) FILTER ({name} > {high}::DOUBLE) AS above_clamp,
                count(*) FILTER ({name} < (SELECT min({name}) FROM train)) AS below_train,
                count(*) FILTER ({name} > (SELECT max({name}) FROM train)) AS above_train
         FROM requests"""

@@ -14,7 +14,8 @@ def _histogram(values: str, bins: int, keys: str) -> str:
         WITH spanned AS (SELECT *, min(value) OVER w AS low, max(value) OVER w AS high
                          FROM {values} WINDOW w AS (PARTITION BY feature)),
              counted AS (SELECT {keys}, count(*) AS n,
-                                if(high = low, 0, least(floor({bins} * (value - low) / (high - low)), {bins - 1}))::INT AS bin
+                                if(high = low, 0,
+                                   least(floor({bins} * (value - low) / (high - low)), {bins - 1}))::INT AS bin
                          FROM spanned GROUP BY ALL),
              grid AS (SELECT *, unnest(range(if(high = low, 1, {bins})))::INT AS bin
                       FROM (SELECT DISTINCT {keys}, low, high FROM spanned))
@@ -24,7 +25,8 @@ def _histogram(values: str, bins: int, keys: str) -> str:
 
 
 _KPIS = """count(*) AS n, count(*) FILTER (target = 1) AS positives, count(*) FILTER (target = 0) AS negatives,
-           n - positives - negatives AS unlabelled, 100 * positives / nullif(positives + negatives, 0) AS positive_pct"""
+           n - positives - negatives AS unlabelled,
+           100 * positives / nullif(positives + negatives, 0) AS positive_pct"""
 
 DATASET_KPIS = f"SELECT {_KPIS}, 13 AS features FROM exams"
 
@@ -35,7 +37,8 @@ CLASS_DISTRIBUTION = """
     FROM exams WHERE target IS NOT NULL GROUP BY target"""
 
 FEATURE_CATALOG = f"""
-    SELECT feature, feature_no, description, trim(split_part(description, '(', 1), ' ') AS short_label, n_missing, n_distinct
+    SELECT feature, feature_no, description, trim(split_part(description, '(', 1), ' ') AS short_label,
+           n_missing, n_distinct
     FROM feature_dictionary
     JOIN ({stacked(f"SELECT '#', count(*) - count(#), count(DISTINCT #) FROM {ENCODED_EXAMS}", FEATURES)})
          AS filling(feature, n_missing, n_distinct) USING (feature)"""
@@ -56,7 +59,9 @@ PREVIEW_ROWS = f"""
     SELECT * REPLACE (CASE WHEN isfinite(oldpeak) THEN oldpeak END AS oldpeak)
     FROM (SELECT row_id, {each("#", RECORD)} FROM exams ORDER BY row_id LIMIT 10)"""
 
-_LABEL = "CASE WHEN # >= 0 THEN (SELECT code_labels FROM feature_dictionary WHERE feature = '#')[#::BIGINT + 1] END AS #_label"
+_LABEL = """
+    CASE WHEN # >= 0
+         THEN (SELECT code_labels FROM feature_dictionary WHERE feature = '#')[#::BIGINT + 1] END AS #_label"""
 
 DECODE_LABELS = f"SELECT row_id, {each(_LABEL, (*CODES, 'target'))} FROM {ENCODED_EXAMS}"
 
@@ -67,7 +72,8 @@ HISTOGRAM_BY_CLASS = _histogram(_values(("age", "thalach"), labelled=True), 20,
 CATEGORY_COUNTS = f"SELECT feature, value::INT AS code, count(*) AS n FROM {_values(CODES)} GROUP BY ALL"
 
 CROSSTAB_BY_CLASS = f"""
-    SELECT feature, value::INT AS code, status, count(*) AS n FROM {_values(("sex", "cp"), labelled=True)} GROUP BY ALL"""
+    SELECT feature, value::INT AS code, status, count(*) AS n
+    FROM {_values(("sex", "cp"), labelled=True)} GROUP BY ALL"""
 
 SCATTER_POINTS = f"""
     SELECT age, thalach, status, count(*) AS n FROM {ENCODED_EXAMS}
@@ -88,7 +94,8 @@ BOX_STATS = f"""
 BOX_OUTLIERS = f"SELECT row_id, feature, status, value, side FROM {_FENCED} WHERE side IS NOT NULL"
 
 DENSITY_BY_CLASS = f"""
-    WITH widths AS (SELECT *, greatest(1.059 * least(std, (q3 - q1) / 1.349) * n ** (-0.2), (max_value - min_value) / 100) AS h,
+    WITH widths AS (SELECT *, greatest(1.059 * least(std, (q3 - q1) / 1.349) * n ** (-0.2),
+                                       (max_value - min_value) / 100) AS h,
                            unnest(range(100))::INT AS grid_no
                     FROM {_CLASS_SUMMARY} WHERE min_value < max_value),
          grid AS (SELECT *, min_value - 2 * h + grid_no * (max_value - min_value + 4 * h) / 99 AS x FROM widths),
@@ -100,22 +107,27 @@ DENSITY_BY_CLASS = f"""
 CORRELATION_MATRIX = f"""
     WITH cells AS (SELECT feature_x, unnest([{each("'#'", RECORD)}]) AS feature_y
                    FROM (VALUES {each("('#')", RECORD)}) AS names(feature_x)),
-         pairs AS (SELECT x.feature AS feature_x, y.feature AS feature_y, count(*) AS n, {pearson("x.value", "y.value")} AS r
+         pairs AS (SELECT x.feature AS feature_x, y.feature AS feature_y, count(*) AS n,
+                          {pearson("x.value", "y.value")} AS r
                    FROM {_values(RECORD)} AS x JOIN {_values(RECORD)} AS y USING (row_id) GROUP BY ALL)
     SELECT feature_x, feature_y, coalesce(n, 0) AS n, r FROM cells LEFT JOIN pairs USING (feature_x, feature_y)"""
 
-_WITH_TARGET = f"SELECT '#' AS feature, {pearson('#', 'target')} AS r FROM {ENCODED_EXAMS} WHERE # IS NOT NULL AND target IS NOT NULL"
+_WITH_TARGET = f"""
+    SELECT '#' AS feature, {pearson('#', 'target')} AS r FROM {ENCODED_EXAMS}
+    WHERE # IS NOT NULL AND target IS NOT NULL"""
 
 TARGET_CORRELATION = f"""
     SELECT *, row_number() OVER (ORDER BY r NULLS LAST, feature)::INT AS rank_no, coalesce(r > 0, false) AS is_positive
     FROM ({stacked(_WITH_TARGET, FEATURES)})"""
 
+_HEADLINE = ("rows", "features", "positives", "negatives", "positive_pct")
+
 OVERVIEW_REPORT = f"""
     WITH kpi AS (SELECT *, n AS "rows" FROM ({DATASET_KPIS})),
          class AS (SELECT *, n AS "count" FROM ({CLASS_DISTRIBUTION})),
          described AS ({DESCRIBE_NUMERIC})
     SELECT * FROM (
-        {stacked("SELECT 'kpi', 'all', '#', kpi.#::DOUBLE FROM kpi", ("rows", "features", "positives", "negatives", "positive_pct"))}
+        {stacked("SELECT 'kpi', 'all', '#', kpi.#::DOUBLE FROM kpi", _HEADLINE)}
         UNION ALL {stacked("SELECT 'class', target::VARCHAR, '#', class.# FROM class", ("count", "share"))}
         UNION ALL {stacked("SELECT 'describe', feature, '#', # FROM described", ("n", *_STATISTICS))}
     ) AS figures(section, item, statistic, value)"""

@@ -50,8 +50,8 @@ def standardize_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's probability of disease by the newest bundle's network."""
-    bundle = newest_bundle(_bundles(spark, data_dir))
-    return scoring.apply_bundles(forms.model_input(_requests(spark, data_dir)), [bundle]).select("request_id", "ann_prob")
+    inputs = forms.model_input(_requests(spark, data_dir))
+    return scoring.apply_bundles(inputs, [newest_bundle(_bundles(spark, data_dir))]).select("request_id", "ann_prob")
 
 
 def score_svm(spark: SparkSession, data_dir: str) -> DataFrame:

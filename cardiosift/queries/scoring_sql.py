@@ -44,13 +44,16 @@ _VIOLATIONS = _names_where(_ALLOWED, "IS NOT TRUE")
 _WARNINGS = _names_where(WARNING_RULES)
 _ALL_FACTORS = _names_where(_FACTOR_RULES)
 _RISK_FACTORS = f"if(len({_WARNINGS}) > 0, {_ALL_FACTORS}, [])"
-_CLAMPED_NAMES = _names_where({name: f"BETWEEN {low}e0 AND {high}e0" for name, (low, high) in RANGES.items()}, "IS FALSE")
+_IN_RANGE = {name: f"BETWEEN {low}e0 AND {high}e0" for name, (low, high) in RANGES.items()}
+_CLAMPED_NAMES = _names_where(_IN_RANGE, "IS FALSE")
 
-VALIDATE_DOMAIN = f"SELECT request_id, {_VIOLATIONS} AS violations, len(violations) = 0 AS is_valid FROM {SUBMITTED_FORMS}"
+VALIDATE_DOMAIN = f"""
+    SELECT request_id, {_VIOLATIONS} AS violations, len(violations) = 0 AS is_valid FROM {SUBMITTED_FORMS}"""
 
 INPUT_WARNINGS = f"SELECT request_id, {_WARNINGS} AS warnings FROM {SUBMITTED_FORMS}"
 
-RISK_FACTORS = f"SELECT request_id, {_RISK_FACTORS} AS risk_factors, {_ALL_FACTORS} AS all_factors FROM {SUBMITTED_FORMS}"
+RISK_FACTORS = f"""
+    SELECT request_id, {_RISK_FACTORS} AS risk_factors, {_ALL_FACTORS} AS all_factors FROM {SUBMITTED_FORMS}"""
 
 CLAMP_RANGES = f"SELECT request_id, {CLAMPS} FROM {SUBMITTED_FORMS}"
 
@@ -66,7 +69,8 @@ _NEWEST = "(SELECT * FROM model_bundles ORDER BY bundle_id DESC LIMIT 1)"
 def _scaled(rows: str, bundles: str) -> str:
     """Each row once per bundle, with the bundle's columns and the scaled features as the list `x`."""
     return f"""(
-        SELECT *, list_transform([{each("#::DOUBLE", FEATURES)}], lambda v, i: (v - scaler_mean[i]) / scaler_scale[i]) AS x
+        SELECT *, list_transform([{each("#::DOUBLE", FEATURES)}],
+                                 lambda v, i: (v - scaler_mean[i]) / scaler_scale[i]) AS x
         FROM (SELECT *, unnest((SELECT list(bundle_id) FROM {bundles})) AS bundle_id FROM {rows})
         JOIN model_bundles USING (bundle_id))"""
 
@@ -74,15 +78,20 @@ def _scaled(rows: str, bundles: str) -> str:
 def _scored(rows: str, bundles: str = "model_bundles") -> str:
     """`_scaled` with `ann_prob`, `margin` and `svm_prob`."""
     return f"""(
-        WITH inputs AS (SELECT * REPLACE (list_transform(x, lambda v: coalesce(v, 0)) AS x), list_count(x) = 13 AS whole
-                        FROM {_scaled(rows, bundles)}),
-             layer_1 AS (SELECT *, list_transform(ann_w1, lambda w, i: greatest(list_dot_product(w, x) + ann_b1[i], 0)) AS h1,
-                                list_transform(svm_vectors, lambda v, i: svm_coefs[i] * if(svm_kernel = 'linear',
-                                    list_dot_product(v, x), exp(-svm_gamma * list_distance(v, x) ** 2))) AS terms
-                         FROM inputs),
-             layer_2 AS (SELECT *, list_transform(ann_w2, lambda w, i: greatest(list_dot_product(w, h1) + ann_b2[i], 0)) AS h2,
-                                CASE WHEN whole THEN svm_intercept + list_sum(terms) END AS margin
-                         FROM layer_1)
+        WITH inputs AS (
+            SELECT * REPLACE (list_transform(x, lambda v: coalesce(v, 0)) AS x), list_count(x) = 13 AS whole
+            FROM {_scaled(rows, bundles)}
+        ), layer_1 AS (
+            SELECT *, list_transform(ann_w1, lambda w, i: greatest(list_dot_product(w, x) + ann_b1[i], 0)) AS h1,
+                   list_transform(svm_vectors, lambda v, i: svm_coefs[i] * if(
+                       svm_kernel = 'linear', list_dot_product(v, x), exp(-svm_gamma * list_distance(v, x) ** 2)
+                   )) AS terms
+            FROM inputs
+        ), layer_2 AS (
+            SELECT *, list_transform(ann_w2, lambda w, i: greatest(list_dot_product(w, h1) + ann_b2[i], 0)) AS h2,
+                   CASE WHEN whole THEN svm_intercept + list_sum(terms) END AS margin
+            FROM layer_1
+        )
         SELECT *, CASE WHEN whole THEN 1 / (1 + exp(-list_dot_product(ann_w3, h2) - ann_b3)) END AS ann_prob,
                1 / (1 + exp(svm_a * margin + svm_b)) AS svm_prob
         FROM layer_2)"""
@@ -97,9 +106,11 @@ SCORE_NETWORK = f"SELECT request_id, ann_prob FROM {_scored(FORM_INPUTS, _NEWEST
 SCORE_SVM = f"SELECT request_id, bundle_id, margin, svm_prob FROM {_scored(FORM_INPUTS)}"
 
 SCORE_RECORDS = f"""
-    SELECT checks.*, ann_prob, svm_prob, (ann_prob >= ann_threshold)::INT AS ann_pred, (svm_prob >= svm_threshold)::INT AS svm_pred,
+    SELECT checks.*, ann_prob, svm_prob, (ann_prob >= ann_threshold)::INT AS ann_pred,
+           (svm_prob >= svm_threshold)::INT AS svm_pred,
            (ann_prob + svm_prob) / 2 AS mean_prob, ann_pred = svm_pred AS agree,
-           CASE WHEN mean_prob > 0.65e0 THEN 'high' WHEN mean_prob > 0.4e0 THEN 'medium' WHEN mean_prob >= 0 THEN 'low' END AS risk_tier
+           CASE WHEN mean_prob > 0.65e0 THEN 'high' WHEN mean_prob > 0.4e0 THEN 'medium'
+                WHEN mean_prob >= 0 THEN 'low' END AS risk_tier
     FROM (SELECT request_id, {_VIOLATIONS} AS violations, {_WARNINGS} AS warnings, {_CLAMPED_NAMES} AS clamped,
                  {_RISK_FACTORS} AS risk_factors
           FROM {REQUESTS}) AS checks
@@ -112,7 +123,9 @@ SITE_RISK_SUMMARY = f"""
            count(warnings[1]) AS warned_forms, count(clamped[1]) AS clamped_forms, avg(mean_prob) AS mean_prob
     FROM ({SCORE_RECORDS}) JOIN {REQUESTS} USING (request_id) GROUP BY site_id"""
 
-_SAVED_SCORES = stacked("SELECT bundle_id, target, '#' AS model, #_prob AS prob, #_threshold AS threshold FROM scored", ("ann", "svm"))
+_SAVED_SCORES = stacked(
+    "SELECT bundle_id, target, '#' AS model, #_prob AS prob, #_threshold AS threshold FROM scored", ("ann", "svm")
+)
 
 EVALUATE_SAVED_MODELS = f"""
     WITH scored AS (SELECT bundle_id, target, ann_prob, svm_prob, ann_threshold, svm_threshold

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-FEATURES = ("age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak", "slope", "ca", "thal")
+FEATURES = tuple("age sex cp trestbps chol fbs restecg thalach exang oldpeak slope ca thal".split())
 RECORD = (*FEATURES, "target")
 # The measurements, with the ranges that they are clamped to.
 RANGES = {"age": (29, 77), "trestbps": (94, 200), "chol": (126, 564), "thalach": (71, 202), "oldpeak": (0.0, 6.2)}
@@ -45,8 +45,10 @@ def with_split(rows: str) -> str:
                 CASE WHEN split = 'train' AND place <= if(target = 1, held_ones, held - held_ones)
                      THEN '{name}' ELSE split END AS split)
             FROM (SELECT *, ({per_mille} * n + 999) // 1000 AS held, (2 * held * n_ones + n) // (2 * n) AS held_ones
-                  FROM (SELECT *, count(*) OVER (PARTITION BY split) AS n, sum(target) OVER (PARTITION BY split) AS n_ones,
-                               row_number() OVER (PARTITION BY split, target ORDER BY md5('42:{name}:' || row_id), row_id) AS place
+                  FROM (SELECT *, count(*) OVER (PARTITION BY split) AS n,
+                               sum(target) OVER (PARTITION BY split) AS n_ones,
+                               row_number() OVER (PARTITION BY split, target
+                                                  ORDER BY md5('42:{name}:' || row_id), row_id) AS place
                         FROM ({source})))"""
 
     return stage(stage(f"SELECT *, 'train' AS split FROM {rows}", "test", 150), "val", 176)
@@ -58,9 +60,11 @@ ENCODED_EXAMS = """(
            CASE target WHEN 0 THEN 'healthy' WHEN 1 THEN 'disease' END AS status
     FROM exams)"""
 
-COMPLETE_EXAMS = f"(SELECT * FROM {ENCODED_EXAMS} WHERE target IN (0, 1) AND {each('# IS NOT NULL', FEATURES, ' AND ')})"
+COMPLETE_EXAMS = f"""
+    (SELECT * FROM {ENCODED_EXAMS} WHERE target IN (0, 1) AND {each('# IS NOT NULL', FEATURES, ' AND ')})"""
 
-CLEAN_RECORDS = f"(SELECT min(row_id) AS row_id, {each('#', RECORD)}, count(*) AS copies FROM {COMPLETE_EXAMS} GROUP BY ALL)"
+CLEAN_RECORDS = f"""
+    (SELECT min(row_id) AS row_id, {each('#', RECORD)}, count(*) AS copies FROM {COMPLETE_EXAMS} GROUP BY ALL)"""
 
 SPLIT_RECORDS = f"({with_split(CLEAN_RECORDS)})"
 

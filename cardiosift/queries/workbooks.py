@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardiosift.operators.cleaning import numbered_exams
 from cardiosift.plans.ingest import load_workbooks
 from cardiosift.sources import workbooks
 from cardiosift.sources.replay import upload_folder
@@ -25,7 +26,7 @@ def workbook_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exams in the stored uploads, decoded in place and numbered in order of entry."""
     raw = materialize(workbooks.exam_rows(workbooks.decode_workbooks(_uploads(spark, data_dir))))
-    return workbooks.numbered_exams(raw)
+    return numbered_exams(raw)
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:

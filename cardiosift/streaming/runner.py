@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cardiosift.functions.sql import quoted
@@ -63,8 +64,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     merged where they are read.
     """
     # The state store compares keys bit by bit, and adding zero turns -0.0 into 0.0.
-    columns = (f"{quoted(name)} + 0D AS {quoted(name)}" if dtype == "double" else quoted(name) for name, dtype in stream.dtypes)
-    rows = stream.selectExpr(*columns)
+    rows = stream.withColumns({name: F.col(quoted(name)) + 0.0 for name, dtype in stream.dtypes if dtype == "double"})
     return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates(list(keys))
 
 

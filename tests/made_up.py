@@ -54,8 +54,9 @@ def learnable_exams(count, seed=0):
 
 def ring_points(count, seed=0):
     chance = random.Random(seed)
-    points = ((chance.uniform(-2, 2), chance.uniform(-2, 2)) for _ in range(count))
-    return [{"row_id": row_id, "x": x, "y axis": y, "target": int(x * x + y * y < 2)} for row_id, (x, y) in enumerate(points)]
+    for row_id in range(count):
+        x, y = chance.uniform(-2, 2), chance.uniform(-2, 2)
+        yield {"row_id": row_id, "x": x, "y axis": y, "target": int(x * x + y * y < 2)}
 
 
 def write_folder(folder, template_dir, **tables):

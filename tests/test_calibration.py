@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from cardiosift.models.bundle import Bundle
-from cardiosift.models.calibration import Calibration, calibrate
+from cardiosift.operators.calibration import Calibration, calibrate
 from cardiosift.queries import preparation, scoring
 from tests import brute_force
 
@@ -15,7 +15,8 @@ def assert_is_minimum(margins, targets, a, b, log_loss):
     labels = np.where(targets, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     log_p, log_q = -np.logaddexp(0, a * margins + b), -np.logaddexp(0, -a * margins - b)
     errors = labels - np.exp(log_p)
-    assert [errors.mean(), (errors * (margins - margins.mean())).mean() / margins.std()] == pytest.approx([0, 0], abs=1e-9)
+    gradient = [errors.mean(), (errors * (margins - margins.mean())).mean() / margins.std()]
+    assert gradient == pytest.approx([0, 0], abs=1e-9)
     assert log_loss == pytest.approx(-(labels * log_p + (1 - labels) * log_q).mean(), rel=1e-9)
 
 

@@ -53,8 +53,3 @@ def test_absent_and_mistyped_columns_are_named(spark):
         cleaning.clean_records(exams.drop("chol", "target"))
     with pytest.raises(InputError, match="must hold numbers.*age"):
         cleaning.clean_records(exams.withColumn("age", F.lit("fifty")))
-
-
-def test_metadata_columns_are_matched_by_case(spark):
-    table = spark.createDataFrame([(1, 2, 3, 4)], ["age", "Unnamed: 14", "List of Attributes", "attributes"])
-    assert cleaning.drop_metadata_columns(table).columns == ["age", "attributes"]

@@ -16,8 +16,8 @@ def test_one_job_reads_what_another_published(spark, tmp_path, capsys):
 
 def test_a_stream_works_off_its_folder_and_stops(spark, small_data, tmp_path, capsys):
     form_table(spark, [form(1), form(1), form(2)]).write.parquet(f"{tmp_path}/forms")
-    bundles = f"{small_data}/model_bundles.parquet"
-    assert main(["follow-scores", "--landing", f"{tmp_path}/forms", "--bundles", bundles, "--out", f"{tmp_path}/out"]) == 0
+    inputs = ["--landing", f"{tmp_path}/forms", "--bundles", f"{small_data}/model_bundles.parquet"]
+    assert main(["follow-scores", *inputs, "--out", f"{tmp_path}/out"]) == 0
     assert "holds 2 rows" in capsys.readouterr().out
 
 

@@ -22,7 +22,8 @@ def test_a_late_row_takes_over_its_record_and_a_repeated_load_changes_nothing(sp
     loads = {"january": [exam(5), exam(6, age=60)], "february": [exam(1, loaded_at=LATER), exam(2, age=None)]}
     for name in ("january", "february", "february", "january"):
         merge_load(exam_table(spark, loads[name]), name, out)
-    assert_same_rows(figures(spark, out), [(1, 2, NEW_YEAR.date(), LATER.date()), (6, 1, NEW_YEAR.date(), NEW_YEAR.date())])
+    first_day, last_day = NEW_YEAR.date(), LATER.date()
+    assert_same_rows(figures(spark, out), [(1, 2, first_day, last_day), (6, 1, first_day, first_day)])
 
 
 def test_a_stop_leaves_the_last_table_and_a_restart_goes_on(spark, tmp_path, monkeypatch):

@@ -23,6 +23,10 @@ def labelled(spark, zeros, ones):
     return spark.range(zeros + ones).selectExpr("id AS row_id", f"int(id >= {zeros}) AS target")
 
 
+def in_digest_order(row_ids, stage):
+    return sorted(row_ids, key=lambda row_id: hashlib.md5(f"42:{stage}:{row_id}".encode()).hexdigest())
+
+
 @settings(database=None)
 @given(st.integers(0, 10**13), st.integers(0, 10**13), st.fractions(0, 1))
 def test_a_quota_is_the_share_rounded_up_and_fits_both_classes(zeros, ones, share):
@@ -40,7 +44,7 @@ def test_each_class_gives_up_its_lowest_digests(spark, monkeypatch, finalists):
     expected = []
     for target, (left, quota) in enumerate([(range(138), 21), (range(138, 302), 25)]):
         for name in ("test", "val"):
-            left = [row_id for _, row_id in sorted((hashlib.md5(f"42:{name}:{i}".encode()).hexdigest(), i) for i in left)]
+            left = in_digest_order(left, name)
             expected += [(row_id, target, name) for row_id in left[:quota]]
             left = left[quota:]
         expected += [(row_id, target, "train") for row_id in left]

@@ -41,7 +41,8 @@ def test_correlations_use_pairwise_rows_and_survive_large_offsets(spark):
 
 
 def test_equal_correlations_are_ranked_by_name(spark):
-    rows = spark.range(99).selectExpr("id * 0.1D AS b", "id * 0.7D AS a", "-id AS c", "1 AS flat", "int(id > 30) AS target")
+    features = ("id * 0.1D AS b", "id * 0.7D AS a", "-id AS c", "1 AS flat")
+    rows = spark.range(99).selectExpr(*features, "int(id > 30) AS target")
     ranking = target_correlation(rows, ["flat", "b", "a", "c"]).select("feature", "rank_no", "is_positive")
     assert_same_rows(ranking, [("c", 1, False), ("a", 2, True), ("b", 3, True), ("flat", 4, False)])
 
@@ -63,7 +64,8 @@ def assert_quartiles_within_bounds(estimates, exams, study):
 @pytest.mark.parametrize("data", ["medium_data", "hostile_data", "empty_data"])
 def test_approximate_quartiles_keep_their_rank_error(spark, request, data):
     folder = request.getfixturevalue(data)
-    assert_quartiles_within_bounds(profiling.approx_quartiles(spark, folder), read_table(spark, folder, "exams"), CARDIAC)
+    exams = read_table(spark, folder, "exams")
+    assert_quartiles_within_bounds(profiling.approx_quartiles(spark, folder), exams, CARDIAC)
 
 
 def test_sketches_hold_their_bounds_on_far_more_values_than_they_keep(spark):
@@ -78,8 +80,9 @@ def test_sketches_hold_their_bounds_on_far_more_values_than_they_keep(spark):
 @pytest.mark.parametrize("data", ["medium_data", "hostile_data", "empty_data"])
 def test_distinct_records_are_estimated_within_five_percent(spark, request, data):
     folder = request.getfixturevalue(data)
+    complete = drop_incomplete(read_table(spark, folder, "exams"))
     groups = {("all", None): []}
-    for site_id, *record in drop_incomplete(read_table(spark, folder, "exams")).select("site_id", *CARDIAC.record).collect():
+    for site_id, *record in complete.select("site_id", *CARDIAC.record).collect():
         for key in (("all", None), ("site", site_id)):
             groups.setdefault(key, []).append(tuple(record))
     rows = preparation.approx_distinct_records(spark, folder).collect()
@@ -92,9 +95,11 @@ def test_distinct_records_are_estimated_within_five_percent(spark, request, data
 
 def test_reports_store_their_side_tables(spark, hostile_data, tmp_path):
     exams, dictionary = (read_table(spark, hostile_data, name) for name in ("exams", "feature_dictionary"))
+    overview = publish_overview(exams, dictionary, f"{tmp_path}/overview")
+    charts = publish_exploration(exams, f"{tmp_path}/charts")
     side_tables = {
-        publish_overview(exams, dictionary, f"{tmp_path}/overview"): ("feature_catalog", "preview_rows"),
-        publish_exploration(exams, f"{tmp_path}/charts"): ("target_correlation", "scatter_points", "box_outliers", "histogram"),
+        overview: ("feature_catalog", "preview_rows"),
+        charts: ("target_correlation", "scatter_points", "box_outliers", "histogram"),
     }
     for report, names in side_tables.items():
         for name in names:

@@ -2,13 +2,14 @@
 
 import random
 from fractions import Fraction
+from itertools import product
 
 from cardiosift.functions.ratios import rounded_mean, rounded_ratio
 
 
 def test_ratios_round_half_even_exactly(spark):
-    big = 10**14
-    cases = [(top * factor + nudge, 20000 * factor) for top in range(1, 60) for factor in (1, big) for nudge in (-1, 0, 1)]
+    near_ties = product(range(1, 60), (1, 10**14), (-1, 0, 1))
+    cases = [(top * factor + nudge, 20000 * factor) for top, factor, nudge in near_ties]
     rows = spark.createDataFrame(cases, "a long, b long").selectExpr("*", rounded_ratio("a", "b")).collect()
     assert [value for _, _, value in rows] == [float(round(Fraction(a, b), 4)) for a, b, _ in rows]
 
@@ -21,8 +22,8 @@ def test_weighted_means_round_half_even_exactly(spark):
     chance = random.Random(1)
     cases = [(1, 3, 20003, 30000, 1, 1), (1, 3, 20009, 30000, 1, 1), (0, 0, 1, 32, 0, 1), (0, 0, 0, 0, 1, 1)]
     for limit in [33] * 500 + [5 * 10**12] * 200:
-        b, d = chance.randint(1, limit), chance.randint(1, limit)
-        cases.append((chance.randint(0, b), b, chance.randint(0, d), d, chance.randint(0, limit), chance.randint(1, limit)))
+        b, d, w = (chance.randint(1, limit) for _ in range(3))
+        cases.append((chance.randint(0, b), b, chance.randint(0, d), d, chance.randint(0, limit), w))
     table = spark.createDataFrame(cases, "a long, b long, c long, d long, v long, w long")
     for a, b, c, d, v, w, value in table.selectExpr("*", rounded_mean(("a", "b"), ("c", "d"), ("v", "w"))).collect():
         assert value == float(round((v * Fraction(a, b or 1) + w * Fraction(c, d or 1)) / (v + w), 4))

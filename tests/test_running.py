@@ -24,7 +24,8 @@ def test_totals_do_not_depend_on_the_cuts(spark, cuts):
 def test_crowded_positions_still_get_even_ranges(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_RANGE", 10_000)
     rows = spark.range(200_000).selectExpr("IF(id % 10 = 0, id / 200000, 0.5D + id * 1e-15) AS prob")
-    sizes = [row["count"] for row in Ranges.balanced(rows, "prob").label(rows, "range").groupBy("range").count().collect()]
+    labelled = Ranges.balanced(rows, "prob").label(rows, "range")
+    sizes = [size for _, size in labelled.groupBy("range").count().collect()]
     assert len(sizes) == 20
     assert max(sizes) < 15_000
 

@@ -44,7 +44,8 @@ def test_clamping_never_turns_a_missing_value_into_a_bound(spark):
 
 def test_a_mean_on_a_tier_boundary_falls_into_the_lower_tier(spark):
     means = spark.createDataFrame([(0.4,), (0.41,), (0.65,), (0.66,), (None,)], "mean double")
-    assert [tier for [tier] in means.selectExpr(risk_tier("mean")).collect()] == ["low", "medium", "medium", "high", None]
+    tiers = [tier for [tier] in means.selectExpr(risk_tier("mean")).collect()]
+    assert tiers == ["low", "medium", "medium", "high", None]
 
 
 @pytest.mark.parametrize("kernel", ["rbf", "linear"])

@@ -47,7 +47,8 @@ def test_records_are_still_known_after_a_restart(spark, landing, out, tmp_path):
 
     forget_last_commit(tmp_path)
     deliver(landing, exam_table(spark, [exam(5, oldpeak=-0.0, site_id=9, loaded_at=YEAR_LATER), exam(6, target=1)]))
-    assert_same_rows(follow_new_records(spark, landing, out).finish().select("age", "target"), [(50, 0), (60, 0), (50, 1)])
+    records = follow_new_records(spark, landing, out).finish()
+    assert_same_rows(records.select("age", "target"), [(50, 0), (60, 0), (50, 1)])
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
