@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +18,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The path with its scheme and authority spelled out."""
-        return self._files.makeQualified(self._at()).toUri().toASCIIString()
+        """Where the existing folder really lies, behind any default file system or mount table."""
+        return self._files.resolvePath(self._at()).toUri().toASCIIString()
 
     def create(self) -> None:
         self._files.mkdirs(self._at())
@@ -39,6 +41,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at()))
 
+    def file_names(self, pattern: str, only_empty: bool = False) -> Iterator[str]:
+        """The names of the files that match a glob pattern."""
+        for status in self._files.globStatus(self._at(pattern)) or ():
+            if not (only_empty and status.getLen()) and status.isFile():
+                yield status.getPath().getName()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
