@@ -19,8 +19,9 @@ from cardiosift.plans.preparation import publish_preparation
 from cardiosift.plans.reports import publish_exploration, publish_overview
 from cardiosift.plans.scoring import publish_scores
 from cardiosift.plans.training import train_and_compare
+from cardiosift.queries.catalog import all_queries
 from cardiosift.session import build_session
-from cardiosift.sources.store import Edition, read_published
+from cardiosift.sources.store import Edition, Store, read_published
 from cardiosift.streaming.exams import follow_monthly_kpis, follow_new_records
 from cardiosift.streaming.forms import follow_daily_warnings, follow_scores
 from cardiosift.streaming.runner import Landing, RunningJob
@@ -72,6 +73,13 @@ def _run(spark: SparkSession, given: Namespace) -> Edition:
     return run_application(given.workbooks, read_published(spark, given.forms), given.out)
 
 
+def _query(spark: SparkSession, given: Namespace) -> Edition:
+    """Answer one named query about a data folder."""
+    edition = Store(spark, given.out).draft()
+    edition.write(given.name, all_queries()[given.name](spark, given.data))
+    return edition.publish()
+
+
 def _follow_workbooks(spark: SparkSession, given: Namespace) -> RunningJob:
     """Load xlsx files as they are uploaded."""
     return follow_workbooks(spark, _landing(given), given.out)
@@ -105,6 +113,8 @@ _OPTIONS = {
     "dictionary": {"help": "the feature dictionary"},
     "scores": {"help": "held-out probabilities of training runs"},
     "bundles": {"help": "saved models, such as <training folder>/bundle/model_bundles"},
+    "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "data": {"help": "a folder with the tables that the query reads"},
     "load-id": {"help": "a name for the load; a name that was merged before is skipped"},
     "bundle-id": {"type": int, "default": 1, "help": "the number to save the models under"},
     "landing": {"help": "the folder that files arrive in"},
@@ -122,6 +132,7 @@ _COMMANDS = {
     "evaluate": (_evaluate, "scores"),
     "score": (_score, "forms", "bundles"),
     "run": (_run, "workbooks", "forms"),
+    "query": (_query, "name", "data"),
     "follow-workbooks": (_follow_workbooks, *_STREAM),
     "follow-records": (_follow_records, *_STREAM),
     "follow-kpis": (_follow_kpis, *_STREAM),

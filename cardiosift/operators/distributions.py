@@ -1,9 +1,9 @@
-"""Exact distributions of exam columns: counts, quartiles, histograms, boxes and densities.
+"""Distributions of exam columns: counts, quartiles, histograms, boxes and densities.
 
-All of them start from `value_counts`, one scan that collapses equal values before the shuffle.
+The exact ones start from `value_counts`, one scan that collapses equal values before the shuffle.
 Operators that take `counts` read them more than once, so pass a checkpointed or stored table.
-Nothing assumes that a column has few different values. What is broadcast has one row per feature
-and status, so its size is fixed by the study.
+Nothing assumes that a column has few different values. What is broadcast or collected has a fixed
+number of rows per feature and status, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -101,11 +101,12 @@ def histogram(counts: DataFrame, features: Sequence[str], bins: int, by: Sequenc
     """
     values = present(counts, features, by)
     spans = values.groupBy("feature").agg(F.expr("min(value) AS low"), F.expr("max(value) - min(value) AS span"))
+    sizes = ", ".join(f"sum(IF(bin = {bin_no}, n, 0))" for bin_no in range(bins))
     filled = (
         values.join(F.broadcast(spans), "feature")
         .withColumn("bin", F.expr(f"IF(span = 0, 0, int(least(floor({bins} * (value - low) / span), {bins - 1})))"))
         .groupBy(*by, "low", "span")
-        .agg(F.expr(f"array({', '.join(f'sum(IF(bin = {bin_no}, n, 0))' for bin_no in range(bins))}) AS sizes"))
+        .agg(F.expr(f"array({sizes}) AS sizes"))
     )
     return (
         filled.selectExpr("*", "posexplode(sizes) AS (bin, n)")
@@ -164,7 +165,7 @@ def box_outliers(exams: DataFrame, summary: DataFrame, study: Study = CARDIAC) -
 def density(counts: DataFrame, summary: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """A Gaussian kernel density for each row of a per-class `summary` whose values differ.
 
-    The bandwidth follows the normal reference rule, but is at least a hundredth of the range, so that a
+    The bandwidth follows Scott's rule of thumb, but is at least a hundredth of the range, so that a
     box without height still gives a curve. The grid reaches two bandwidths past the extremes.
     """
     rule_of_thumb = "1.059D * least(std, (q3 - q1) / 1.349D) * pow(n, -0.2D)"

@@ -8,7 +8,7 @@ up to enters each window as one extra row at its head, so there is no join and n
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -21,6 +21,7 @@ ROWS_PER_RANGE = 200_000
 MAX_RANGES = 50_000
 PROBES_PER_RANGE = 100
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
@@ -58,8 +59,8 @@ def running_totals(
     and `<amount>_next` the amount of the following row. Catalyst prunes those that go unused.
 
     `order` is a SQL expression, unique within a group and not null. By default it is `ranges.position`,
-    which must never fall as the order rises. So ties have to be aggregated first, and a value that holds a
-    third of the rows is one row here.
+    which must never fall as the order rises. Aggregate ties first: a value that fills a third of the
+    table is then one row here.
     """
     keys = [quoted(key) for key in by]
     own = [quoted(column) for column in rows.columns]
@@ -69,28 +70,26 @@ def running_totals(
 
     labelled = ranges.label(ordered, "_range")
     headed = labelled.unionByName(_range_heads(labelled, keys, amounts), allowMissingColumns=True)
-    window = _window(["_range", *keys], "_order NULLS FIRST")
-    so_far = f"({window} ROWS UNBOUNDED PRECEDING)"
-    totals = []
-    for amount in amounts:
-        totals += [
-            f"sum({amount}) OVER {so_far} AS {amount}_through",
-            f"first({amount}_total) OVER {so_far} AS {amount}_total",
-            f"coalesce(lead({amount}) OVER ({window}), first({amount}_next) OVER {so_far}) AS {amount}_next",
-        ]
+    # A head has no order of its own, which puts it first in its range and marks it for removal.
+    totals = _totals_after_head(amounts, _window(["_range", *keys], "_order NULLS FIRST"))
     return headed.selectExpr(*own, "_order", *totals).where("_order IS NOT NULL").drop("_order")
 
 
-def _totals(amounts: Sequence[str], window: str) -> list[str]:
+def _totals(amounts: Sequence[str], window: str) -> Iterator[str]:
     """The three columns per amount, for rows that fit one range."""
-    totals = []
     for amount in amounts:
-        totals += [
-            f"sum({amount}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {amount}_through",
-            f"sum({amount}) OVER ({window} {_ALL_ROWS}) AS {amount}_total",
-            f"lead({amount}) OVER ({window}) AS {amount}_next",
-        ]
-    return totals
+        yield f"sum({amount}) OVER ({window} {_SO_FAR}) AS {amount}_through"
+        yield f"sum({amount}) OVER ({window} {_ALL_ROWS}) AS {amount}_total"
+        yield f"lead({amount}) OVER ({window}) AS {amount}_next"
+
+
+def _totals_after_head(amounts: Sequence[str], window: str) -> Iterator[str]:
+    """The same columns within one of several ranges, whose head tells what lies outside it."""
+    for amount in amounts:
+        beyond_range = f"first({amount}_next) OVER ({window} {_SO_FAR})"
+        yield f"sum({amount}) OVER ({window} {_SO_FAR}) AS {amount}_through"
+        yield f"first({amount}_total) OVER ({window} {_SO_FAR}) AS {amount}_total"
+        yield f"coalesce(lead({amount}) OVER ({window}), {beyond_range}) AS {amount}_next"
 
 
 def _range_heads(labelled: DataFrame, keys: list[str], amounts: Sequence[str]) -> DataFrame:
@@ -103,7 +102,7 @@ def _range_heads(labelled: DataFrame, keys: list[str], amounts: Sequence[str]) -
     carried = []
     for amount in amounts:
         carried += [
-            f"sum({amount}_sum) OVER ({window} ROWS UNBOUNDED PRECEDING) - {amount}_sum AS {amount}",
+            f"sum({amount}_sum) OVER ({window} {_SO_FAR}) - {amount}_sum AS {amount}",
             f"sum({amount}_sum) OVER ({window} {_ALL_ROWS}) AS {amount}_total",
             f"lead({amount}_first) OVER ({window}) AS {amount}_next",
         ]

@@ -1,4 +1,4 @@
-"""The report on logged training runs: thresholds from their validation scores, verdicts from their test scores."""
+"""The report on logged training runs: thresholds from their validation scores, metrics from their test scores."""
 
 from __future__ import annotations
 
@@ -17,8 +17,10 @@ from cardiosift.study import CARDIAC, Study
 
 
 def publish_evaluation(holdout: DataFrame, out: str, runs: Sequence[str] = RUNS, study: Study = CARDIAC) -> Edition:
-    """Publish `thresholds`, `metrics`, `confusion_matrix`, `roc_curve`, `classification_report`,
-    `compare_models` and `metric_winner`. The test scores are sorted once for all of them.
+    """Publish the evaluation of every run and model. The test scores are sorted once for all of it.
+
+    The tables are `thresholds`, `metrics`, `confusion_matrix`, `roc_curve`, `classification_report`,
+    `compare_models` and `metric_winner`.
     """
     by = [*runs, "model"]
     report = Store(holdout.sparkSession, out).draft()

@@ -44,9 +44,15 @@ def prepare(exams: DataFrame, study: Study = CARDIAC) -> Prepared:
     return Prepared(Split(standardize(split.rows, scaler, study), split.sizes), scaler, study)
 
 
-def publish_preparation(exams: DataFrame, out: str, study: Study = CARDIAC) -> Edition:
-    """Publish `unscaled` and `scaled`, each with a folder per split, and the `scaler` for later scoring."""
+def publish_preparation(
+    exams: DataFrame, out: str, study: Study = CARDIAC, least_rows_per_class: dict[str, int] | None = None
+) -> Edition:
+    """Publish `unscaled` and `scaled`, each with a folder per split, and the `scaler` for later scoring.
+
+    Nothing is published if a split falls short of `least_rows_per_class`.
+    """
     split = split_exams(exams, study)
+    split.require_classes(**least_rows_per_class or {})
     edition = Store(exams.sparkSession, out).draft()
     unscaled = edition.write("unscaled", split.rows, partition_by="split")
     statistics = edition.write("scaler", scaler_statistics(Split(unscaled, split.sizes).train, study))

@@ -1,6 +1,6 @@
 """Queries on the logged probabilities of earlier training runs.
 
-Thresholds always come from a run's validation rows, and verdicts from its test rows.
+Thresholds always come from a run's validation rows, and metrics from its test rows.
 """
 
 from __future__ import annotations

@@ -174,11 +174,11 @@ CALIBRATION_CURVE = f"""
     FROM {_USABLE} WHERE split = 'test' GROUP BY ALL"""
 
 WINNER_SIGNIFICANCE = f"""
-    WITH judged AS (SELECT *, (prob >= threshold) = (target = 1) AS is_right FROM {_TEST_SCORES})
+    WITH marked AS (SELECT *, (prob >= threshold) = (target = 1) AS is_right FROM {_TEST_SCORES})
     SELECT run_id, count(*) AS n, count(*) FILTER (ann.is_right AND NOT svm.is_right) AS only_ann_right,
            count(*) FILTER (svm.is_right AND NOT ann.is_right) AS only_svm_right,
            if(only_ann_right = only_svm_right, 0,
               (abs(only_ann_right - only_svm_right) - 1) ** 2 / (only_ann_right + only_svm_right)) AS chi_square,
            chi_square > 1.959963984540054 ** 2 AS is_significant
-    FROM judged AS ann JOIN judged AS svm USING (run_id, case_id) WHERE ann.model = 'ann' AND svm.model = 'svm'
+    FROM marked AS ann JOIN marked AS svm USING (run_id, case_id) WHERE ann.model = 'ann' AND svm.model = 'svm'
     GROUP BY run_id"""

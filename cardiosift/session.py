@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
+    # A job runs more different stages than the default of 100, and would otherwise compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # An exam takes about 12 bytes in Parquet, so the default of 4 MB would give few tasks a lot of rows.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",

@@ -21,6 +21,11 @@ def test_a_stream_works_off_its_folder_and_stops(spark, small_data, tmp_path, ca
     assert "holds 2 rows" in capsys.readouterr().out
 
 
+def test_a_query_is_found_by_name(spark, small_data, tmp_path):
+    assert main(["query", "--name", "preview_rows", "--data", small_data, "--out", str(tmp_path)]) == 0
+    assert read_published(spark, f"{tmp_path}/preview_rows").count() == 10
+
+
 def test_bad_input_gives_a_message_and_a_status(spark, tmp_path, capsys):
     assert main(["ingest", "--workbooks", str(tmp_path), "--out", f"{tmp_path}/raw"]) == 1
     assert "No workbook found" in capsys.readouterr().err

@@ -1,22 +1,22 @@
 """Every query that has SQL beside it must return the same rows as that SQL does in DuckDB."""
 
-import inspect
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from cardiosift.models import bundle
 from cardiosift.operators import joins, running, splitting
+from cardiosift.queries.catalog import all_queries
 from tests.compare import assert_matches_sql
 
 
 def queries_with_sql():
     """A query's SQL is the constant with its name in capitals, in the module beside it."""
-    for topic in ("profiling", "preparation", "evaluation", "scoring", "streams"):
-        queries, statements = (import_module(f"cardiosift.queries.{topic}{end}") for end in ("", "_sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if inspect.getmodule(query) is queries and name[0] != "_" and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))

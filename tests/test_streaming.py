@@ -52,6 +52,13 @@ def test_records_are_still_known_after_a_restart(spark, landing, out, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
+def test_copies_of_a_hot_record_are_merged_before_they_reach_its_task(spark, landing, out):
+    deliver(landing, exam_table(spark, map(exam, range(5000))))
+    job = follow_new_records(spark, landing, out)
+    assert job.finish().count() == 1
+    assert job.query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_late_exams_count_in_their_own_month(spark, landing, out, tmp_path):
     assert follow_monthly_kpis(spark, landing, out).finish().isEmpty()
     deliver(landing, exam_table(spark, [exam(1), exam(2, exam_date=YEAR_LATER.date(), target=1)]))
