@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.errors import InputError, SetupError
@@ -49,8 +50,8 @@ def _prepare(spark: SparkSession, given: Namespace) -> Edition:
 
 
 def _merge(spark: SparkSession, given: Namespace) -> Edition:
-    """Merge one load of exams into the table of clean records."""
-    return merge_load(_exams(spark, given), given.load_id, given.out)
+    """Merge one load of exams, with their row_id and loaded_at, into the table of clean records."""
+    return merge_load(read_published(spark, given.exams), given.load_id, given.out)
 
 
 def _train(spark: SparkSession, given: Namespace) -> Edition:
@@ -146,8 +147,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     try:
         result = given.job(build_session(given.local), given)
-    except (InputError, SetupError) as error:
-        print(f"cardiosift: {error}", file=sys.stderr)
+    except (InputError, SetupError, AnalysisException) as error:
+        print(f"cardiosift: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     if isinstance(result, RunningJob):
         print(f"{given.out} now holds {result.finish().count()} rows")

@@ -41,6 +41,7 @@ class Landing:
         return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of arriving Parquet files. Their paths must be free of glob characters, or Spark repeats rows."""
         return self.reader(spark).schema(schema).parquet(self.folder, recursiveFileLookup=True)
 
 

@@ -28,8 +28,10 @@ def follow_workbooks(spark: SparkSession, landing: Landing, out: str, study: Stu
         if batch_id in stored_batches:
             return
         empty = sorted(empty_file_names(spark, landing.folder) - known_empty)
+        # Spark lists a whole batch once more for each file name that looks like a pattern, such as 'export [1].xlsx'.
+        files = with_empty_files(batch, empty).repartition(spark.sparkContext.defaultParallelism, "workbook_id")
         edition = store.draft()
-        write_exams_and_ledger(with_empty_files(batch, empty), edition, study)
+        write_exams_and_ledger(files.dropDuplicates(["workbook_id"]), edition, study)
         edition.publish(adds_rows=True, batch_id=batch_id, empty_files=empty)
         known_empty.update(empty)
 

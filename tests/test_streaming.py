@@ -107,6 +107,14 @@ def test_every_upload_enters_the_ledger_once(spark, landing, out, tmp_path):
     assert_same_rows(Store(spark, out).read("exams").groupBy("workbook_id").count(), [(1, 4), (5, 4)])
 
 
+def test_brackets_in_a_file_name_do_not_repeat_its_batch(spark, landing, out, tmp_path):
+    for name in ("export.xlsx", "export [1].xlsx", "export {2}.xlsx"):
+        (tmp_path / "landing" / name).write_bytes(workbook(record_rows(learnable_exams(4))))
+    ledger = follow_workbooks(spark, Landing(landing.folder), out).finish()
+    assert [row.n_rows for row in ledger.collect()] == [4, 4, 4]
+    assert Store(spark, out).read("exams").count() == 12
+
+
 def test_a_file_with_an_old_timestamp_is_not_overlooked(spark, landing, out, tmp_path):
     for number, modified in enumerate((YEAR_LATER, NEW_YEAR)):
         file = tmp_path / "landing" / f"{number}.xlsx"
