@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.operators.scoring import SCORED_COLUMNS
-from cardiosift.sources.replay import batch_size, upload_folder, write_deliveries
 from cardiosift.sources.scratch import scratch_folder
 from cardiosift.sources.tables import exam_schema, form_schema, read_table
+from cardiosift.streaming.backfill import table_backlog, upload_backlog
 from cardiosift.streaming.exams import follow_monthly_kpis, follow_new_records
 from cardiosift.streaming.forms import follow_daily_warnings, follow_scores
 from cardiosift.streaming.runner import Landing
@@ -16,8 +16,7 @@ from cardiosift.streaming.workbooks import follow_workbooks
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all uploads: whether each was loaded, its rows, and the columns it lacks."""
-    uploads = read_table(spark, data_dir, "workbooks")
-    landing = Landing(upload_folder(uploads), batch_size(uploads.count()))
+    landing = upload_backlog(read_table(spark, data_dir, "workbooks"))
     ledger = follow_workbooks(spark, landing, scratch_folder(spark, "raw")).finish()
     return ledger.select("workbook_id", "status", "n_rows", "absent_columns")
 
@@ -45,15 +44,8 @@ def stream_daily_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arriving_exams(spark: SparkSession, data_dir: str) -> Landing:
-    return _landing(read_table(spark, data_dir, "exams", exam_schema()), "loaded_at")
+    return table_backlog(read_table(spark, data_dir, "exams", exam_schema()), "loaded_at")
 
 
 def _arriving_forms(spark: SparkSession, data_dir: str) -> Landing:
-    return _landing(read_table(spark, data_dir, "intake_forms", form_schema()), "submitted_at")
-
-
-def _landing(table: DataFrame, arrived_at: str) -> Landing:
-    spark = table.sparkSession
-    folder = f"{scratch_folder(spark, 'landing')}/files"
-    write_deliveries(table, arrived_at, folder)
-    return Landing(folder, batch_size(len(spark.read.schema(table.schema).parquet(folder).inputFiles())))
+    return table_backlog(read_table(spark, data_dir, "intake_forms", form_schema()), "submitted_at")

@@ -1,6 +1,8 @@
-"""Writing small xlsx files for the tests, in the several ways that spreadsheet programs do."""
+"""Writing small xlsx files in the several ways that spreadsheet programs do, and a second way of reading them."""
 
+import html
 import io
+import re
 import zipfile
 from typing import NamedTuple
 from xml.sax.saxutils import escape
@@ -67,6 +69,30 @@ def workbook(rows, texts="shared", addresses=True, damage=lambda sheet: sheet):
     return buffer.getvalue()
 
 
+def read_by_pattern(content):
+    """The first tab's values by row number and column, or None for a file that is no zip. Only for plain XML."""
+    if not zipfile.is_zipfile(io.BytesIO(content or b"")):
+        return None
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+
+    def text(xml):
+        return html.unescape(re.sub("<[^>]*>", "", re.sub("<f>.*?</f>", "", xml)))
+
+    link = re.search('r:id="(.*?)"', parts["workbook.xml"])[1]
+    sheet = parts[re.search(f'Id="{link}".*?Target="(?:/xl/)?(.*?)"', parts["_rels/workbook.xml.rels"])[1]]
+    shared = [text(item) for item in re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)]
+    readers = {"": float, "s": lambda place: shared[int(place)], "inlineStr": str, "b": lambda bit: bit == "1"}
+    columns = {_letters(column): column for column in range(100)}
+    cells = re.findall(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', sheet, re.DOTALL)
+    values = {
+        (int(row_no), columns[letters]): readers[kind](text(xml))
+        for letters, row_no, kind, xml in cells
+        if kind != "e" and text(xml)
+    }
+    return {address: value for address, value in values.items() if value != ""}
+
+
 def _links(**targets):
     links = (
         f'<Relationship Id="{kind}{place}" Type="{_LINKS}/{kind}" Target="{target}"/>'

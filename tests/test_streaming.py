@@ -6,6 +6,7 @@ import os
 import pytest
 
 from cardiosift.sources.store import Store
+from cardiosift.streaming.backfill import table_backlog
 from cardiosift.streaming.exams import follow_monthly_kpis, follow_new_records
 from cardiosift.streaming.forms import follow_daily_warnings, follow_scores
 from cardiosift.streaming.runner import LARGE_STATE_SETTINGS, Landing
@@ -132,3 +133,11 @@ def test_with_an_interval_results_are_stored_while_the_job_runs(spark, landing,
             assert job.query.isActive and job.stored().count() == count
     finally:
         job.query.stop()
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_a_backlog_takes_three_batches_however_many_files_it_has(spark, out, partitions):
+    exams = exam_table(spark, (exam(day, loaded_at=NEW_YEAR + dt.timedelta(day)) for day in range(300)))
+    job = follow_monthly_kpis(spark, table_backlog(exams.repartition(partitions), "loaded_at"), out)
+    assert job.finish().groupBy().sum("n").first()[0] == 300
+    assert sum(progress.numInputRows > 0 for progress in job.query.recentProgress) == 3
