@@ -38,8 +38,8 @@ class Network(NamedTuple):
 
 def logistic(logits: np.ndarray) -> np.ndarray:
     """1 / (1 + exp(-logit)), without overflow at either end."""
-    return np.exp(-np.logaddexp(0.0, -logits))
+    return np.exp(np.minimum(logits, 0.0)) / (1 + np.exp(-np.abs(logits)))
 
 
 def cross_entropy(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0.0, logits) - targets * logits
+    return np.maximum(logits, 0.0) + np.log1p(np.exp(-np.abs(logits))) - targets * logits
