@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.sources.folders import Folder
 from cardiosift.sources.replay import DELIVERIES, upload_folder, write_deliveries
@@ -14,13 +14,19 @@ def table_backlog(table: DataFrame, arrived_at: str, batches: int = DELIVERIES)
     """The rows as Parquet files in scratch space, to be worked off in about so many batches."""
     folder = Folder(table.sparkSession, scratch_folder(table.sparkSession, "landing"))
     write_deliveries(table, arrived_at, folder.path, batches)
-    return _backlog(folder.path, len(list(folder.file_names("*/*.parquet"))), batches)
+    files = len(list(folder.file_names("*/*.parquet")))
+    return Landing(folder.path, _batch_size(files, batches), state_partitions=_state_partitions(folder.spark, files))
 
 
 def upload_backlog(uploads: DataFrame, batches: int = DELIVERIES) -> Landing:
     """The same for stored uploads, as xlsx files."""
-    return _backlog(upload_folder(uploads), uploads.count(), batches)
+    return Landing(upload_folder(uploads), _batch_size(uploads.count(), batches))
 
 
-def _backlog(folder: str, files: int, batches: int) -> Landing:
-    return Landing(folder, files_per_batch=max(1, round(files / batches)))
+def _batch_size(files: int, batches: int) -> int:
+    return max(1, round(files / batches))
+
+
+def _state_partitions(spark: SparkSession, files: int) -> int:
+    """Every partition commits in every batch, however empty, so a small backlog gets fewer than the session's."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(files, spark.sparkContext.defaultParallelism))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,12 +30,14 @@ class Landing:
     """A folder that files arrive in, and how to follow it.
 
     With an `interval` such as '1 minute' a job keeps running. Without one it works off the files that
-    are there and stops, which suits a scheduler.
+    are there and stops, which suits a scheduler. `state_partitions` is fixed at a job's first start, and
+    is by default the session's number of shuffle partitions.
     """
 
     folder: str
     files_per_batch: int = 10_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark ignores a file that is dated a week before the newest one, as a moved file may well be.
@@ -102,15 +105,27 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a stream from `<out>/_checkpoint`, with `defaults` for what the session leaves unset."""
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
-    unset = {key: value for key, value in (defaults or {}).items() if spark.conf.get(key, None) is None}
+    settings = {key: value for key, value in (defaults or {}).items() if spark.conf.get(key, None) is None}
+    if landing.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(landing.state_partitions)
     # A stream copies the session's settings as it starts, so the session can have its own back at once.
+    with _session_settings(spark, settings):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{out}/_checkpoint")
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in unset.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{out}/_checkpoint")
+        yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -141,3 +141,12 @@ def test_a_backlog_takes_three_batches_however_many_files_it_has(spark, out, par
     job = follow_monthly_kpis(spark, table_backlog(exams.repartition(partitions), "loaded_at"), out)
     assert job.finish().groupBy().sum("n").first()[0] == 300
     assert sum(progress.numInputRows > 0 for progress in job.query.recentProgress) == 3
+
+
+def test_a_job_can_size_its_state_without_changing_the_session(spark, landing, out):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(landing, exam_table(spark, [exam(1)]))
+    job = follow_new_records(spark, Landing(landing.folder, state_partitions=3), out)
+    job.finish()
+    assert job.query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
