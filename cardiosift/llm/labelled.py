@@ -1,0 +1,24 @@
+"""The bounded sample of labelled documents that a classifier is fitted on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardiosift.llm.tasks import whole_text
+from cardiosift.sources.scratch import materialize
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+    """`text`, `doc_id` and a 0/1 `label` for at most `max_examples` documents, chosen by a hash of their id.
+
+    Labels other than 0 and 1, and labels of absent documents, are ignored. Several labels of one document
+    decide by majority, and a tie leaves it out. Of rows that share an id, the greatest text stands for all.
+    """
+    value = F.col(label).cast("double")
+    votes = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.avg(value).alias("share"))
+    decided = votes.where("share != 0.5").selectExpr("doc_id", "int(share > 0.5) AS label")
+    present = decided.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select(whole_text(), "doc_id", "label")
