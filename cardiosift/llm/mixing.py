@@ -83,3 +83,10 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
 
     counts = F.sequence(F.lit(1), F.ceil(mean + 9 * F.sqrt(mean) + 10).cast("int"))
     return F.aggregate(counts, state(-mean, F.lit(0.0), F.lit(0)), add_term, lambda reached: reached["count"])
+
+
+def _named_weight(weights: Mapping[str | None, float]) -> Column:
+    named = {source: float(weight) for source, weight in weights.items() if source is not None}
+    lookup = F.map_from_arrays(F.lit([*named]).cast("array<string>"), F.lit([*named.values()]).cast("array<double>"))
+    of_named = F.coalesce(F.try_element_at(lookup, F.col("source").cast("string")), F.lit(0.0))
+    return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(of_named)
