@@ -65,7 +65,7 @@ class TokenAutomaton:
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether each state has an arc labelled with the token."""
         cells = (states * self._size + self._columns[tokens]).astype(self._missing.dtype)
-        return self._missing.searchsorted(cells, "right") & 1 == 0
+        return self._is_label[tokens] & (self._missing.searchsorted(cells, "right") & 1 == 0)
 
     def encode(self, pre_tokens: pa.Array) -> Ragged:
         """The ids of each pre-token: the labels of the path that spells it, or the id of an added token."""
@@ -100,6 +100,7 @@ class TokenAutomaton:
         states = {start.tobytes(): START}
         self.targets = np.array([states.setdefault(row.tobytes(), len(states)) for row in targets])
         self._columns = np.array(columns)
+        self._is_label = np.isin(np.arange(self._size), list(spellings))
         cell = np.min_scalar_type(len(states) * self._size)
         self._missing = np.concatenate(
             [np.frombuffer(row, np.intc).astype(cell) + state * self._size for row, state in states.items()]
