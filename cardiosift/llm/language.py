@@ -26,6 +26,8 @@ ORDERS = (2, 3, 4)
 BIN_BITS = 17
 # The weight of the pooled distribution in each language's, which keeps an unseen n-gram from ruling a language out.
 SMOOTHING = 0.01
+# The greatest log-likelihood ratio of one word. Any word may be a name or a loan, so none settles anything alone.
+MAX_WORD_EVIDENCE = 12
 EM_STEPS = 12
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
@@ -43,7 +45,7 @@ class LanguageModel:
         offsets, bins = _ngram_bins(words)
         logs = np.stack([np.add.reduceat(row[bins].sum(axis=0), offsets[:-1]) for row in self.log_probabilities])
         # Each byte is in an n-gram of every order, but is evidence only once.
-        return np.exp(np.maximum((logs - logs.max(axis=0)) / len(ORDERS), -30))
+        return np.exp(np.maximum((logs - logs.max(axis=0)) / len(ORDERS), -MAX_WORD_EVIDENCE))
 
 
 def fit_language_model(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
