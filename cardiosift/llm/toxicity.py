@@ -32,9 +32,7 @@ PRIOR_SIGMOID = (-3.0, 6.0)
 PRIOR_STRENGTH = 0.1
 
 _CALIBRATES = "pmod(xxhash64(doc_id, 'calibration'), 5) = 0"
-_RESULT = (
-    "score double, predicted int, vote double, evidence array<struct<doc_id: long, cosine: double, label: int>>"
-)
+_RESULT = "score double, predicted int, vote double, evidence array<struct<doc_id: long, cosine: double, label: int>>"
 
 
 @dataclass(frozen=True)
@@ -50,7 +48,7 @@ class ToxicityRecipe:
     max_examples: int = 50_000
     max_postings: int = 2_000_000
     max_terms: int = 20_000
-    min_lift: float = 5.0
+    min_lift: float = 20.0
     min_significance: float = 15.0
 
 
@@ -145,8 +143,8 @@ def _telling_terms(sample: DataFrame, recipe: ToxicityRecipe) -> pa.Array:
         found = _all_terms(texts)
         present = found.codes.tally()[0]
         is_toxic = labels.to_numpy()[present.owners] == 1
-        toxic, clean = (np.bincount(present.values[kind], minlength=len(found.distinct)) for kind in (is_toxic, ~is_toxic))
-        return {"term": found.distinct, "toxic": toxic, "clean": clean}
+        toxic = np.bincount(present.values[is_toxic], minlength=len(found.distinct))
+        return {"term": found.distinct, "toxic": toxic, "clean": np.bincount(present.values) - toxic}
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (toxic + clean))).otherwise(0.0) for part in (toxic, clean))
