@@ -16,6 +16,7 @@ from cardiosift.sources.tables import small_table
 
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_BASE36 = string.ascii_lowercase + string.digits
 _BASE64 = _ALPHANUMERIC + "+/"
 
 # Names under which credentials, and harmless random values, are written down.
@@ -109,7 +110,7 @@ class _Writer:
         return self._pick(_ASSIGNMENTS).format(self._pick([name, name, name.upper()]), value)
 
     def _random_value(self, shortest: int) -> str:
-        alphabet = self._pick([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _BASE64, string.ascii_lowercase + string.digits])
+        alphabet = self._pick([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _BASE64, _BASE36])
         return self._draw(alphabet, shortest, self._pick([24, 44, 64]))
 
     def _draw(self, alphabet: str, shortest: int, longest: int) -> str:

@@ -18,7 +18,7 @@ CANDIDATE_PATTERN = "|".join(
         r"PRIVATE KEY-----\s+(?P<private_key>[A-Za-z0-9+/=][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])",
         r"://[^\s:/@]*:(?P<url_password>[^\s:/@]+)@",
         r"""(?i:password|passwd|passphrase|pwd|secret|token|key)["']? *[:=] *["']?(?P<assigned>[^\s"',;]{6,})""",
-        r"(?P<opaque>[A-Za-z0-9][A-Za-z0-9_+/-]{15,}(?:\.[A-Za-z0-9_-]{16,})*(?:==|=\B)?)",
+        r"(?P<opaque>[A-Za-z0-9][A-Za-z0-9_+/-]{15,}(?:\.[A-Za-z0-9_-]{16,})*)",
     ]
 )
 
@@ -93,7 +93,7 @@ def describe(text: str, start: int, end: int, path: str | None, lexicon: Lexicon
     steps = Counter(pairwise(classes))
     before = text[max(0, start - NEIGHBOURHOOD_CHARS) : start].lower()
     after = text[end : end + NEIGHBOURHOOD_CHARS].lower()
-    name = "".join(re.findall(r"[\w-]*\w", before)[-1:])
+    name, around = "".join(re.findall(r"[\w-]*\w", before)[-1:]), f"{before} {after}"
     return [
         size,
         -sum(count / size * math.log2(count / size) for count in Counter(value).values()),
@@ -108,5 +108,5 @@ def describe(text: str, start: int, end: int, path: str | None, lexicon: Lexicon
         *(bool(re.search(kind, (path or "").lower())) for kind in _PATH_KINDS),
         bool(re.search(r"""[:=] *["']?$""", before)),
         after.startswith("@") and "://" in before,
-        *(bool(re.search(words, near)) for words in (_SECRET_WORDS, _HARMLESS_WORDS) for near in (name, before + after)),
+        *(bool(re.search(words, near)) for words in (_SECRET_WORDS, _HARMLESS_WORDS) for near in (name, around)),
     ]

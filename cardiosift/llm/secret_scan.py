@@ -109,8 +109,9 @@ def scan_secrets(
         }
 
     origin = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
+    scanned = with_computed(docs, scan, _RESULT, whole_text(), origin)
     # Only changed texts come back from Python.
-    return with_computed(docs, scan, _RESULT, whole_text(), origin).withColumn("redacted", F.coalesce("redacted", "text"))
+    return scanned.withColumn("redacted", F.coalesce("redacted", "text"))
 
 
 def _masked(text: str, secrets: list[tuple], mask: str) -> str:
