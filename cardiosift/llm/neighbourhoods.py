@@ -48,7 +48,7 @@ class Neighbourhoods:
         return cls(members.drop("reach"), best.selectExpr("bucket", "best.id AS leader"), materialize(items))
 
     def visits(self, guests: DataFrame) -> DataFrame:
-        """The `home` of every other member of the guests' buckets, once for each guest's `id`."""
+        """The `home` of every other member of the guests' buckets, once for each guest's `id`. Pass stored guests."""
         homes = materialize(self.members.join(self.items, "id").select("bucket", "home").distinct())
         return guests.join(homes, "bucket").select("id", "home").distinct()
 

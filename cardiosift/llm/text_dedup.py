@@ -126,7 +126,7 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     leading = near.leaders.join(circled.selectExpr("id AS leader", "circle AS leading"), "leader")
     strays = near.members.join(circled, "id").join(leading, "bucket").where("circle != leading")
-    visitors = near.visits(strays.select("bucket", "id")).join(circled.drop("home"), "id")
+    visitors = near.visits(materialize(strays.select("bucket", "id"))).join(circled.drop("home"), "id")
     return first_links.union(materialize(compare(circled, visitors)))
 
 
