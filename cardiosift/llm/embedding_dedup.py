@@ -72,7 +72,7 @@ class StableHashing:
 
 
 def find_similar_embeddings(embeddings: DataFrame, hashing: StableHashing | None = None) -> DataFrame:
-    """For each row: `vec_id`, `n_links`, `component_id` (the smallest id that links reach) and `kept` (it is that id).
+    """For each row: `vec_id`, `n_links`, `component_id` (the smallest id that links reach) and `kept` (is that id).
 
     Rows are linked if their `label` is equal and their `embedding` has the same length and a cosine of at least
     `hashing.min_cosine`, in double precision. `n_links` counts the other rows that are linked directly.

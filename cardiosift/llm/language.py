@@ -61,7 +61,7 @@ def fit_language_model(docs: DataFrame, max_languages: int = 200) -> LanguageMod
     def count(texts: pa.Array, langs: pa.Array) -> dict:
         words = letter_words(texts)
         languages = pc.index_in(langs, pa.array(names, langs.type)).to_numpy().astype(np.int64)
-        uses, counts = np.unique(np.repeat(languages << 32, words.codes.lengths) | words.codes.values, return_counts=True)
+        uses, counts = np.unique(languages[words.codes.owners] << 32 | words.codes.values, return_counts=True)
         offsets, bins = _ngram_bins(words.distinct.take(uses & 0xFFFFFFFF))
         cells = np.repeat(uses >> 32 << BIN_BITS, np.diff(offsets)) | bins
         totals = np.bincount(cells.ravel(), np.tile(np.repeat(counts, np.diff(offsets)), len(ORDERS)))

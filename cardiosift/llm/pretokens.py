@@ -1,4 +1,4 @@
-"""Byte-level BPE files of the `tokenizers` library, and cutting texts into the pre-tokens that they encode one by one."""
+"""Byte-level BPE files of the `tokenizers` library, and cutting texts into the pre-tokens that they encode."""
 
 from __future__ import annotations
 

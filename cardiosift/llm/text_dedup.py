@@ -55,7 +55,7 @@ class Similarity:
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `kept` (it is that id).
+    """For each row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `kept` (is that id).
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
     has them all as its one shingle. Texts that are null or have no word link with nothing. Rows that share an id

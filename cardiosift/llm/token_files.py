@@ -91,7 +91,7 @@ def write_token_files(
     edition = Store(spark, out).draft()
     folder = Folder(spark, f"{edition.path}/tokens")
     folder.create()
-    location = folder.uri.rstrip("/")
+    location = folder.uri
 
     def encode(texts: pa.Array) -> Ragged:
         ids = memo.encode(tokenizer.value.split(texts), tokenizer.value.encode)
@@ -172,4 +172,4 @@ def _shards(batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], Ragg
 
 def _published(spark: SparkSession, out: str) -> tuple[DataFrame, str]:
     edition = Store(spark, out).require_latest()
-    return edition.read("shards"), Folder(spark, f"{edition.path}/tokens").uri.rstrip("/")
+    return edition.read("shards"), Folder(spark, f"{edition.path}/tokens").uri
