@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.errors import InputError, SetupError
+from cardiosift.fitting.network import NetworkRecipe
+from cardiosift.fitting.svm import LANDMARKS
 from cardiosift.operators.cleaning import numbered_exams
 from cardiosift.plans.application import run_application
 from cardiosift.plans.evaluation import publish_evaluation
@@ -56,7 +58,7 @@ def _merge(spark: SparkSession, given: Namespace) -> Edition:
 
 def _train(spark: SparkSession, given: Namespace) -> Edition:
     """Train, compare and save both models."""
-    return train_and_compare(_exams(spark, given), given.out, bundle_id=given.bundle_id)
+    return train_and_compare(_exams(spark, given), given.out, bundle_id=given.bundle_id, **_training(given))
 
 
 def _evaluate(spark: SparkSession, given: Namespace) -> Edition:
@@ -71,7 +73,7 @@ def _score(spark: SparkSession, given: Namespace) -> Edition:
 
 def _run(spark: SparkSession, given: Namespace) -> Edition:
     """Load workbooks, train both models and score forms, all in one."""
-    return run_application(given.workbooks, read_published(spark, given.forms), given.out)
+    return run_application(given.workbooks, read_published(spark, given.forms), given.out, **_training(given))
 
 
 def _query(spark: SparkSession, given: Namespace) -> Edition:
@@ -118,6 +120,8 @@ _OPTIONS = {
     "data": {"help": "a folder with the tables that the query reads"},
     "load-id": {"help": "a name for the load; a name that was merged before is skipped"},
     "bundle-id": {"type": int, "default": 1, "help": "the number to save the models under"},
+    "landmarks": {"type": int, "default": LANDMARKS, "help": "how many points span the radial SVM"},
+    "shards": {"type": int, "default": None, "help": "how many tasks train the network side by side"},
     "landing": {"help": "the folder that files arrive in"},
     "files-per-batch": {"type": int, "default": Landing.files_per_batch, "help": "the most files to take at a time"},
     "interval": {"default": None, "help": "keep running and look for files this often, such as '1 minute'"},
@@ -129,10 +133,10 @@ _COMMANDS = {
     "explore": (_explore, "exams"),
     "prepare": (_prepare, "exams"),
     "merge": (_merge, "exams", "load-id"),
-    "train": (_train, "exams", "bundle-id"),
+    "train": (_train, "exams", "bundle-id", "landmarks", "shards"),
     "evaluate": (_evaluate, "scores"),
     "score": (_score, "forms", "bundles"),
-    "run": (_run, "workbooks", "forms"),
+    "run": (_run, "workbooks", "forms", "landmarks", "shards"),
     "query": (_query, "name", "data"),
     "follow-workbooks": (_follow_workbooks, *_STREAM),
     "follow-records": (_follow_records, *_STREAM),
@@ -153,7 +157,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if isinstance(result, RunningJob):
         print(f"{given.out} now holds {result.finish().count()} rows")
     else:
-        print("\n".join(f"{result.path}/{table}" for table in result.tables))
+        print("\n".join(map(result.address, result.tables)))
     return 0
 
 
@@ -175,5 +179,9 @@ def _exams(spark: SparkSession, given: Namespace) -> DataFrame:
     return numbered_exams(exams) if "row_id" not in exams.columns and "sheet_row" in exams.columns else exams
 
 
+def _training(given: Namespace) -> dict[str, object]:
+    return {"recipe": NetworkRecipe(shards=given.shards), "landmarks": given.landmarks}
+
+
 def _landing(given: Namespace) -> Landing:
     return Landing(given.landing, given.files_per_batch, given.interval)

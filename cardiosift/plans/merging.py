@@ -1,60 +1,47 @@
 """Keeping the table of clean records current, one load of raw exams at a time.
 
-Rewriting the whole table for every load would make a day's work as large as all days before it. So
-the table is kept in a few parts of very different size, each with one row per record, and a load is
-merged only with the parts that aren't much larger than itself. Small parts thus grow until they
-take in the large ones, and the work per load stays in proportion to the load, on average.
+`<out>/records` is a keyed table. A load shuffles and writes only its own records, new or updated; it finds the
+known ones by one scan of the stored table, bucket by bucket. Readers get one row per record without a shuffle.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.functions.sql import quoted
 from cardiosift.operators.cleaning import drop_incomplete
+from cardiosift.sources.scratch import materialize
 from cardiosift.sources.store import Edition, Store
 from cardiosift.study import CARDIAC, Study
 
-# A stored part is rewritten along with a load unless it stands for over this many times as many exams.
-REWRITE_RATIO = 8
-
 # How two entries of one record combine. The order can't matter, so late rows need no special care.
 _COMBINED = {"row_id": "min", "copies": "sum", "first_day": "min", "last_day": "max"}
 
 
 def merge_load(exams: DataFrame, load_id: str, out: str, study: Study = CARDIAC) -> Edition:
-    """Insert a load's new records into the stored table, and update the figures of known ones.
+    """Insert a load's new records into the table `records`, and update the figures of known ones.
+
+    Each record has its lowest `row_id`, its `copies` and its first and last day of arrival. All loads of one table
+    must have the same column types.
 
     The ids of the merged loads are published in the same step as the rows. So a load that is delivered
     twice changes nothing, and after a stop all loads can simply be delivered again.
     """
     store = Store(exams.sparkSession, out)
     current = store.latest()
-    loads, parts = (current.notes["loads"], list(current.notes["parts"])) if current else ([], [])
+    loads = current.notes["loads"] if current else []
     if load_id in loads:
         return current
 
     days = ("date(loaded_at) AS first_day", "date(loaded_at) AS last_day")
     entries = drop_incomplete(exams, study).selectExpr("row_id", *map(quoted, study.record), "1L AS copies", *days)
-    size = exams.count()
-    while parts and parts[-1]["exams"] <= REWRITE_RATIO * size:
-        part = parts.pop()
-        entries = entries.unionByName(store.edition(part["edition"]).read("part"))
-        size += part["exams"]
-
+    combine = partial(_combine, study=study)
     edition = store.draft()
-    edition.write("part", _combine(entries, study))
-    return edition.publish(loads=[*loads, load_id], parts=[*parts, {"edition": edition.name, "exams": size}])
-
-
-def merged_records(spark: SparkSession, out: str, study: Study = CARDIAC) -> DataFrame:
-    """The table after the last finished load: each record with its lowest `row_id`, `copies` and days of arrival."""
-    store = Store(spark, out)
-    first, *others = (store.edition(part["edition"]).read("part") for part in store.require_latest().notes["parts"])
-    return _combine(reduce(DataFrame.unionByName, others, first), study) if others else first
+    edition.upsert("records", materialize(combine(entries)), study.record, combine, current)
+    return edition.publish(loads=[*loads, load_id])
 
 
 def _combine(entries: DataFrame, study: Study) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiosift.concurrency import side_by_side
 from cardiosift.operators import audits, cleaning, correlation, scaling, splitting
 from cardiosift.operators.forms import distinct_requests, model_input
-from cardiosift.plans.merging import merge_load, merged_records
+from cardiosift.plans.merging import merge_load
 from cardiosift.plans.preparation import prepare, publish_preparation, split_exams
 from cardiosift.sources.replay import write_deliveries
 from cardiosift.sources.scratch import scratch_folder
+from cardiosift.sources.store import read_published
 from cardiosift.sources.tables import exam_schema, read_table
 from cardiosift.study import CARDIAC
 
@@ -80,7 +81,7 @@ def merge_clean_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     exams = read_table(spark, data_dir, "exams", exam_schema())
     for load in write_deliveries(exams, "loaded_at", f"{work}/loads"):
         merge_load(spark.read.schema(exams.schema).parquet(load), load, f"{work}/clean")
-    return merged_records(spark, f"{work}/clean")
+    return read_published(spark, f"{work}/clean/records")
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

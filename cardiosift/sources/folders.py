@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
 from pyspark.sql import SparkSession
 
@@ -18,8 +18,13 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """Where the existing folder really lies, behind any default file system or mount table."""
-        return self._files.resolvePath(self._at()).toUri().toASCIIString()
+        """Where the existing folder really lies, behind any mount table, in the form in which Arrow opens it."""
+        return re.sub("^s3[an]:", "s3:", self._files.resolvePath(self._at()).toUri().toASCIIString()).rstrip("/")
+
+    @property
+    def qualified_path(self) -> str:
+        """The path with its scheme and from the root, so that it means the same wherever it is used."""
+        return self._files.makeQualified(self._at()).toString()
 
     def create(self) -> None:
         self._files.mkdirs(self._at())
@@ -39,13 +44,19 @@ class Folder:
         """What the folder holds, in ascending order; nothing if it doesn't exist."""
         if not self._files.exists(self._at()):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at()))
+        # The listing crosses from the JVM as one text, since each further call would cost as much as all of it.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at()))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._files.globStatus(self._at(pattern)) or ())
 
-    def file_names(self, pattern: str, only_empty: bool = False) -> Iterator[str]:
-        """The names of the files that match a glob pattern."""
-        for status in self._files.globStatus(self._at(pattern)) or ():
-            if not (only_empty and status.getLen()) and status.isFile():
-                yield status.getPath().getName()
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._files.delete(self._at(name), True)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

@@ -1,12 +1,15 @@
 """Publishing the tables of a job so that readers see all of a run or none of it.
 
-Each run writes plain Parquet tables into a new numbered folder, an edition, and ends by adding a
-marker file. Readers take the newest edition that has one. So a rerun replaces the result in one
-step, a run that stops halfway leaves the last result readable, and nothing is overwritten or deleted.
+Each run writes Parquet tables into a new numbered folder, an edition, and ends by adding a marker file.
+Readers take the newest edition that has one. So a rerun replaces the result in one step, a run that stops
+halfway leaves the last result readable, and nothing is overwritten.
 
     <folder>/edition-00000001/<table>/part-*.parquet
     <folder>/edition-00000001/_READY
 
+Two kinds of table span editions, and the newest marker says which: those that every edition adds rows to, and
+keyed ones, whose rows an edition inserts or replaces. `read_published` gives any table whole.
+
 One job at a time may write to a folder.
 """
 
@@ -15,14 +18,17 @@ from __future__ import annotations
 import json
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardiosift.concurrency import side_by_side
 from cardiosift.errors import InputError
+from cardiosift.functions.sql import quoted
+from cardiosift.sources.bucketed import read_bucketed, write_bucketed
 from cardiosift.sources.folders import Folder
 
 READY_MARKER = "_READY"
@@ -30,44 +36,121 @@ _EDITION_NAME = re.compile(r"edition-(\d{8})")
 
 
 class Edition:
-    """The tables of one run, and `notes` that the job wants to find again next time."""
-
-    def __init__(self, spark: SparkSession, path: str, schemas: dict | None = None, notes: dict | None = None):
+    """The tables of one run, and `notes` that the job wants to find again next time.
+
+    `spans` lists, as first and last number, the runs of editions that together hold its tables. `keyed` has the
+    layout of each keyed table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schemas: dict | None = None,
+        notes: dict | None = None,
+        spans: list[list[int]] | None = None,
+        keyed: dict[str, dict] | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.name = posixpath.basename(path)
+        self.folder, self.name = posixpath.split(path)
+        self.number = int(_EDITION_NAME.fullmatch(self.name)[1])
         self.notes = notes or {}
+        self.spans = spans or [[self.number, self.number]]
+        self.keyed = keyed or {}
         self._schemas = schemas or {}
 
     @property
     def tables(self) -> list[str]:
         return sorted(self._schemas)
 
+    def address(self, name: str) -> str:
+        """The path under which `read_published` finds the whole table."""
+        is_spread = name in self.keyed or self.spans != [[self.number, self.number]]
+        return f"{self.folder if is_spread else self.path}/{name}"
+
     def schema(self, name: str) -> StructType:
         if name not in self._schemas:
             raise InputError(f"{self.path} has no table {name!r}; it has {self.tables}.")
         return StructType.fromJson(self._schemas[name])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(f"{self.path}/{name}")
+        """The whole table as it stands with this edition."""
+        if name in self.keyed:
+            return _newest_versions(self._versions(name, self.keyed[name]["parts"]), self.keyed[name]["key"])
+        numbers = (number for first, last in self.spans for number in range(first, last + 1))
+        return self.spark.read.schema(self.schema(name)).parquet(self._pattern(numbers, name))
 
     def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return the stored copy, for later steps to build on."""
         table.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         self._schemas[name] = table.schema.jsonValue()
-        return self.read(name)
+        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{name}")
 
     def write_all(self, **tables: DataFrame) -> None:
         """Store tables that don't depend on each other, side by side."""
         side_by_side(self.spark, [partial(self.write, name, table) for name, table in tables.items()])
 
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        earlier: Edition | None,
+    ) -> None:
+        """Bring `rows`, one per key and cheap to read twice, into the keyed table of the `earlier` edition.
+
+        `combine` gets them together with the stored rows of their keys, and makes one row per key. Only those are
+        written, as a new part that is bucketed like all others on a hash of the key. So neither finding the stored
+        rows nor reading the newest version of each shuffles the table.
+
+        To keep the parts few, the new one takes in those that aren't twice as large as itself. No reader can tell.
+        """
+        if earlier and earlier.schema(name).simpleString() != rows.schema.simpleString():
+            raise InputError(f"{name} holds {earlier.schema(name).simpleString()}, not {rows.schema.simpleString()}.")
+        parts = list(earlier.keyed[name]["parts"]) if earlier else []
+        size, absorbed = rows.count(), []
+        while parts and parts[-1]["rows"] <= 2 * size:
+            absorbed.append(parts.pop())
+            size += absorbed[-1]["rows"]
+
+        key_hash = F.xxhash64(*map(quoted, key)).alias("_key_hash")
+        combined = rows
+        if earlier:
+            wanted = rows.select(key_hash)
+            if absorbed:
+                wanted = wanted.union(earlier._versions(name, absorbed).select("_key_hash"))
+            stored = earlier._versions(name, [*parts, *absorbed])
+            touched = stored.join(wanted, "_key_hash", "left_semi") if parts else stored
+            combined = combine(rows.unionByName(_newest_versions(touched, key)))
+
+        # A part that stands alone is free to choose its buckets, so their number can follow the table's growth.
+        buckets = earlier.keyed[name]["buckets"] if parts else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        versions = combined.select("*", key_hash, F.lit(self.number).alias("_version"))
+        write_bucketed(versions, f"{self.path}/{name}.part", "_key_hash", buckets)
+        written = self.spark.read.schema(versions.schema).parquet(f"{self.path}/{name}.part").count()
+        self._schemas[name] = combined.schema.jsonValue()
+        parts.append({"number": self.number, "rows": written})
+        self.keyed[name] = {"key": list(key), "buckets": buckets, "parts": parts}
+
     def publish(self, **notes: object) -> Edition:
-        """Mark the edition ready; until then no reader sees it. With the note `adds_rows` it extends earlier ones."""
+        """Mark the edition ready; until then no reader sees it."""
         self.notes = notes
-        marker = json.dumps({"schemas": self._schemas, "notes": notes})
+        marker = json.dumps({"schemas": self._schemas, "notes": notes, "spans": self.spans, "keyed": self.keyed})
         Folder(self.spark, self.path).write_text(READY_MARKER, marker)
         return self
 
+    def _versions(self, name: str, parts: Sequence[dict]) -> DataFrame:
+        schema = self.schema(name).add("_key_hash", "long").add("_version", "integer")
+        pattern = self._pattern((part["number"] for part in parts), f"{name}.part")
+        return read_bucketed(self.spark, pattern, schema, "_key_hash", self.keyed[name]["buckets"])
+
+    def _pattern(self, numbers: Iterable[int], name: str) -> str:
+        """One path that matches the table's folder in each of these editions."""
+        choices = ",".join(f"{number:08d}" for number in numbers)
+        return f"{self.folder}/edition-{f'{{{choices}}}' if ',' in choices else choices}/{name}"
+
 
 class Store:
     """The output folder of one job."""
@@ -75,26 +158,23 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._last_number = 0
-
-    def draft(self) -> Edition:
-        """An empty edition, numbered after all others, finished or not."""
-        if not self._last_number:
-            self._last_number = max((int(_EDITION_NAME.match(name)[1]) for name in self._edition_names()), default=0)
-        self._last_number += 1
-        return Edition(self.spark, f"{self._folder.path}/edition-{self._last_number:08d}")
+        self._drafted: list[int] = []
 
-    def edition(self, name: str) -> Edition:
-        marker = json.loads(self._folder.read_text(f"{name}/{READY_MARKER}"))
-        return Edition(self.spark, f"{self._folder.path}/{name}", **marker)
-
-    def published(self) -> Iterator[Edition]:
-        """The ready editions, newest first."""
-        names = reversed(self._edition_names())
-        return (self.edition(name) for name in names if self._folder.holds(f"{name}/{READY_MARKER}"))
+    def draft(self, extends: Edition | None = None) -> Edition:
+        """An empty edition, numbered after all others, finished or not. Its rows add to those that it `extends`."""
+        number = 1 + (self._drafted[-1] if self._drafted else max(self._numbers(), default=0))
+        self._drafted.append(number)
+        spans = list(extends.spans) if extends else []
+        first = spans.pop()[0] if spans and spans[-1][1] == number - 1 else number
+        return Edition(self.spark, f"{self._folder.path}/{_name(number)}", spans=[*spans, [first, number]])
 
     def latest(self) -> Edition | None:
-        return next(self.published(), None)
+        """The newest ready edition."""
+        for name in map(_name, reversed(self._numbers())):
+            if self._folder.holds(f"{name}/{READY_MARKER}"):
+                marker = json.loads(self._folder.read_text(f"{name}/{READY_MARKER}"))
+                return Edition(self.spark, f"{self._folder.path}/{name}", **marker)
+        return None
 
     def require_latest(self) -> Edition:
         edition = self.latest()
@@ -103,18 +183,31 @@ class Store:
         return edition
 
     def read(self, name: str) -> DataFrame:
-        """A table as it stands: that of the newest ready edition, or of all together if editions add rows."""
-        latest = self.require_latest()
-        editions = self.published() if latest.notes.get("adds_rows") else [latest]
-        return self.spark.read.schema(latest.schema(name)).parquet(*(f"{edition.path}/{name}" for edition in editions))
+        """A table as it stands."""
+        return self.require_latest().read(name)
+
+    def remove_own_editions(self, keep: int) -> None:
+        """Remove the editions that this very object drafted, but for the last `keep`. Others are never touched."""
+        while len(self._drafted) > max(keep, 1):
+            self._folder.remove(_name(self._drafted.pop(0)))
 
-    def _edition_names(self) -> list[str]:
-        return [name for name in self._folder.names() if _EDITION_NAME.fullmatch(name)]
+    def _numbers(self) -> list[int]:
+        return [int(match[1]) for name in self._folder.names() if (match := _EDITION_NAME.fullmatch(name))]
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table at `path`; or, for `<output folder>/<table>`, that table as its job last published it."""
     folder, name = posixpath.split(path.rstrip("/"))
-    if folder and not Folder(spark, folder).holds(name) and Store(spark, folder).latest():
-        return Store(spark, folder).read(name)
+    if folder and not Folder(spark, folder).holds(name) and (latest := Store(spark, folder).latest()):
+        return latest.read(name)
     return spark.read.parquet(path)
+
+
+def _name(number: int) -> str:
+    return f"edition-{number:08d}"
+
+
+def _newest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    columns = [name for name in versions.columns if name not in ("_key_hash", "_version")]
+    newest = (F.max_by(quoted(name), "_version").alias(name) for name in columns if name not in key)
+    return versions.groupBy("_key_hash", *map(quoted, key)).agg(*newest).select(*map(quoted, columns))

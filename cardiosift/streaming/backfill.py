@@ -14,7 +14,7 @@ def table_backlog(table: DataFrame, arrived_at: str, batches: int = DELIVERIES)
     """The rows as Parquet files in scratch space, to be worked off in about so many batches."""
     folder = Folder(table.sparkSession, scratch_folder(table.sparkSession, "landing"))
     write_deliveries(table, arrived_at, folder.path, batches)
-    files = len(list(folder.file_names("*/*.parquet")))
+    files = folder.count("*/*.parquet")
     return Landing(folder.path, _batch_size(files, batches), state_partitions=_state_partitions(folder.spark, files))
 
 

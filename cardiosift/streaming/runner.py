@@ -23,6 +23,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A running job keeps this many editions of its totals, so that a reader has two batches' time to finish.
+KEPT_EDITIONS = 3
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ def append_rows(stream: DataFrame, landing: Landing, out: str) -> RunningJob:
 def keep_current(totals: DataFrame, landing: Landing, out: str, settings: dict[str, str] | None = None) -> RunningJob:
     """Publish a small streaming aggregate whole after each batch, as the table `totals`.
 
-    A batch that is replayed after a restart publishes the same figures again.
+    A batch that is replayed after a restart publishes the same figures again. Of the editions that one run of the
+    job publishes, it removes all but the last `KEPT_EDITIONS`.
     """
     spark = totals.sparkSession
     store = Store(spark, out)
@@ -91,6 +94,7 @@ def keep_current(totals: DataFrame, landing: Landing, out: str, settings: dict[s
         edition = store.draft()
         edition.write("totals", batch)
         edition.publish(batch_id=batch_id)
+        store.remove_own_editions(keep=KEPT_EDITIONS)
 
     def stored() -> DataFrame:
         latest = store.latest()

@@ -1,43 +1,42 @@
-"""Loading workbooks into the raw table as they are uploaded."""
+"""Loading workbooks into the raw table as they are uploaded.
+
+Spark's file stream would list the landing folder, and remember every file of it, in one process. Here the stream
+only sets the pace. At each trigger, tasks list the folder, and the files that the ledger lacks are the new ones.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.plans.ingest import write_exams_and_ledger
 from cardiosift.sources.store import Store
-from cardiosift.sources.uploads import empty_file_names, stream_uploads, with_empty_files
-from cardiosift.sources.workbooks import decode_workbooks, ledger
+from cardiosift.sources.uploads import UploadFolder
 from cardiosift.streaming.runner import Landing, RunningJob, start
 from cardiosift.study import CARDIAC, Study
 
 
 def follow_workbooks(spark: SparkSession, landing: Landing, out: str, study: Study = CARDIAC) -> RunningJob:
-    """Add one edition of `exams` and `ledger` per batch of new xlsx files; `Store.read` gives the whole tables.
+    """Extend the tables `exams` and `ledger` by one edition per batch of about `files_per_batch` new xlsx files.
 
-    A batch's rows and its ledger entries appear together, and a batch that is replayed after a restart
-    is skipped if they did. Unreadable files are recorded and the job goes on.
+    A batch's rows and its ledger entries appear together, so a restart neither loses nor repeats a file.
+    Unreadable files are recorded and the job goes on. A file that is replaced under its name is loaded again.
     """
-    store = Store(spark, out)
-    uploads = stream_uploads(landing.reader(spark), landing.folder)
-    earlier = [edition.notes for edition in store.published()]
-    stored_batches = {notes["batch_id"] for notes in earlier}
-    known_empty = {name for notes in earlier for name in notes["empty_files"]}
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in stored_batches:
-            return
-        empty = sorted(empty_file_names(spark, landing.folder) - known_empty)
-        # Spark lists a whole batch once more for each file name that looks like a pattern, such as 'export [1].xlsx'.
-        files = with_empty_files(batch, empty).repartition(spark.sparkContext.defaultParallelism, "workbook_id")
-        edition = store.draft()
-        write_exams_and_ledger(files.dropDuplicates(["workbook_id"]), edition, study)
-        edition.publish(adds_rows=True, batch_id=batch_id, empty_files=empty)
-        known_empty.update(empty)
-
-    def stored_ledger() -> DataFrame:
-        if store.latest():
-            return store.read("ledger")
-        return spark.createDataFrame([], ledger(decode_workbooks(uploads, study), study).schema)
-
-    return RunningJob(start(spark, uploads.writeStream.foreachBatch(append), landing, out), stored_ledger)
+    store, folder = Store(spark, out), UploadFolder(spark, landing.folder)
+
+    def load_new_files(_tick: DataFrame, _tick_no: int) -> None:
+        current = store.latest()
+        files = folder.new_files(current.read("ledger") if current else None)
+        count = files.count()
+        # The first edition is published even if empty, so that readers find the tables from the start.
+        batches = max(math.ceil(count / landing.files_per_batch), 0 if current else 1)
+        for batch_no in range(batches):
+            batch = files.where(f"pmod(xxhash64(workbook_id), {batches}) = {batch_no}")
+            edition = store.draft(extends=current)
+            write_exams_and_ledger(folder.read(batch, count // batches), batch, edition, study)
+            current = edition.publish()
+
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    query = start(spark, ticks.writeStream.foreachBatch(load_new_files), landing, out)
+    return RunningJob(query, lambda: store.read("ledger"))

@@ -13,6 +13,9 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
+# Names that Spark's own file sources skip or fail on.
+AWKWARD_NAMES = ("_march.xlsx", ".hidden.xlsx", "export 09:30.xlsx", "100% [final] #2?.xlsx")
+
 
 class Raw(NamedTuple):
     """A cell given as its type attribute and its XML content."""
@@ -104,3 +107,16 @@ def _links(**targets):
 
 def _letters(column):
     return (_letters(column // 26 - 1) if column >= 26 else "") + chr(ord("A") + column % 26)
+
+
+def with_broken_lzma(content):
+    """The workbook packed with LZMA, and then deliberately corrupted for the test."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name))
+    damaged = bytearray(packed.getvalue())
+    for entry in target.infolist():
+        stream_start = entry.header_offset + 30 + len(entry.filename) + 9
+        damaged[stream_start : stream_start + 8] = b"\xff" * 8
+    return bytes(damaged)

@@ -4,17 +4,20 @@ import datetime as dt
 
 import pytest
 
+from cardiosift import InputError
+from cardiosift.cli import main
 from cardiosift.operators.cleaning import dedup_records, drop_incomplete
-from cardiosift.plans.merging import merge_load, merged_records
-from cardiosift.sources.store import Edition
-from tests.compare import assert_same_rows
+from cardiosift.plans.merging import merge_load
+from cardiosift.sources import store
+from cardiosift.sources.store import Edition, read_published
+from tests.compare import assert_same_rows, physical_plan
 from tests.made_up import NEW_YEAR, Stopped, exam, exam_table, learnable_exams, stop
 
 LATER = NEW_YEAR + dt.timedelta(days=40)
 
 
 def figures(spark, out):
-    return merged_records(spark, out).select("row_id", "copies", "first_day", "last_day")
+    return read_published(spark, f"{out}/records").select("row_id", "copies", "first_day", "last_day")
 
 
 def test_a_late_row_takes_over_its_record_and_a_repeated_load_changes_nothing(spark, tmp_path):
@@ -39,14 +42,45 @@ def test_a_stop_leaves_the_last_table_and_a_restart_goes_on(spark, tmp_path, mon
     assert figures(spark, out).first().copies == 3
 
 
-def test_small_loads_leave_the_large_part_alone_until_they_add_up(spark, tmp_path):
-    out, rows = str(tmp_path), list(learnable_exams(100))
+def test_small_loads_write_only_their_own_records_and_leave_the_table_whole(spark, tmp_path, capsys):
+    out, rows = f"{tmp_path}/clean table", list(learnable_exams(100))
     merge_load(exam_table(spark, rows), "history", out)
-    written = []
-    for day in range(4):
+    for day in range(3):
         load = [{**rows[place], "row_id": -10 * day - place} for place in range(3)] + [exam(500 + day, age=day)]
         rows += load
-        written.append(merge_load(exam_table(spark, load), f"day {day}", out).read("part").count())
-        expected = dedup_records(drop_incomplete(exam_table(spark, rows)))
-        assert_same_rows(merged_records(spark, out).drop("first_day", "last_day"), expected)
-    assert written == [4, 5, 6, 104]
+        edition = merge_load(exam_table(spark, load), f"day {day}", out)
+        written = spark.read.parquet(f"{edition.path}/records.part")
+        assert written.count() == 4 + day and written.where(f"copies = {day + 2}").count() == 3
+        records = read_published(spark, f"{out}/records")
+        assert_same_rows(records.drop("first_day", "last_day"), dedup_records(drop_incomplete(exam_table(spark, rows))))
+        assert "Exchange" not in physical_plan(records, capsys)
+
+
+def test_a_small_load_finds_known_records_without_shuffling_the_table(spark, tmp_path, monkeypatch, capsys):
+    rows = list(learnable_exams(100))
+    merge_load(exam_table(spark, rows), "history", str(tmp_path))
+    monkeypatch.setattr(store, "write_bucketed", lambda table, *_: stop(table.explain()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with pytest.raises(Stopped):
+            merge_load(exam_table(spark, rows[:3]), "today", str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    from_join_to_table = capsys.readouterr().out.split("LeftSemi")[1].partition("Bucketed: true")
+    assert from_join_to_table[1] and "Exchange" not in from_join_to_table[0]
+
+
+def test_the_command_line_names_the_whole_table(spark, tmp_path, capsys):
+    rows = list(learnable_exams(50))
+    for name, load in {"large": rows, "small": [{**rows[0], "row_id": 0}], "empty": []}.items():
+        exam_table(spark, load).write.parquet(f"{tmp_path}/{name}")
+        assert main(["merge", "--exams", f"{tmp_path}/{name}", "--load-id", name, "--out", f"{tmp_path}/out"]) == 0
+        records = read_published(spark, capsys.readouterr().out.strip())
+    assert_same_rows(records.selectExpr("count(*)", "sum(copies)", "min(row_id)"), [(50, 51, 0)])
+
+
+def test_a_load_with_other_column_types_is_refused(spark, tmp_path):
+    exams = exam_table(spark, [exam(1)])
+    merge_load(exams, "whole numbers", str(tmp_path))
+    with pytest.raises(InputError, match="records holds"):
+        merge_load(exams.withColumn("age", exams.age / 1), "fractions", str(tmp_path))

@@ -30,9 +30,24 @@ def test_readers_see_only_the_newest_finished_run(spark, tmp_path):
 
 
 def test_editions_that_add_rows_are_read_together(spark, tmp_path):
-    first, _ = (publish(spark, str(tmp_path), rows, adds_rows=True) for rows in (2, 3))
-    assert read_published(spark, f"{tmp_path}/numbers").count() == 5
-    assert read_published(spark, f"{first.path}/numbers").count() == 2
+    first, store = publish(spark, str(tmp_path), 2), Store(spark, str(tmp_path))
+    for rows, finishes in ((3, True), (100, False), (4, True)):
+        edition = store.draft(extends=store.latest())
+        edition.write("numbers", spark.range(rows))
+        if finishes:
+            edition.publish()
+    assert store.latest().spans == [[1, 2], [4, 4]]
+    assert read_published(spark, edition.address("numbers")).count() == 9
+    assert read_published(spark, first.address("numbers")).count() == 2
+
+
+def test_a_store_removes_only_editions_that_it_made_itself(spark, tmp_path):
+    publish(spark, str(tmp_path), 1)
+    store = Store(spark, str(tmp_path))
+    for _ in range(4):
+        store.draft().publish()
+        store.remove_own_editions(keep=2)
+    assert sorted(int(folder.name[-8:]) for folder in tmp_path.iterdir()) == [1, 4, 5]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

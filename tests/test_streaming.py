@@ -4,16 +4,17 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from cardiosift.sources.store import Store
+from cardiosift.sources.store import Edition, Store
 from cardiosift.streaming.backfill import table_backlog
 from cardiosift.streaming.exams import follow_monthly_kpis, follow_new_records
 from cardiosift.streaming.forms import follow_daily_warnings, follow_scores
-from cardiosift.streaming.runner import LARGE_STATE_SETTINGS, Landing
+from cardiosift.streaming.runner import KEPT_EDITIONS, LARGE_STATE_SETTINGS, Landing
 from cardiosift.streaming.workbooks import follow_workbooks
 from tests.compare import assert_same_rows
-from tests.made_up import NEW_YEAR, exam, exam_table, form, form_table, learnable_exams
-from tests.spreadsheets import record_rows, workbook
+from tests.made_up import NEW_YEAR, Stopped, exam, exam_table, form, form_table, learnable_exams, stop
+from tests.spreadsheets import AWKWARD_NAMES, record_rows, with_broken_lzma, workbook
 
 YEAR_LATER = NEW_YEAR + dt.timedelta(days=366)
 
@@ -116,6 +117,36 @@ def test_brackets_in_a_file_name_do_not_repeat_its_batch(spark, landing, out, tm
     assert Store(spark, out).read("exams").count() == 12
 
 
+def test_awkward_damaged_and_replaced_files_all_enter_the_ledger(spark, landing, out, tmp_path):
+    first, second = (workbook(record_rows(learnable_exams(count))) for count in (2, 5))
+    names = [*AWKWARD_NAMES, "exams.xlsx", "8.xlsx"]
+    for arrivals in (dict.fromkeys(names, first), {"exams.xlsx": second, "8.xlsx": with_broken_lzma(second)}):
+        for name, data in arrivals.items():
+            (tmp_path / "landing" / name).write_bytes(data)
+        ledger = follow_workbooks(spark, Landing(landing.folder), out).finish()
+    expected = [*((name, 2) for name in names), ("exams.xlsx", 5), ("8.xlsx", 0)]
+    assert_same_rows(ledger.select("file_name", "n_rows"), expected)
+    assert ledger.select("workbook_id").distinct().count() == len(expected)
+
+
+def test_a_batch_of_workbooks_that_was_cut_short_is_loaded_once(spark, landing, out, tmp_path, monkeypatch):
+    assert follow_workbooks(spark, landing, out).finish().isEmpty()
+    (tmp_path / "landing" / "1.xlsx").write_bytes(workbook(record_rows(learnable_exams(4))))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match=Stopped.__name__):
+        patched.setattr(Edition, "publish", stop)
+        follow_workbooks(spark, landing, out).finish()
+    assert Store(spark, out).read("exams").isEmpty()
+    assert follow_workbooks(spark, landing, out).finish().count() == 1
+    assert Store(spark, out).read("exams").count() == 4
+
+
+def test_a_running_job_keeps_only_its_last_editions_of_the_totals(spark, landing, out, tmp_path):
+    deliver(landing, exam_table(spark, map(exam, range(50))).repartition(KEPT_EDITIONS + 2))
+    assert follow_monthly_kpis(spark, landing, out).finish().first().n == 50
+    assert Store(spark, out).latest().number == KEPT_EDITIONS + 2
+    assert len(list((tmp_path / "out").glob("edition-*"))) == KEPT_EDITIONS
+
+
 def test_a_file_with_an_old_timestamp_is_not_overlooked(spark, landing, out, tmp_path):
     for number, modified in enumerate((YEAR_LATER, NEW_YEAR)):
         file = tmp_path / "landing" / f"{number}.xlsx"
