@@ -15,6 +15,7 @@ from cardiosift.functions.ratios import ratio, rounded_ratio, wide
 from cardiosift.functions.sql import double
 from cardiosift.functions.values import clamped
 from cardiosift.operators.running import Ranges, running_totals
+from cardiosift.sources.scratch import materialize
 
 # A tuned threshold is kept within these bounds, so that a model never all but ignores a class.
 THRESHOLD_BOUNDS = (0.15, 0.75)
@@ -38,12 +39,22 @@ def score_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
     `pos_through` and `neg_through` are the true and false positives when that `prob` is the threshold.
     """
-    return _points(scores, by, Ranges.balanced(scores, "-prob"))
+    return tie_points(stored_ties(scores, by), by)
 
 
-def _points(scores: DataFrame, by: Sequence[str], ranges: Ranges) -> DataFrame:
-    ties = scores.groupBy(*by, "prob").agg(F.expr("count_if(target = 1) AS pos"), F.expr("count_if(target = 0) AS neg"))
-    return running_totals(ties, by, ["pos", "neg"], ranges)
+def stored_ties(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `pos` and `neg` rows of each group and `prob`, in scratch space. It is the only scan that scores need."""
+    return materialize(_ties(scores, by))
+
+
+def tie_points(ties: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `score_points` of any part of `stored_ties` that has one row per group and `prob`."""
+    own = ties.select(*by, "prob", "pos", "neg")
+    return running_totals(own, by, ["pos", "neg"], Ranges.balanced(own, "-prob"))
+
+
+def _ties(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scores.groupBy(*by, "prob").agg(F.expr("count_if(target = 1) AS pos"), F.expr("count_if(target = 0) AS neg"))
 
 
 def roc_auc(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -129,7 +140,7 @@ def approx_roc_curve(scores: DataFrame, by: Sequence[str], steps: int = CURVE_ST
     last_step = f"int(floor(neg_through * {steps} / {size}))"
     short_of_end = f"coalesce(try_divide(neg_through - step_no * {size} / {steps}, neg), 0)"
     return (
-        _points(stand_ins, by, Ranges("-prob"))
+        running_totals(_ties(stand_ins, by), by, ["pos", "neg"], Ranges("-prob"))
         .where("pos_total > 0 AND neg_total > 0")
         .withColumn("auc", F.expr(f"sum(neg * (pos_through - pos / 2)) OVER ({whole_group}) / {size * size}"))
         .where(f"{first_step} <= {last_step}")

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardiosift.functions.sql import inline_rows, quoted, text, texts
 from cardiosift.functions.values import is_probability
-from cardiosift.operators.curves import recall_thresholds, score_points, youden_thresholds
+from cardiosift.operators.curves import recall_thresholds, score_points, stored_ties, tie_points, youden_thresholds
 from cardiosift.operators.joins import join_lookup
 from cardiosift.operators.metrics import with_prediction
 
@@ -42,6 +43,17 @@ def validation_thresholds(holdout: DataFrame, runs: Sequence[str] = RUNS) -> Dat
     return youden_thresholds(score_points(usable_scores(holdout, "val"), by), by)
 
 
+def thresholds_and_test_points(
+    holdout: DataFrame, runs: Sequence[str] = RUNS, within: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The `validation_thresholds`, and the score points of the 'test' rows per model and `within`, from one scan."""
+    by = [*runs, "model"]
+    for_test_only = {name: F.when(F.col("split") == "test", F.col(name)) for name in within}
+    ties = stored_ties(usable_scores(holdout, "val", "test").withColumns(for_test_only), ["split", *by, *within])
+    thresholds = youden_thresholds(tie_points(ties.where("split = 'val'"), by), by)
+    return thresholds, tie_points(ties.where("split = 'test'"), [*by, *within])
+
+
 def with_thresholds(scores: DataFrame, thresholds: DataFrame, runs: Sequence[str] = RUNS) -> DataFrame:
     """The scores of the models that have a `threshold`, each with it."""
     by = [*runs, "model"]

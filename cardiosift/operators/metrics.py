@@ -56,7 +56,7 @@ def binary_metrics(counts: DataFrame, rounded: bool = True) -> DataFrame:
 
 
 def evaluate(points: DataFrame, by: Sequence[str], rounded: bool = True) -> DataFrame:
-    """Confusion counts and all five metrics, from score points that were grouped by `by` and `threshold`."""
+    """Confusion counts and all five metrics, from score points that carry the `threshold` of their group."""
     rows_of = ("neg", "pos")
     cells = (f"sum(IF(pred = {pred}, {rows_of[actual]}, 0)) AS {cell}" for cell, (actual, pred) in CELLS.items())
     counts = with_prediction(points).groupBy(*by, "threshold").agg(*map(F.expr, (*cells, *PAIR_COUNTS)))

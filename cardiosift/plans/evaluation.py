@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from cardiosift.concurrency import side_by_side
 from cardiosift.operators.comparison import compare_models, metric_winner
-from cardiosift.operators.curves import roc_curve, score_points
-from cardiosift.operators.holdout import RUNS, usable_scores, validation_thresholds, with_thresholds
+from cardiosift.operators.curves import roc_curve
+from cardiosift.operators.holdout import RUNS, thresholds_and_test_points, with_thresholds
 from cardiosift.operators.metrics import classification_report, confusion_matrix, evaluate
 from cardiosift.sources.scratch import checkpoint
 from cardiosift.sources.store import Edition, Store
@@ -17,20 +17,16 @@ from cardiosift.study import CARDIAC, Study
 
 
 def publish_evaluation(holdout: DataFrame, out: str, runs: Sequence[str] = RUNS, study: Study = CARDIAC) -> Edition:
-    """Publish the evaluation of every run and model. The test scores are sorted once for all of it.
+    """Publish the evaluation of every run and model. The scores are read and sorted once for all of it.
 
     The tables are `thresholds`, `metrics`, `confusion_matrix`, `roc_curve`, `classification_report`,
     `compare_models` and `metric_winner`.
     """
     by = [*runs, "model"]
     report = Store(holdout.sparkSession, out).draft()
-    thresholds, points = side_by_side(
-        holdout.sparkSession,
-        [
-            lambda: report.write("thresholds", validation_thresholds(holdout, runs)),
-            lambda: checkpoint(score_points(usable_scores(holdout, "test"), by)),
-        ],
-    )
+    chosen, tested = thresholds_and_test_points(holdout, runs)
+    steps = [lambda: report.write("thresholds", chosen), lambda: checkpoint(tested)]
+    thresholds, points = side_by_side(holdout.sparkSession, steps)
     metrics = report.write("metrics", evaluate(with_thresholds(points, thresholds, runs), by))
     report.write_all(
         roc_curve=roc_curve(points, by),

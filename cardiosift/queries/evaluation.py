@@ -12,6 +12,7 @@ from cardiosift.operators.holdout import (
     RUNS,
     decide_test_cases,
     paired_test_cases,
+    thresholds_and_test_points,
     usable_scores,
     validation_thresholds,
     with_recall_goals,
@@ -58,7 +59,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five metrics of each run and model at every site, to find where a model fails."""
-    return _metrics(spark, data_dir, [*_PER_MODEL, "site_id"]).drop("threshold")
+    return _metrics(spark, data_dir, "site_id").drop("threshold")
 
 
 def threshold_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +96,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five metrics of each run's models, with the best value of each flagged."""
-    return comparison.compare_models(_metrics(spark, data_dir, _PER_MODEL), RUNS)
+    return comparison.compare_models(_metrics(spark, data_dir), RUNS)
 
 
 def metric_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models side by side, with one winner per run and metric."""
-    return comparison.metric_winner(_metrics(spark, data_dir, _PER_MODEL), RUNS)
+    return comparison.metric_winner(_metrics(spark, data_dir), RUNS)
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +143,6 @@ def _confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(_test_scores(spark, data_dir), _PER_MODEL)
 
 
-def _metrics(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
-    return metrics.evaluate(curves.score_points(_test_scores(spark, data_dir), [*by, "threshold"]), by)
+def _metrics(spark: SparkSession, data_dir: str, *within: str) -> DataFrame:
+    thresholds, points = thresholds_and_test_points(_holdout(spark, data_dir), RUNS, within)
+    return metrics.evaluate(with_thresholds(points, thresholds), [*_PER_MODEL, *within])
