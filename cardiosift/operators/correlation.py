@@ -9,10 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiosift.functions.sql import quoted, texts
+from cardiosift.functions.sql import double, doubles, quoted, texts
 from cardiosift.functions.values import clamped
 from cardiosift.sources.tables import small_table
 
+# A correlation nearer to 0 than this is what rounding leaves of a true 0, and its sign means nothing.
+ROUNDING_NOISE = 1e-12
+
+_R = f"IF(abs(r) < {double(ROUNDING_NOISE)}, 0D, {clamped('r', -1, 1)})"
 _MOMENTS_SCHEMA = (
     "x long, y long, n long, mean_x double, mean_y double, sxx double, syy double, sxy double, "
     "min_x double, max_x double, min_y double, max_y double"
@@ -20,8 +24,17 @@ _MOMENTS_SCHEMA = (
 
 
 def target_correlation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each encoded feature's `n` and correlation `r` with the target, `ranked`."""
-    return ranked(correlation_matrix(rows, [*features, "target"]))
+    """Each encoded feature's `n` and correlation `r` with the target, `ranked`. It is one SQL aggregation."""
+    pairs = rows.selectExpr(f"posexplode({doubles(features)}) AS (place, x)", "double(target) AS y").dropna()
+    pooled = pairs.groupBy("place").agg(
+        F.expr("count(*) AS n"),
+        F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
+        F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
+    )
+    places = [{"place": place, "feature_x": name} for place, name in enumerate(features)]
+    names = small_table(rows.sparkSession, places, "place int, feature_x string")
+    figures = ("'target' AS feature_y", "coalesce(n, 0) AS n", f"IF(both_vary, {_R}, NULL) AS r")
+    return ranked(names.join(F.broadcast(pooled), "place", "left").selectExpr("feature_x", *figures))
 
 
 def ranked(matrix: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             f"{names}[i] AS feature_x",
             f"{names}[j] AS feature_y",
             "coalesce(n, 0) AS n",
-            f"IF(both_vary, IF(x = y, 1D, {clamped('r', -1, 1)}), NULL) AS r",
+            f"IF(both_vary, IF(x = y, 1D, {_R}), NULL) AS r",
         )
     )
 

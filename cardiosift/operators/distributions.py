@@ -8,11 +8,13 @@ number of rows per feature and status, whatever the size of the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiosift.errors import InputError
 from cardiosift.functions.sql import double, doubles, inline_rows, quoted, text
 from cardiosift.functions.values import spelling_of
 from cardiosift.operators.cleaning import encode_exams
@@ -62,8 +64,10 @@ def present(counts: DataFrame, features: Sequence[str], by: Sequence[str] = ("fe
 
 
 def code_counts(counts: DataFrame, features: Sequence[str], by: Sequence[str] = ("feature",)) -> DataFrame:
-    """Frequencies of the codes that occur, usual or not."""
-    return present(counts, features, by).selectExpr("feature", "int(value) AS code", *by[1:], "n")
+    """Frequencies of the codes that occur, usual or not. A fraction counts as its whole part."""
+    codes = counts.withColumn("value", F.expr("try_cast(value AS int)"))
+    rows = codes.where(F.col("feature").isin(list(features))).dropna(subset=[*by, "value"])
+    return rows.groupBy("feature", F.col("value").alias("code"), *by[1:]).agg(F.expr("sum(n) AS n"))
 
 
 def summarize(counts: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -121,6 +125,34 @@ def histogram(counts: DataFrame, features: Sequence[str], bins: int, by: Sequenc
     )
 
 
+def histogram_between(
+    counts: DataFrame, edges: Mapping[str, Sequence[float]], by: Sequence[str] = ("feature",)
+) -> DataFrame:
+    """Counts in the bins between each feature's own ascending edges, empty bins included. The last bin is closed.
+
+    No value is lost, and none can squeeze the others: those outside the edges are in the bin -1, which has no lower
+    edge, or in one after the last, which has no upper edge.
+    """
+    if any(len(cuts) < 2 or any(low >= high for low, high in pairwise(cuts)) for cuts in edges.values()):
+        raise InputError(f"Each feature needs two or more edges in ascending order: {dict(edges)}.")
+    arrays = (f"WHEN {text(name)} THEN array({', '.join(map(double, cuts))})" for name, cuts in edges.items())
+    own_edges = F.expr(f"CASE feature {' '.join(arrays)} END")
+    bin_no = "size(filter(edges, edge -> edge <= value)) - IF(value = element_at(edges, -1), 2, 1) AS bin"
+    return (
+        present(counts, list(edges), by)
+        .withColumn("edges", own_edges)
+        .groupBy(*by, F.expr(bin_no))
+        .agg(F.expr("sum(n) AS n"))
+        .groupBy(*by)
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, n))) AS sizes"))
+        .withColumn("edges", own_edges)
+        .withColumn("bin", F.expr("explode(sequence(-1, size(edges) - 1))"))
+        .selectExpr(
+            *by, "bin", "get(edges, bin) AS bin_low", "get(edges, bin + 1) AS bin_high", "coalesce(sizes[bin], 0) AS n"
+        )
+    )
+
+
 def box_stats(counts: DataFrame, summary: DataFrame) -> DataFrame:
     """For each row of a per-class `summary`: the box, the outermost values within the fences, and the outlier count."""
     box = summary.select(*PER_CLASS, *QUARTILES)

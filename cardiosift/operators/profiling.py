@@ -11,34 +11,39 @@ from cardiosift.functions.ratios import ratio
 from cardiosift.functions.sql import quoted
 from cardiosift.functions.values import missing_as_null, spelling_of
 from cardiosift.operators.cleaning import encode_exams
-from cardiosift.operators.distributions import present
+from cardiosift.operators.distributions import code_counts
 from cardiosift.sources.tables import require_columns
 from cardiosift.study import CARDIAC, Study
 
 PREVIEW_ROWS = 10
 
 
-def kpis(exams: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Row counts and class balance per group. The exams may be a stream."""
+def kpis(exams: DataFrame, by: Sequence[str] = (), weight: str = "1L") -> DataFrame:
+    """Exam counts and class balance per group, where a row stands for `weight` exams. The rows may be a stream."""
+
+    def count(condition: str) -> str:
+        return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)"
+
     return exams.groupBy(*by).agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(target = 1) AS positives"),
-        F.expr("count_if(target = 0) AS negatives"),
-        F.expr("count(*) - count_if(target IN (0, 1)) AS unlabelled"),
-        F.expr(f"{ratio('100 * count_if(target = 1)', 'count_if(target IN (0, 1))')} AS positive_pct"),
+        F.expr(f"{count('true')} AS n"),
+        F.expr(f"{count('target = 1')} AS positives"),
+        F.expr(f"{count('target = 0')} AS negatives"),
+        F.expr(f"{count('true')} - {count('target IN (0, 1)')} AS unlabelled"),
+        F.expr(f"{ratio('100 * ' + count('target = 1'), count('target IN (0, 1)'))} AS positive_pct"),
     )
 
 
-def headline(exams: DataFrame, study: Study = CARDIAC) -> DataFrame:
-    """One row: the `kpis` of all exams, and the number of `features`."""
-    return kpis(exams).withColumn("features", F.lit(len(study.features)))
+def headline(counts: DataFrame, study: Study = CARDIAC) -> DataFrame:
+    """From value counts that include `target`, one row: the `kpis` of all exams, and the number of `features`."""
+    targets = counts.where("feature = 'target'").selectExpr("value AS target", "n AS exams")
+    return kpis(targets, weight="exams").withColumn("features", F.lit(len(study.features)))
 
 
 def class_distribution(counts: DataFrame) -> DataFrame:
     """From value counts that include `target`: its values, stray ones too, with their count and share."""
-    classes = present(counts, ["target"])
+    classes = code_counts(counts, ["target"])
     total = classes.groupBy("feature").agg(F.expr("sum(n) AS total"))
-    return classes.join(F.broadcast(total), "feature").selectExpr("int(value) AS target", "n", "n / total AS share")
+    return classes.join(F.broadcast(total), "feature").selectExpr("code AS target", "n", "n / total AS share")
 
 
 def feature_catalog(dictionary: DataFrame, counts: DataFrame, study: Study = CARDIAC) -> DataFrame:

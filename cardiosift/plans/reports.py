@@ -23,7 +23,7 @@ def publish_overview(exams: DataFrame, dictionary: DataFrame, out: str, study: S
     counts = checkpoint(distributions.value_counts(exams, study.record, study))
     report = Store(exams.sparkSession, out).draft()
     report.write_all(
-        kpi=profiling.headline(exams, study),
+        kpi=profiling.headline(counts, study),
         class_balance=profiling.class_distribution(counts),
         describe=distributions.describe(counts, study.numeric_columns),
         feature_catalog=profiling.feature_catalog(dictionary, counts, study),

@@ -30,7 +30,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, features and class balance of the whole table."""
-    return profiling.headline(_exams(spark, data_dir))
+    return profiling.headline(_counts(spark, data_dir, ["target"]))
 
 
 def site_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-FEATURES = tuple("age sex cp trestbps chol fbs restecg thalach exang oldpeak slope ca thal".split())
+FEATURES = (
+    "age",
+    "sex",
+    "cp",
+    "trestbps",
+    "chol",
+    "fbs",
+    "restecg",
+    "thalach",
+    "exang",
+    "oldpeak",
+    "slope",
+    "ca",
+    "thal",
+)
 RECORD = (*FEATURES, "target")
 # The measurements, with the ranges that they are clamped to.
 RANGES = {"age": (29, 77), "trestbps": (94, 200), "chol": (126, 564), "thalach": (71, 202), "oldpeak": (0.0, 6.2)}
@@ -33,7 +47,8 @@ def half_even(numerator: str, denominator: str) -> str:
 
 def pearson(x: str, y: str) -> str:
     """The correlation as an aggregate over rows in which both have a value; null if either is constant."""
-    return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
+    without_noise = f"if(abs(corr({x}, {y})) < 1e-12, 0, corr({x}, {y}))"
+    return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN {without_noise} END"
 
 
 def with_split(rows: str) -> str:
