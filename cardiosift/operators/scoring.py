@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.functions.sql import double, quoted
+from cardiosift.functions.values import spelling_of
 from cardiosift.models.bundle import Bundle
 from cardiosift.models.inference import RowModel, model_output
 from cardiosift.operators.cleaning import assemble_features
 from cardiosift.operators.comparison import with_decisions, with_risk_tier
 from cardiosift.operators.forms import check_forms, model_input
+from cardiosift.operators.holdout import MODELS
 from cardiosift.study import CARDIAC, Study
 
 SCORED_COLUMNS = (
@@ -78,10 +80,13 @@ def score_forms(forms: DataFrame, bundle: Bundle, study: Study = CARDIAC) -> Dat
     """Add to submitted values their checks, both predictions, and the risk tier: see `SCORED_COLUMNS`.
 
     Checks see the values as submitted and the models see them clamped. A form with a missing feature
-    keeps its lists and has null scores; other violations don't prevent scoring.
+    keeps its lists and has null scores; other violations don't prevent scoring. `ann_label` and
+    `svm_label` spell out the predictions for display.
     """
     prepared = model_input(check_forms(forms, study), study)
-    return with_risk_tier(with_decisions(apply_bundles(prepared, [bundle], study)))
+    scored = with_risk_tier(with_decisions(apply_bundles(prepared, [bundle], study)))
+    labels = (f"{spelling_of(f'{model}_pred', study.statuses)} AS {model}_label" for model in MODELS)
+    return scored.selectExpr("*", *labels)
 
 
 def risk_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
