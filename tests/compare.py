@@ -34,6 +34,18 @@ def physical_plan(table, capsys):
     return capsys.readouterr().out
 
 
+def metered(table):
+    """The same rows, and an accumulator of how many of them any job has read."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
 def _sorted_rows(rows):
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
 

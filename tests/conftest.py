@@ -10,6 +10,12 @@ from cardiosift.sources.tables import read_table
 from tests import made_up
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(4, {"spark.driver.memory": "4g"})
@@ -19,12 +25,20 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data():
+    """Tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR holds no folder 'odd'.")
+    return data_folder("odd")
 
 
 @pytest.fixture(scope="session")

@@ -36,3 +36,7 @@ def test_on_hostile_tables_with_the_plans_for_large_data(spark, hostile_data, mo
 
 def test_on_empty_tables(spark, empty_data, query, sql):
     assert_matches_sql(query(spark, empty_data), sql, empty_data)
+
+
+def test_on_odd_tables(spark, odd_data, query, sql):
+    assert_matches_sql(query(spark, odd_data), sql, odd_data)
