@@ -9,7 +9,7 @@ reports how many links each vector has and which vectors are connected, never th
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,8 @@ from cardiosift.sources.scratch import materialize
 
 # A cell is this many times as wide as the distance of a pair at the threshold, as the paper recommends.
 CELL_WIDTH = 4.0
+# Unrelated vectors that a vector should meet per table. Fewer take more tables, more take more comparisons.
+CHANCE_MEETINGS = 1 / 16
 
 _USABLE = """
     id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
@@ -39,13 +41,14 @@ _USABLE = """
 class StableHashing:
     """Hash tables that bring a pair with `min_cosine` together with probability `recall`, and closer pairs more surely.
 
-    Each further one of the `projections` per table makes unrelated vectors collide 2.6 times less often and needs
-    a quarter more tables. `tile_vectors` bounds a task's memory.
+    Each further one of the `projections` per table makes unrelated vectors collide less often, and takes a quarter
+    more tables for the same recall. By default their number is `suited_to` the largest label. `tile_vectors` bounds
+    a task's memory.
     """
 
     min_cosine: float = 0.93
     recall: float = 0.999
-    projections: int = 12
+    projections: int | None = None
     tile_vectors: int = 1024
     seed: int = 0
 
@@ -53,20 +56,26 @@ class StableHashing:
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
             raise InputError("The cosine and the recall must lie between 0 and 1.")
 
+    @property
+    def width(self) -> float:
+        return CELL_WIDTH * math.sqrt(2 - 2 * self.min_cosine)
+
     @property
     def tables(self) -> int:
-        straddling = math.sqrt(2 / math.pi) / CELL_WIDTH * (1 - math.exp(-(CELL_WIDTH**2) / 2))
-        same_cell = math.erf(CELL_WIDTH / math.sqrt(2)) - straddling
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - same_cell**self.projections))
+        return math.ceil(math.log(1 - self.recall) / math.log(1 - _same_cell(CELL_WIDTH) ** self.projections))
+
+    def suited_to(self, vectors: int) -> StableHashing:
+        """With as many projections, unless they are set, as keep so many orthogonal vectors apart."""
+        needed = math.log(CHANCE_MEETINGS / max(vectors, 1)) / math.log(_same_cell(self.width / math.sqrt(2)))
+        return replace(self, projections=self.projections or math.ceil(needed))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """A key per table for each row of the matrix."""
         random = np.random.default_rng([self.seed, vectors.shape[1]])
         count = self.tables * self.projections
         directions = random.standard_normal((vectors.shape[1], count))
-        width = CELL_WIDTH * math.sqrt(2 - 2 * self.min_cosine)
         vectors, norms = _rescaled(vectors)
-        cells = np.floor((vectors / norms[:, None]) @ directions / width + random.random(count)).astype(np.int64)
+        cells = np.floor((vectors / norms[:, None]) @ directions / self.width + random.random(count)).astype(np.int64)
         terms = cells.view(np.uint64) * (scramble(np.arange(1, count + 1)) | np.uint64(1))
         return terms.reshape(len(vectors), self.tables, -1).sum(axis=2).view(np.int64)
 
@@ -89,7 +98,8 @@ def find_similar_embeddings(embeddings: DataFrame, hashing: StableHashing | None
     figures = ("min(id) AS id", "count(*) AS copies", "first(label) AS label", "first(vector) AS vector")
     distinct = materialize(usable.groupBy("digest").agg(*map(F.expr, figures)))
 
-    found = materialize(_compared(distinct, hashing))
+    [largest] = distinct.groupBy("label").count().agg(F.max("count")).first()
+    found = materialize(_compared(distinct, hashing.suited_to(largest or 0)))
     copies = usable.join(distinct.selectExpr("digest", "id AS other"), "digest").select("id", "other")
     components = connected_components(found.select("id", "other").union(copies).where("id != other"))
     to_copies = distinct.where("copies > 1").selectExpr("digest", "copies - 1 AS links")
@@ -159,6 +169,11 @@ def _compare(tile: pa.RecordBatch, residents: int, min_cosine: float) -> dict:
     }
 
 
+def _same_cell(width: float) -> float:
+    """The probability that one projection puts two points into one cell, which is `width` times their distance."""
+    return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
+
+
 def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows as doubles and their norms, each scaled by a power of two so that no square overflows or vanishes."""
     vectors = vectors.astype(np.float64)

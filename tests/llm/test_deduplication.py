@@ -107,8 +107,9 @@ def test_long_texts_are_compared_whole_and_repeated_rows_stay_once(spark):
     assert_same_rows(kept.select("doc_id", "text"), {row for row in rows if row[0] not in (2, 5)})
 
 
-def test_hash_tables_reach_their_recall_on_the_threshold_and_part_unrelated_vectors():
-    chance, hashing = np.random.default_rng(0), StableHashing()
+@pytest.mark.parametrize("vectors", [1000, 100_000])
+def test_hash_tables_reach_their_recall_on_the_threshold_and_part_unrelated_vectors(vectors):
+    chance, hashing = np.random.default_rng(0), StableHashing().suited_to(vectors)
     first, other = np.linalg.qr(chance.normal(size=(3000, 64, 2)))[0].transpose(2, 0, 1)
     close = 0.93 * first + math.sqrt(1 - 0.93**2) * other
     assert (hashing.buckets(first) == hashing.buckets(5 * close)).any(axis=1).mean() >= 0.995
