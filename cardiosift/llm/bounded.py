@@ -1,4 +1,8 @@
-"""The bounded sample of labelled documents that a classifier is fitted on."""
+"""The bounded parts of a corpus that models are made from: labelled samples and frequent words.
+
+Ordering and limiting alone would send the limit's worth of rows from every partition to one task. So a filter that
+leaves about the wanted number is worked out first.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     value = F.col(label).cast("double")
     votes = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.avg(value).alias("share"))
     decided = votes.where("share != 0.5").selectExpr("doc_id", "int(share > 0.5) AS label")
-    present = decided.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    present = materialize(decided.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = present.where(draw * present.count() <= 2 * max_examples + 100)
+    chosen = materialize(likely.orderBy(draw, "doc_id").limit(max_examples))
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select(whole_text(), "doc_id", "label")
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows of a stored table with the most `occurrences`. Rows that about tie are all in or all out."""
+    band = F.floor(32 * F.log2("occurrences"))
+    taken = 0
+    for cut, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        taken += size
+        if taken > limit:
+            return counts.where(band > cut)
+    return counts

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cardiosift.llm.labelled import labelled_sample
+from cardiosift.llm.bounded import labelled_sample
 from cardiosift.llm.ragged import Ragged, spans
 from cardiosift.llm.tasks import whole_text, with_computed
 from cardiosift.llm.trees import Ensemble, fit_boosted_trees

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.errors import InputError
+from cardiosift.llm.bounded import most_frequent
 from cardiosift.llm.secret_examples import starter_findings
 from cardiosift.llm.secret_features import CANDIDATE_PATTERN, MIN_WORD_LETTERS, Lexicon, candidates, describe
 from cardiosift.llm.tasks import map_slices, share, whole_text, with_computed
 from cardiosift.llm.trees import Ensemble, fit_random_forest
 from cardiosift.llm.words import letter_words
+from cardiosift.sources.scratch import materialize
 
 MAX_WORD_LETTERS = 30
 CANDIDATES_PER_STEP = 10_000
@@ -36,7 +38,7 @@ class SecretModel:
 
 
 def corpus_lexicon(docs: DataFrame, size: int = 20_000) -> Lexicon:
-    """The `size` most frequent words of 4 to 30 letters, counted over all documents. Ties go to the first in order."""
+    """Up to `size` of the most frequent words of 4 to 30 letters, counted over all documents."""
 
     def count(texts: pa.Array) -> dict:
         words = letter_words(texts)
@@ -44,8 +46,8 @@ def corpus_lexicon(docs: DataFrame, size: int = 20_000) -> Lexicon:
 
     partial = map_slices(docs.select(whole_text()), count, "word string, occurrences long")
     usable = partial.where(F.length("word").between(MIN_WORD_LETTERS, MAX_WORD_LETTERS))
-    totals = usable.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
-    return Lexicon([row.word for row in totals.orderBy(F.desc("occurrences"), "word").limit(size).collect()])
+    totals = materialize(usable.groupBy("word").agg(F.sum("occurrences").alias("occurrences")))
+    return Lexicon(sorted(most_frequent(totals, size).toArrow()["word"].to_pylist()))
 
 
 def fit_secret_model(

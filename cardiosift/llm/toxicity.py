@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.llm.block_max import BlockMaxIndex, SparseVectors
-from cardiosift.llm.labelled import labelled_sample
+from cardiosift.llm.bounded import labelled_sample
 from cardiosift.llm.ragged import Ragged, list_array, offsets_of
 from cardiosift.llm.tasks import map_slices, share, whole_text, with_computed
 from cardiosift.llm.trees import sigmoid

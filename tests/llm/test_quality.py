@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardiosift.llm.labelled import labelled_sample
+from cardiosift.llm.bounded import labelled_sample
 from cardiosift.llm.quality import fit_quality_model, judge_quality, text_statistics
 from cardiosift.llm.trees import fit_boosted_trees, fit_random_forest
 from tests.compare import assert_same_rows, physical_plan
