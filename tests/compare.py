@@ -1,6 +1,7 @@
 """Comparing results row by row, whatever their order."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ TABLES = ("exams", "workbooks", "intake_forms", "holdout_scores", "model_bundles
 def run_sql(sql, data_dir):
     """The statement's result over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
