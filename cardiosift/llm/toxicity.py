@@ -46,7 +46,7 @@ class ToxicityRecipe:
 
     neighbours: int = 15
     max_examples: int = 50_000
-    max_postings: int = 2_000_000
+    max_postings: int = 500_000
     max_terms: int = 20_000
     min_lift: float = 20.0
     min_significance: float = 15.0
@@ -86,10 +86,12 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Index documents whose `label` in `labels` is 1 (toxic) or 0. Document frequencies are counted over all of `docs`.
 
-    Without examples of both kinds no term stands out, and all texts get the same score.
+    Copies of a text are one example, toxic if most of them are, so that a large group can't pass its words off as
+    telling. Without examples of both kinds no term stands out, and all texts get the same score.
     """
     recipe = recipe or ToxicityRecipe()
-    sample = materialize(labelled_sample(docs, labels, label, recipe.max_examples))
+    copies = labelled_sample(docs, labels, label, recipe.max_examples).groupBy("text")
+    sample = materialize(copies.agg(F.expr("min(doc_id) AS doc_id"), F.expr("int(avg(label) > 0.5) AS label")))
     terms = _telling_terms(sample.where(f"NOT ({_CALIBRATES})"), recipe)
     idf = _inverse_frequencies(docs, terms)
     examples = _examples(sample, terms, recipe.max_postings)

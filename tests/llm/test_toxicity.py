@@ -83,6 +83,13 @@ def test_an_example_does_not_vote_on_itself_in_calibration(corpus, model):
     assert all(near["doc_id"] != doc_id for doc_id, nearest in enumerate(evidence) for near in nearest)
 
 
+def test_a_large_group_of_copies_is_one_example(spark, corpus):
+    texts, _, marks = corpus
+    of_copies = labels(spark, "toxic", [(place, 1) for place in range(500, 750)])
+    fitted = fit_toxicity_model(documents(spark, [*texts, *[texts[0]] * 250]), marks.union(of_copies))
+    assert tuple(fitted.terms.to_pylist()) == INSULTS and len(fitted.example_ids) == 80
+
+
 def test_the_index_keeps_to_its_bound(corpus):
     assert 0 < len(fit_toxicity_model(*corpus[1:], recipe=ToxicityRecipe(max_postings=20)).example_ids) <= 20
 
