@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cardiosift.models.inference import Scaler
 from cardiosift.operators.cleaning import clean_records
-from cardiosift.operators.scaling import scaler_from, scaler_statistics, standardize
+from cardiosift.operators.scaling import observe_scaler, scaler_from, scaler_statistics, standardize
 from cardiosift.operators.splitting import Split, stratified_split
 from cardiosift.sources.store import Edition, Store
 from cardiosift.study import CARDIAC, Study
@@ -54,7 +54,8 @@ def publish_preparation(
     split = split_exams(exams, study)
     split.require_classes(**least_rows_per_class or {})
     edition = Store(exams.sparkSession, out).draft()
-    unscaled = edition.write("unscaled", split.rows, partition_by="split")
-    statistics = edition.write("scaler", scaler_statistics(Split(unscaled, split.sizes).train, study))
+    rows, gathered = observe_scaler(split.rows, study)
+    unscaled = edition.write("unscaled", rows, partition_by="split")
+    statistics = edition.write("scaler", gathered())
     edition.write("scaled", standardize(unscaled, scaler_from(statistics, study), study), partition_by="split")
     return edition.publish(sizes=split.sizes)
