@@ -4,11 +4,15 @@ Unit vectors with cosine `c` lie `sqrt(2 - 2c)` apart. Each table projects a uni
 and rounds the results down to cells; vectors with the same label and the same cells share a bucket. Those that share
 a bucket in any table meet in a tile of `neighbourhoods`, where one matrix product gives their exact cosines. A tile
 reports how many links each vector has and which vectors are connected, never the pairs.
+
+A large group of near copies needs no tiles. Vectors within half the threshold's angle of one centre are all linked
+with each other by the triangle inequality, so one exact cosine each settles them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -117,26 +121,52 @@ def find_similar_embeddings(embeddings: DataFrame, hashing: StableHashing | None
 
 
 def _compared(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
-    """For each vector and tile in which it has links: their number, and an `other` id that it is connected with."""
+    """For each vector and tile or core in which it has links: their number, and an `other` id connected with it."""
 
     def hash_vectors(lists: pa.Array) -> dict:
-        vectors = Ragged.of_lists(lists)
-        keys = np.zeros((len(vectors), hashing.tables), np.int64)
-        for length in np.unique(vectors.lengths):
-            rows = np.flatnonzero(vectors.lengths == length)
-            keys[rows] = hashing.buckets(vectors.take(rows).values.reshape(-1, length))
+        keys = np.zeros((len(lists), hashing.tables), np.int64)
+        for rows, vectors in _by_length(lists):
+            keys[rows] = hashing.buckets(vectors)
         return {"keys": Ragged(hashing.tables * np.arange(len(keys) + 1), keys.ravel()).to_arrow()}
 
     hashed = with_computed(distinct, hash_vectors, "keys array<long>", distinct.vector, slice_bytes=1 << 17)
     keys = hashed.selectExpr("id", "label", "size(vector) AS length", "posexplode(keys) AS (table_no, cells)")
     near = Neighbourhoods.of(keys.selectExpr("xxhash64(label, length, table_no, cells) AS bucket", "id"))
 
+    cores = _cores(distinct, near.items, hashing)
+    sizes = materialize(cores.groupBy("home").agg(F.sum("copies").alias("size")))
+    within_cores = cores.join(sizes, "home").selectExpr("digest", "id", "size - copies AS links", "home AS other")
+
+    marked = near.items.join(cores.selectExpr("id", "true AS in_core"), "id", "left")
+    residents = marked.selectExpr("id", "home", "home AS own_home", "in_core IS TRUE AS in_core", "1 AS weight")
     # Of two vectors with different homes, the one with the greater home visits.
-    residents = near.items.selectExpr("id", "home", "home AS own_home", "1 AS weight")
-    visitors = near.visits(near.members).join(residents.drop("home"), "id").where("home <= own_home")
+    visits = near.visits(near.members).join(residents.drop("home"), "id")
+    visitors = visits.where("home < own_home OR home = own_home AND NOT in_core")
     seats = tiled(residents, visitors, distinct, hashing.tile_vectors)
     compare = partial(_compare, min_cosine=hashing.min_cosine)
-    return map_tiles(seats, compare, "digest binary, id long, links long, other long")
+    return map_tiles(seats, compare, "digest binary, id long, links long, other long").union(within_cores)
+
+
+def _cores(distinct: DataFrame, items: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Of the homes that outgrow a tile, the residents within half the threshold's angle of the home's own vector."""
+    min_cosine = math.cos(math.acos(hashing.min_cosine) / 2) + 1e-9
+
+    def measure(own: pa.Array, central: pa.Array) -> dict:
+        cosines = np.zeros(len(own))
+        for (rows, first), (_, second) in zip(_by_length(own), _by_length(central), strict=True):
+            (first, first_norms), (second, second_norms) = _rescaled(first), _rescaled(second)
+            cosines[rows] = (first * second).sum(axis=1) / (first_norms * second_norms)
+        return {"in_core": cosines >= min_cosine}
+
+    # An id that stands for several vectors takes the way through the tiles.
+    ambiguous = distinct.groupBy("id").count().where("count > 1")
+    crowded = items.groupBy(F.col("home").alias("id")).count().where(F.col("count") > hashing.tile_vectors)
+    leaders = distinct.join(crowded.join(ambiguous, "id", "left_anti"), "id")
+    centres = materialize(leaders.selectExpr("id AS home", "label", "vector AS centre"))
+    paired = items.join(centres, "home").join(ambiguous, "id", "left_anti").join(distinct, ["id", "label"])
+    paired = paired.where("size(vector) = size(centre)")
+    measured = with_computed(paired, measure, "in_core boolean", paired.vector, paired.centre)
+    return materialize(measured.where("in_core").select("digest", "id", "home", "copies"))
 
 
 def _compare(tile: pa.RecordBatch, residents: int, min_cosine: float) -> dict:
@@ -153,10 +183,11 @@ def _compare(tile: pa.RecordBatch, residents: int, min_cosine: float) -> dict:
         pairs.append(np.stack([rows[hosts], rows[split + guests]]))
     hosts, guests = np.concatenate(pairs, axis=1)
 
-    # Two vectors of the same home visit each other, and only one of the visits counts.
+    # Two vectors of the same home visit each other unless one is in its core, and only one of the visits counts.
     order = pc.rank(tile["digest"], tiebreaker="min").to_numpy()
     from_elsewhere = tile["own_home"].to_numpy() != tile["home"].to_numpy()
-    counted = from_elsewhere[guests] | (order[guests] > order[hosts])
+    in_core = tile["in_core"].to_numpy(zero_copy_only=False)
+    counted = from_elsewhere[guests] | in_core[hosts] | (order[guests] > order[hosts])
     hosts, guests = hosts[counted], guests[counted]
     links = np.bincount(hosts, copies[guests], len(ids)) + np.bincount(guests, copies[hosts], len(ids))
     others = ids[lowest_reachable(len(ids), hosts, guests)]
@@ -169,6 +200,14 @@ def _compare(tile: pa.RecordBatch, residents: int, min_cosine: float) -> dict:
     }
 
 
+def _by_length(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the rows that have it and their vectors as a matrix."""
+    vectors = Ragged.of_lists(lists)
+    for length in np.unique(vectors.lengths):
+        rows = np.flatnonzero(vectors.lengths == length)
+        yield rows, vectors.take(rows).values.reshape(-1, length)
+
+
 def _same_cell(width: float) -> float:
     """The probability that one projection puts two points into one cell, which is `width` times their distance."""
     return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardiosift.llm import hyperminhash, text_dedup
+from cardiosift.llm import embedding_dedup, hyperminhash, text_dedup
 from cardiosift.llm.components import connected_components
 from cardiosift.llm.embedding_dedup import StableHashing, find_similar_embeddings
-from cardiosift.llm.neighbourhoods import TILE, Neighbourhoods, tiled
+from cardiosift.llm.neighbourhoods import TILE, Neighbourhoods, map_tiles, tiled
 from cardiosift.llm.ragged import Ragged, offsets_of, scramble
 from cardiosift.llm.text_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.compare import assert_same_rows
@@ -32,6 +32,15 @@ def sketches_of(*ranges):
     return hyperminhash.sketch(Ragged(offsets_of([len(each) for each in sets]), np.concatenate(sets)))
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """How many rows each round of comparisons sends to its tiles."""
+    counts = []
+    for module in (text_dedup, embedding_dedup):
+        monkeypatch.setattr(module, "map_tiles", lambda *given: counts.append(given[0].count()) or map_tiles(*given))
+    return counts
+
+
 def test_components_of_a_path_a_star_and_a_random_graph_over_several_levels(spark):
     chance = random.Random(0)
     links = [(node, node + 1) for node in range(-150, 150)] + [(2**62, node) for node in range(1000, 1200)]
@@ -107,6 +116,21 @@ def test_long_texts_are_compared_whole_and_repeated_rows_stay_once(spark):
     assert_same_rows(kept.select("doc_id", "text"), {row for row in rows if row[0] not in (2, 5)})
 
 
+def test_the_work_on_a_large_group_of_near_copies_grows_only_with_its_size(spark, seats):
+    [base] = texts_of(1, words=200)
+    docs = documents(spark, [f"{base} {number}" for number in range(2000)])
+    found = find_near_duplicates(docs, Similarity(tile_shingles=20_000))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 2000)])
+    assert sum(seats) < 3 * 2000
+
+
+def test_a_large_group_of_close_vectors_is_counted_without_comparing_its_pairs(spark, seats):
+    table = spark.range(3000).selectExpr("id AS vec_id", "array(1, 2, 3 + id / 30000) AS embedding", "0 AS label")
+    found = find_similar_embeddings(table, StableHashing(tile_vectors=50))
+    assert_same_rows(found.groupBy("n_links", "component_id").count(), [(2999, 0, 3000)])
+    assert seats == [0]
+
+
 @pytest.mark.parametrize("vectors", [1000, 100_000])
 def test_hash_tables_reach_their_recall_on_the_threshold_and_part_unrelated_vectors(vectors):
     chance, hashing = np.random.default_rng(0), StableHashing().suited_to(vectors)
