@@ -87,7 +87,8 @@ class _Writer:
             return self._pick([value, value, self._assigned(_HARMLESS_NAMES, value)]), value
         if kind == "digest":
             value = self._random_value(16)
-            return self._pick([self._assigned(_HARMLESS_NAMES, value), f"{self._pick(_HARMLESS_NAMES)} {value}"]), value
+            mentioned = f"{self._pick(_HARMLESS_NAMES)} {value}"
+            return self._pick([value, mentioned, self._assigned(_HARMLESS_NAMES, value)]), value
         if kind == "link":
             value = f"{self._pick(self._plain_words)}/{self._draw(self._pick([_HEX, string.digits]), 6, 32)}"
             return f"https://www.site.invalid/{value}", value
@@ -110,7 +111,7 @@ class _Writer:
         return self._pick(_ASSIGNMENTS).format(self._pick([name, name, name.upper()]), value)
 
     def _random_value(self, shortest: int) -> str:
-        alphabet = self._pick([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _BASE64, _BASE36])
+        alphabet = self._pick([_HEX, _HEX, _HEX.upper(), string.ascii_letters, _ALPHANUMERIC, _BASE64, _BASE36])
         return self._draw(alphabet, shortest, self._pick([24, 44, 64]))
 
     def _draw(self, alphabet: str, shortest: int, longest: int) -> str:

@@ -93,7 +93,8 @@ def describe(text: str, start: int, end: int, path: str | None, lexicon: Lexicon
     steps = Counter(pairwise(classes))
     before = text[max(0, start - NEIGHBOURHOOD_CHARS) : start].lower()
     after = text[end : end + NEIGHBOURHOOD_CHARS].lower()
-    name, around = "".join(re.findall(r"[\w-]*\w", before)[-1:]), f"{before} {after}"
+    around, is_in_url = f"{before} {after}", before.endswith(":") and after.startswith("@")
+    name = "password" if is_in_url else "".join(re.findall(r"[\w-]*\w", before)[-1:])
     return [
         size,
         -sum(count / size * math.log2(count / size) for count in Counter(value).values()),
@@ -107,6 +108,6 @@ def describe(text: str, start: int, end: int, path: str | None, lexicon: Lexicon
         bool(re.search(_PLACEHOLDER_MARKS, lower)),
         *(bool(re.search(kind, (path or "").lower())) for kind in _PATH_KINDS),
         bool(re.search(r"""[:=] *["']?$""", before)),
-        after.startswith("@") and "://" in before,
+        is_in_url,
         *(bool(re.search(words, near)) for words in (_SECRET_WORDS, _HARMLESS_WORDS) for near in (name, around)),
     ]

@@ -117,10 +117,13 @@ class _Grower:
         self, rows: np.ndarray, pulls: np.ndarray, weights: np.ndarray, bounds: tuple[float, float]
     ) -> tuple[int, np.ndarray, float] | None:
         """The feature, which rows go left, and the mean of both sides' values; None if no split is a gain."""
-        tried = np.arange(self._bins.shape[1])
+        bins = self._bins[rows]
+        tried = np.flatnonzero((bins != bins[:1]).any(axis=0))
+        if not len(tried):
+            return None
         if self._random:
-            tried = self._random.choice(tried, math.ceil(math.sqrt(len(tried))), replace=False)
-        cells = (self._bins[rows][:, tried] + BINS * np.arange(len(tried))).ravel()
+            tried = self._random.permutation(tried)[: math.ceil(math.sqrt(bins.shape[1]))]
+        cells = (bins[:, tried] + BINS * np.arange(len(tried))).ravel()
         left_pull, left_weight = (
             np.bincount(cells, np.repeat(amounts, len(tried)), BINS * len(tried)).reshape(-1, BINS).cumsum(axis=1)
             for amounts in (pulls, weights)
@@ -135,7 +138,7 @@ class _Grower:
         best = np.unravel_index(gains.argmax(), gains.shape)
         if gains[best] < 1e-6:
             return None
-        return tried[best[0]], self._bins[rows, tried[best[0]]] <= best[1], (left[best] + right[best]) / 2
+        return tried[best[0]], bins[:, tried[best[0]]] <= best[1], (left[best] + right[best]) / 2
 
     def _fit(self, pull: np.ndarray, weight: np.ndarray, bounds: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
         """The best value within the bounds, and by how much it lowers the quadratic loss."""
