@@ -62,8 +62,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     counted = rated.withColumn("copies", poisson_quantile(uniform, F.col("rate")))
     copies = counted.withColumn("copy_no", F.expr("explode(if(copies > 0, sequence(1, copies), array()))"))
-    shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no"))
-    return shuffled.select("document.*", *added).orderBy("shuffle_key")
+    mixture = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")).select("document.*", *added)
+    # The keys are uniform, so equal ranges of them are even, and sorting needs no pass to sample them first.
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_no = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * ranges, 32).cast("int")
+    return mixture.repartitionById(ranges, range_no).sortWithinPartitions("shuffle_key")
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

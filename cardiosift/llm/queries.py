@@ -74,7 +74,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share of the characters follows the square root of its size."""
     docs = _documents(spark, data_dir)
-    return mix_sources(docs, repetition_rates(docs, size="n_chars"))
+    return mix_sources(docs, repetition_rates(docs))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

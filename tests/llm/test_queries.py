@@ -4,7 +4,6 @@ import hashlib
 import re
 import zlib
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,7 +14,7 @@ from cardiosift.llm import queries, queries_sql
 from cardiosift.llm.token_counts import count_tokens
 from cardiosift.sources.scratch import materialize
 from cardiosift.sources.tables import read_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.made_up import CLASHING_NAMES, ODD_TEXTS, documents, texts_of, tokenizer, with_clashes
 
@@ -67,12 +66,8 @@ def empty_corpus(spark, small_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.embedding_duplicates])
-def test_duplicates_match_their_sql(spark, odd_data, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{odd_data}/{name}.parquet'")
-        expected = connection.sql(getattr(queries_sql, query.__name__.upper())).fetchall()
-    assert_same_rows(query(spark, odd_data), expected)
+def test_duplicates_match_their_sql(spark, medium_data, query):
+    assert_matches_sql(query(spark, medium_data), getattr(queries_sql, query.__name__.upper()), medium_data)
 
 
 def test_counts_files_and_digests_match_the_library(corpus, result):
