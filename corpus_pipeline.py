@@ -41,12 +41,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents so that each source's share follows the square root of its `n_chars`.
+    """Repeat and shuffle documents so that each source's share follows the square root of its characters.
 
-    Copies keep their `doc_id`. Null is a source of its own, and a null size counts as 0.
+    Copies keep their `doc_id`. Null is a source of its own, and a null text has no characters.
     """
-    rates = repetition_rates(docs, size="n_chars")
-    return mix_sources(_packed(docs, "doc_id", "text", "source"), rates).select("document.*")
+    return mix_sources(_packed(docs, "doc_id", "text", "source"), repetition_rates(docs)).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
