@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,8 +78,7 @@ class Edition:
         """The whole table as it stands with this edition."""
         if name in self.keyed:
             return _newest_versions(self._versions(name, self.keyed[name]["parts"]), self.keyed[name]["key"])
-        numbers = (number for first, last in self.spans for number in range(first, last + 1))
-        return self.spark.read.schema(self.schema(name)).parquet(self._pattern(numbers, name))
+        return self.spark.read.schema(self.schema(name)).parquet(self._pattern(self.spans, name))
 
     def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return the stored copy, for later steps to build on."""
@@ -143,12 +142,12 @@ class Edition:
 
     def _versions(self, name: str, parts: Sequence[dict]) -> DataFrame:
         schema = self.schema(name).add("_key_hash", "long").add("_version", "integer")
-        pattern = self._pattern((part["number"] for part in parts), f"{name}.part")
+        pattern = self._pattern(([part["number"]] * 2 for part in parts), f"{name}.part")
         return read_bucketed(self.spark, pattern, schema, "_key_hash", self.keyed[name]["buckets"])
 
-    def _pattern(self, numbers: Iterable[int], name: str) -> str:
-        """One path that matches the table's folder in each of these editions."""
-        choices = ",".join(f"{number:08d}" for number in numbers)
+    def _pattern(self, spans: Iterable[Sequence[int]], name: str) -> str:
+        """One path that matches the table's folder in each edition of these spans."""
+        choices = ",".join(pattern for span in spans for pattern in number_patterns(*span))
         return f"{self.folder}/edition-{f'{{{choices}}}' if ',' in choices else choices}/{name}"
 
 
@@ -203,6 +202,14 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def number_patterns(first: int, last: int) -> Iterator[str]:
+    """A few glob patterns that together match just the eight-digit numbers from `first` to `last`."""
+    while first <= last:
+        free = max(digits for digits in range(8) if first % 10**digits == 0 and first + 10**digits <= last + 1)
+        yield f"{first:08d}"[: 8 - free] + "?" * free
+        first += 10**free
+
+
 def _name(number: int) -> str:
     return f"edition-{number:08d}"
 
