@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiosift.llm.bounded import most_frequent
 from cardiosift.llm.pretokens import TokenizerFile
 from cardiosift.llm.ragged import list_array
 from cardiosift.llm.tasks import map_slices, share, whole_text, with_computed
@@ -35,8 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     tokenizer = share(spark, TokenizerFile(tokenizer_path))
     pieces = materialize(_piece_counts(docs, tokenizer))
     short = pieces.where(F.length("pre_token") <= MAX_BROADCAST_PRE_TOKEN_BYTES)
-    most_frequent = short.orderBy(F.desc("occurrences")).limit(broadcast_pre_tokens).drop("occurrences")
-    frequent = share(spark, most_frequent.toArrow().combine_chunks())
+    frequent = share(spark, most_frequent(short, broadcast_pre_tokens).drop("occurrences").toArrow().combine_chunks())
 
     def frequencies(texts: pa.Array) -> dict:
         pre_tokens = tokenizer.value.split(texts)
