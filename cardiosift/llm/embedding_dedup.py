@@ -34,6 +34,8 @@ from cardiosift.sources.scratch import materialize
 CELL_WIDTH = 4.0
 # Unrelated vectors that a vector should meet per table. Fewer take more tables, more take more comparisons.
 CHANCE_MEETINGS = 1 / 16
+# Beyond this many residents, looking for a home's core costs less than comparing them all.
+CROWDED_HOME = 128
 
 _USABLE = """
     id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
@@ -148,7 +150,7 @@ def _compared(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
 
 
 def _cores(distinct: DataFrame, items: DataFrame, hashing: StableHashing) -> DataFrame:
-    """Of the homes that outgrow a tile, the residents within half the threshold's angle of the home's own vector."""
+    """Of crowded homes, the residents within half the threshold's angle of the home's own vector."""
     min_cosine = math.cos(math.acos(hashing.min_cosine) / 2) + 1e-9
 
     def measure(own: pa.Array, central: pa.Array) -> dict:
@@ -160,7 +162,8 @@ def _cores(distinct: DataFrame, items: DataFrame, hashing: StableHashing) -> Dat
 
     # An id that stands for several vectors takes the way through the tiles.
     ambiguous = distinct.groupBy("id").count().where("count > 1")
-    crowded = items.groupBy(F.col("home").alias("id")).count().where(F.col("count") > hashing.tile_vectors)
+    homes = items.groupBy(F.col("home").alias("id")).count()
+    crowded = homes.where(F.col("count") > min(CROWDED_HOME, hashing.tile_vectors))
     leaders = distinct.join(crowded.join(ambiguous, "id", "left_anti"), "id")
     centres = materialize(leaders.selectExpr("id AS home", "label", "vector AS centre"))
     paired = items.join(centres, "home").join(ambiguous, "id", "left_anti").join(distinct, ["id", "label"])
