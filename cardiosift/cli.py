@@ -19,8 +19,9 @@ from cardiosift.plans.evaluation import publish_evaluation
 from cardiosift.plans.ingest import load_workbooks
 from cardiosift.plans.merging import merge_load
 from cardiosift.plans.preparation import publish_preparation
+from cardiosift.plans.releases import release_bundles
 from cardiosift.plans.reports import publish_exploration, publish_overview
-from cardiosift.plans.scoring import publish_scores
+from cardiosift.plans.scoring import publish_cards, publish_scores
 from cardiosift.plans.training import train_and_compare
 from cardiosift.queries.catalog import all_queries
 from cardiosift.session import build_session
@@ -71,6 +72,16 @@ def _score(spark: SparkSession, given: Namespace) -> Edition:
     return publish_scores(read_published(spark, given.forms), read_published(spark, given.bundles), given.out)
 
 
+def _explain(spark: SparkSession, given: Namespace) -> Edition:
+    """Store each form's labelled decisions, and how much each feature moved its probabilities."""
+    return publish_cards(read_published(spark, given.forms), read_published(spark, given.bundles), given.out)
+
+
+def _release(spark: SparkSession, given: Namespace) -> Edition:
+    """Rescore all forms with each bundle that is new, and record whose decisions or risk tier changed."""
+    return release_bundles(read_published(spark, given.forms), read_published(spark, given.bundles), given.out)
+
+
 def _run(spark: SparkSession, given: Namespace) -> Edition:
     """Load workbooks, train both models and score forms, all in one."""
     return run_application(given.workbooks, read_published(spark, given.forms), given.out, **_training(given))
@@ -136,6 +147,8 @@ _COMMANDS = {
     "train": (_train, "exams", "bundle-id", "landmarks", "shards"),
     "evaluate": (_evaluate, "scores"),
     "score": (_score, "forms", "bundles"),
+    "explain": (_explain, "forms", "bundles"),
+    "release": (_release, "forms", "bundles"),
     "run": (_run, "workbooks", "forms", "landmarks", "shards"),
     "query": (_query, "name", "data"),
     "follow-workbooks": (_follow_workbooks, *_STREAM),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -117,6 +117,16 @@ def newest_bundle(bundles: DataFrame) -> Bundle:
     return Bundle.from_row(row)
 
 
+def each_bundle(bundles: DataFrame) -> Iterator[Bundle]:
+    """All saved bundles by ascending `bundle_id`, loaded one at a time."""
+    row = bundles.orderBy("bundle_id").first()
+    if row is None:
+        raise InputError(_NO_BUNDLE)
+    while row is not None:
+        yield Bundle.from_row(row)
+        row = bundles.where(F.col("bundle_id") > row.bundle_id).orderBy("bundle_id").first()
+
+
 def with_all_bundles(bundles: DataFrame, job: Callable[[list[Bundle]], DataFrame]) -> DataFrame:
     """The rows that `job` gives for all saved bundles. Too many to ship at once are run in groups."""
     results, remaining = [], bundles.orderBy("bundle_id")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Small enough for a tile's kernel values to stay in cache, and a multiple of the usual vector widths.
 TILE_ROWS = 384
@@ -30,7 +30,7 @@ def model_output(model: RowModel, scaler: Scaler | None = None, features: str =
     mean, scale = scaler or (0.0, 1.0)
 
     def apply(vectors: pa.Array) -> pa.Array:
-        values = (vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1) - mean) / scale
+        values = (_matrix(vectors) - mean) / scale
         is_incomplete = np.isnan(values).any(axis=1)
         values[is_incomplete] = 0.0
         return pa.array(in_tiles(model, values), mask=is_incomplete)
@@ -38,6 +38,28 @@ def model_output(model: RowModel, scaler: Scaler | None = None, features: str =
     return F.arrow_udf(apply, DoubleType())(features)
 
 
+def variant_outputs(model: RowModel, scaler: Scaler) -> Column:
+    """The model's value for the array `features`, then with each element in turn taken from the array `stand_ins`.
+
+    Null if a feature is null. A variant whose stand-in changes nothing isn't scored again.
+    """
+
+    def apply(vectors: pa.Array, stand_ins: pa.Array) -> pa.Array:
+        values, others = ((_matrix(column) - scaler.mean) / scaler.scale for column in (vectors, stand_ins))
+        is_incomplete = np.isnan(values).any(axis=1)
+        values[is_incomplete] = others[is_incomplete] = 0.0
+        outputs = np.repeat(in_tiles(model, values)[:, None], 1 + values.shape[1], axis=1)
+        for place, differs in enumerate((values != others).T):
+            if differs.any():
+                variants = values[differs]
+                variants[:, place] = others[differs, place]
+                outputs[differs, 1 + place] = in_tiles(model, variants)
+        offsets = np.arange(0, outputs.size + 1, outputs.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=pa.array(is_incomplete))
+
+    return F.arrow_udf(apply, ArrayType(DoubleType()))("features", "stand_ins")
+
+
 def in_tiles(model: RowModel, values: np.ndarray) -> np.ndarray:
     """Apply the model to padded tiles of one size.
 
@@ -46,3 +68,8 @@ def in_tiles(model: RowModel, values: np.ndarray) -> np.ndarray:
     """
     padded = np.pad(values, ((0, -len(values) % TILE_ROWS), (0, 0)))
     return np.concatenate([model(tile) for tile in padded.reshape(-1, TILE_ROWS, values.shape[1])])[: len(values)]
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Lists of one length as rows, with NaN for null."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)

@@ -85,7 +85,7 @@ def score_forms(forms: DataFrame, bundle: Bundle, study: Study = CARDIAC) -> Dat
     """
     prepared = model_input(check_forms(forms, study), study)
     scored = with_risk_tier(with_decisions(apply_bundles(prepared, [bundle], study)))
-    labels = (f"{spelling_of(f'{model}_pred', study.statuses)} AS {model}_label" for model in MODELS)
+    labels = (f"{spelling_of(f'{model}_pred', study.decisions)} AS {model}_label" for model in MODELS)
     return scored.selectExpr("*", *labels)
 
 

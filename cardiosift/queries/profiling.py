@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiosift.operators import correlation, distributions, profiling
+from cardiosift.operators import bands, correlation, distributions, profiling
 from cardiosift.operators.cleaning import encode_exams
 from cardiosift.operators.distributions import CLASS_HISTOGRAM_BINS, HISTOGRAM_BINS, PER_CLASS
 from cardiosift.plans import reports
@@ -116,6 +116,11 @@ def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.density(*_class_summary(spark, data_dir))
 
 
+def outcome_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and disease rate of each measurement between fixed edges, which stay comparable between loads."""
+    return bands.outcome_by_band(_exams(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among all features and the outcome."""
     return correlation.correlation_matrix(encode_exams(_exams(spark, data_dir)), CARDIAC.record)

@@ -145,3 +145,20 @@ EXPLORATION_REPORT = f"""
         UNION ALL SELECT 'density_by_class', feature, status, grid_no::VARCHAR, density FROM ({DENSITY_BY_CLASS})
         UNION ALL {stacked("SELECT 'box_stats', feature, status, '#', # FROM box", _BOX_ITEMS)}
     ) AS figures(chart, feature, status, item, value)"""
+
+# The first edge, the last edge and the width of each measurement's bands.
+_BANDS = """(VALUES ('age', 25e0, 80e0, 5e0), ('trestbps', 90, 210, 10), ('chol', 120, 580, 20),
+                    ('thalach', 70, 210, 10), ('oldpeak', 0, 6.5, 0.5)) AS grids(feature, low, high, step)"""
+
+OUTCOME_BY_BAND = f"""
+    WITH bands AS (
+        SELECT feature, band, CASE WHEN band > 0 THEN low + (band - 1) * step END AS band_low,
+               CASE WHEN low + band * step <= high THEN low + band * step END AS band_high
+        FROM (SELECT *, unnest(range(((high - low) / step)::INT + 2)) AS band FROM {_BANDS})
+    )
+    SELECT bands.*, count(value) AS n, count(*) FILTER (status = 'disease') AS positives,
+           count(*) FILTER (status = 'healthy') AS negatives,
+           100 * positives / nullif(positives + negatives, 0) AS positive_pct
+    FROM bands LEFT JOIN {_values(RANGES)} AS measured ON measured.feature = bands.feature
+         AND value >= coalesce(band_low, '-inf'::DOUBLE) AND value < coalesce(band_high, 'inf'::DOUBLE)
+    GROUP BY bands.feature, band, band_low, band_high"""

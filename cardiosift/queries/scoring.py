@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiosift.models.bundle import newest_bundle, with_all_bundles
-from cardiosift.operators import forms, monitoring, scoring
+from cardiosift.operators import explanations, forms, monitoring, scoring
 from cardiosift.operators.cleaning import clean_records
 from cardiosift.operators.scaling import standardize
 from cardiosift.plans.preparation import split_exams
-from cardiosift.plans.scoring import publish_scores
+from cardiosift.plans.releases import release_bundles
+from cardiosift.plans.scoring import publish_cards, publish_scores
 from cardiosift.sources.scratch import scratch_folder
 from cardiosift.sources.tables import read_table
 from cardiosift.study import CARDIAC
@@ -70,6 +71,18 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return edition.read("scored").select(*scoring.SCORED_COLUMNS)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a card per request and model: the labelled decision, and how much each feature moved the probability."""
+    submitted = read_table(spark, data_dir, "intake_forms")
+    return publish_cards(submitted, _bundles(spark, data_dir), scratch_folder(spark, "cards")).read("cards")
+
+
+def rescore_on_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the saved bundles in turn, and return the stored history of each request's decisions and risk tier."""
+    submitted = read_table(spark, data_dir, "intake_forms")
+    return release_bundles(submitted, _bundles(spark, data_dir), scratch_folder(spark, "releases")).read("history")
+
+
 def site_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk tiers, model disagreement and input quality of each site's requests."""
     scored = scoring.score_forms(_requests(spark, data_dir, "site_id"), newest_bundle(_bundles(spark, data_dir)))
@@ -82,6 +95,12 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_all_bundles(_bundles(spark, data_dir), partial(monitoring.evaluate_bundles, records))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by how far the newest models' AUC on the clean records falls when one is shuffled."""
+    records = clean_records(read_table(spark, data_dir, "exams"))
+    return explanations.permutation_importance(records, newest_bundle(_bundles(spark, data_dir)))
+
+
 def calibrate_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sigmoid of every saved SVM, fitted anew on clean records that it has not seen."""
     records = clean_records(read_table(spark, data_dir, "exams"))

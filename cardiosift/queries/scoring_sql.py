@@ -105,12 +105,13 @@ SCORE_NETWORK = f"SELECT request_id, ann_prob FROM {_scored(FORM_INPUTS, _NEWEST
 
 SCORE_SVM = f"SELECT request_id, bundle_id, margin, svm_prob FROM {_scored(FORM_INPUTS)}"
 
+_RISK_TIER = """CASE WHEN mean_prob > 0.65e0 THEN 'high' WHEN mean_prob > 0.4e0 THEN 'medium'
+                     WHEN mean_prob >= 0 THEN 'low' END"""
+
 SCORE_RECORDS = f"""
     SELECT checks.*, ann_prob, svm_prob, (ann_prob >= ann_threshold)::INT AS ann_pred,
            (svm_prob >= svm_threshold)::INT AS svm_pred,
-           (ann_prob + svm_prob) / 2 AS mean_prob, ann_pred = svm_pred AS agree,
-           CASE WHEN mean_prob > 0.65e0 THEN 'high' WHEN mean_prob > 0.4e0 THEN 'medium'
-                WHEN mean_prob >= 0 THEN 'low' END AS risk_tier
+           (ann_prob + svm_prob) / 2 AS mean_prob, ann_pred = svm_pred AS agree, {_RISK_TIER} AS risk_tier
     FROM (SELECT request_id, {_VIOLATIONS} AS violations, {_WARNINGS} AS warnings, {_CLAMPED_NAMES} AS clamped,
                  {_RISK_FACTORS} AS risk_factors
           FROM {REQUESTS}) AS checks
@@ -141,3 +142,63 @@ SUPPORT_VECTOR_STATS = f"""
            sv_total / nullif(n_train, 0) AS sv_ratio
     FROM model_bundles LEFT JOIN (SELECT bundle_id, target, margin FROM {_scored(TRAIN_RECORDS)}) USING (bundle_id)
     GROUP BY bundle_id"""
+
+RESCORE_ON_RELEASE = f"""
+    WITH outcomes AS (
+        SELECT request_id, bundle_id, (ann_prob >= ann_threshold)::INT AS ann_pred,
+               (svm_prob >= svm_threshold)::INT AS svm_pred, (ann_prob + svm_prob) / 2 AS mean_prob,
+               {_RISK_TIER} AS risk_tier, concat(ann_pred, svm_pred, risk_tier) AS outcome
+        FROM {_scored(FORM_INPUTS)}
+    ), changes AS (
+        SELECT * FROM outcomes
+        QUALIFY outcome IS DISTINCT FROM lag(outcome) OVER (PARTITION BY request_id ORDER BY bundle_id)
+    )
+    SELECT request_id, bundle_id AS from_bundle,
+           lead(bundle_id) OVER (PARTITION BY request_id ORDER BY bundle_id) AS to_bundle, ann_pred, svm_pred, risk_tier
+    FROM changes"""
+
+
+def _variant_scores(rows: str, keep: str) -> str:
+    """Both models' scores of each row as it is, under the `feature` '', and with each feature's `<name>_other`."""
+    variants = f"""(
+        SELECT {keep}, feature, {each("if(feature = '#' AND # IS NOT NULL, #_other, #) AS #", FEATURES)}
+        FROM (SELECT *, unnest(['', {each("'#'", FEATURES)}]) AS feature FROM {rows}))"""
+    per_model = f"SELECT {keep}, feature, '#' AS model, #_prob AS prob, #_threshold AS threshold FROM scored"
+    return f"""(
+        WITH scored AS (SELECT {keep}, feature, ann_prob, svm_prob, ann_threshold, svm_threshold
+                        FROM {_scored(variants, _NEWEST)})
+        {stacked(per_model, ("ann", "svm"))})"""
+
+
+_WITH_MEANS = f"""(
+    SELECT *, {", ".join(f"means[{place}] AS {name}_other" for place, name in enumerate(FEATURES, start=1))}
+    FROM (SELECT *, (SELECT scaler_mean FROM {_NEWEST}) AS means FROM {FORM_INPUTS}))"""
+
+EXPLAIN_PREDICTIONS = f"""
+    WITH effects AS (
+        SELECT *, max(prob) FILTER (feature = '') OVER (PARTITION BY request_id, model) AS own,
+               round_even(own - prob, 6) AS effect, list_position([{each("'#'", FEATURES)}], feature) AS place
+        FROM {_variant_scores(_WITH_MEANS, "request_id")}
+    )
+    SELECT request_id, model, own AS prob, threshold, (own >= threshold)::INT AS pred,
+           ['healthy', 'at risk'][pred + 1] AS pred_label,
+           {each("max(effect) FILTER (feature = '#') AS #_effect", FEATURES)},
+           coalesce(list(feature ORDER BY effect DESC, place) FILTER (effect > 0), []) AS drivers
+    FROM effects GROUP BY request_id, model, own, threshold"""
+
+_WITH_SUCCESSORS = f"""(
+    SELECT *, {each("coalesce(lead(#) OVER drawn, first(#) OVER drawn) AS #_other", FEATURES)}
+    FROM (SELECT * REPLACE ({CLAMPS}) FROM {CLEAN_RECORDS})
+    WINDOW drawn AS (ORDER BY md5('42:shuffle:' || row_id), row_id))"""
+
+PERMUTATION_IMPORTANCE = f"""
+    WITH scores AS {_variant_scores(_WITH_SUCCESSORS, "target")}, measures AS (
+        SELECT model, feature, ordered_pairs / nullif(all_pairs, 0) AS auc, tp / greatest(tp + fn, 1) AS recall
+        FROM {outcome_counts("scores", "model, feature")}
+    )
+    SELECT model, feature, base.auc AS base_auc, shuffled.auc AS shuffled_auc, coalesce(base.recall, 0) AS base_recall,
+           coalesce(shuffled.recall, 0) AS shuffled_recall,
+           row_number() OVER (PARTITION BY model ORDER BY shuffled.auc, feature) AS rank_no
+    FROM (SELECT model, unnest([{each("'#'", FEATURES)}]) AS feature FROM (VALUES ('ann'), ('svm')) AS models(model))
+    LEFT JOIN measures AS shuffled USING (model, feature)
+    LEFT JOIN (SELECT model, auc, recall FROM measures WHERE feature = '') AS base USING (model)"""

@@ -21,6 +21,7 @@ class Feature:
         dtype: the Spark type of the value once it is a number.
         exam_texts: how exams spell the codes 0, 1, ... if they arrive as text.
         form_texts: how forms spell them.
+        band_edges: the fixed edges between which outcomes are reported.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Feature:
     dtype: str = "int"
     exam_texts: tuple[str, ...] = ()
     form_texts: tuple[str, ...] = ()
+    band_edges: tuple[float, ...] = ()
 
 
 class Rule(NamedTuple):
@@ -48,6 +50,7 @@ class Study:
         risk_factors: rules that explain a form's risk.
         compared_measurements: the two measurements that are charted per outcome.
         compared_codes: the codes that are counted per outcome.
+        decisions: display names of the predictions 0 and 1.
     """
 
     features: tuple[Feature, ...]
@@ -56,6 +59,7 @@ class Study:
     risk_factors: tuple[Rule, ...] = ()
     compared_measurements: tuple[str, ...] = ()
     compared_codes: tuple[str, ...] = ()
+    decisions: tuple[str, str] = ("healthy", "at risk")
 
     @property
     def names(self) -> list[str]:
@@ -70,6 +74,10 @@ class Study:
     def clamp_ranges(self) -> dict[str, tuple[float, float]]:
         return {feature.name: feature.clamp for feature in self.features if feature.clamp}
 
+    @property
+    def band_edges(self) -> dict[str, tuple[float, ...]]:
+        return {feature.name: feature.band_edges for feature in self.features if feature.band_edges}
+
     @property
     def measurements(self) -> list[str]:
         return list(self.clamp_ranges)
@@ -84,19 +92,24 @@ class Study:
         return [feature.name for feature in self.features if not feature.exam_texts] + ["target"]
 
 
-# The cardiac exercise exam: form bounds, clamp ranges and clinical rules, in reporting order.
+def even_edges(first: float, last: float, step: float) -> tuple[float, ...]:
+    """Edges from `first` to `last`, both included."""
+    return tuple(first + step * place for place in range(round((last - first) / step) + 1))
+
+
+# The cardiac exercise exam: form bounds, clamp ranges, bands and clinical rules, in reporting order.
 CARDIAC = Study(
     features=(
-        Feature("age", allowed=(20, 80), clamp=(29, 77)),
+        Feature("age", allowed=(20, 80), clamp=(29, 77), band_edges=even_edges(25, 80, 5)),
         Feature("sex", allowed=(0, 1), exam_texts=("female", "male"), form_texts=("Female", "Male")),
         Feature("cp", allowed=(0, 3)),
-        Feature("trestbps", allowed=(94, 200), clamp=(94, 200)),
-        Feature("chol", allowed=(126, 564), clamp=(126, 564)),
+        Feature("trestbps", allowed=(94, 200), clamp=(94, 200), band_edges=even_edges(90, 210, 10)),
+        Feature("chol", allowed=(126, 564), clamp=(126, 564), band_edges=even_edges(120, 580, 20)),
         Feature("fbs", allowed=(0, 1)),
         Feature("restecg", allowed=(0, 2)),
-        Feature("thalach", allowed=(71, 202), clamp=(71, 202)),
+        Feature("thalach", allowed=(71, 202), clamp=(71, 202), band_edges=even_edges(70, 210, 10)),
         Feature("exang", allowed=(0, 1)),
-        Feature("oldpeak", allowed=(0.0, 6.2), clamp=(0.0, 6.2), dtype="double"),
+        Feature("oldpeak", allowed=(0.0, 6.2), clamp=(0.0, 6.2), dtype="double", band_edges=even_edges(0, 6.5, 0.5)),
         Feature("slope", allowed=(0, 2)),
         Feature("ca", allowed=(0, 3)),
         Feature("thal", allowed=(0, 2)),

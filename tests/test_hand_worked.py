@@ -209,6 +209,6 @@ def test_stored_scores_spell_out_predictions_and_audit_each_request_once(spark,
     edition = publish_scores(forms, bundles, str(tmp_path))
     scored, unscored = edition.read("scored").orderBy("request_id").collect()
     for model in ("ann", "svm"):
-        assert scored[f"{model}_label"] == ("healthy", "disease")[scored[f"{model}_pred"]]
+        assert scored[f"{model}_label"] == ("healthy", "at risk")[scored[f"{model}_pred"]]
         assert unscored[f"{model}_label"] is None
     assert_same_rows(edition.read("clamp_audit"), [(1, "age", 90.0, 77.0)])
