@@ -62,8 +62,7 @@ class _Writer:
             value = mark + (self._draw(capitals, 16, 16) if mark.isupper() else self._draw(_ALPHANUMERIC, 20, 60))
             return self._pick([value, value, self._assigned(_SECRET_NAMES, value)]), value
         if kind == "private key":
-            value = "\n".join(self._draw(_BASE64, 64, 64) for _ in range(self._chance.randint(1, 6)))
-            return f"-----BEGIN PRIVATE KEY-----\n{value}\n-----END PRIVATE KEY-----", value
+            return self._private_key()
         if kind == "header":
             value = self._random_value(20)
             return f"Authorization: Bearer {value}", value
@@ -106,6 +105,13 @@ class _Writer:
         likely = _SECRET_PATHS if is_secret else _HARMLESS_PATHS
         return self._pick(self._pick([likely, _OTHER_PATHS, _OTHER_PATHS, _SECRET_PATHS + _HARMLESS_PATHS]))
 
+    def _private_key(self) -> tuple[str, str]:
+        joint = self._pick(["\n", "\n", "\n    ", "\\n", " "])
+        value = joint.join(self._draw(_BASE64, 64, 64) for _ in range(self._chance.randint(1, 6)))
+        encrypted = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{self._draw(_HEX.upper(), 32, 32)}", ""]
+        headers = [] if joint == " " else self._pick([[], [], encrypted])
+        return joint.join(["-----BEGIN PRIVATE KEY-----", *headers, value, "-----END PRIVATE KEY-----"]), value
+
     def _assigned(self, names: Sequence[str], value: str) -> str:
         name = self._pick(names)
         return self._pick(_ASSIGNMENTS).format(self._pick([name, name, name.upper()]), value)

@@ -12,10 +12,16 @@ from typing import NamedTuple
 
 import ahocorasick
 
+# The lines of a key may be indented, as in YAML, joined by escapes, as in JSON, or by spaces, as on a web page.
+# Encrypted and OpenPGP keys begin with a few header lines.
+_LINE_BREAK = r"(?:(?:[\r\n]|\\[rn])[ \t]*)+"
+_KEY_OPENING = rf"(?:(?:{_LINE_BREAK}[A-Za-z-]+: [^\r\n\\]*){{1,4}}{_LINE_BREAK}|(?:\s|\\[rn])+)"
+_KEY_LINES = rf"[A-Za-z0-9+/=]{{16,}}(?:{_LINE_BREAK}[A-Za-z0-9+/=]+| [A-Za-z0-9+/=]{{16,}})*"
+
 # Deliberately broad. Each pattern's group is the value, and its name the kind of finding. Valid in RE2 and Python.
 CANDIDATE_PATTERN = "|".join(
     [
-        r"PRIVATE KEY-----\s+(?P<private_key>[A-Za-z0-9+/=][A-Za-z0-9+/=\r\n]{30,}[A-Za-z0-9+/=])",
+        rf"PRIVATE KEY(?: BLOCK)?-----{_KEY_OPENING}(?P<private_key>{_KEY_LINES})",
         r"://[^\s:/@]*:(?P<url_password>[^\s:/@]+)@",
         r"""(?i:password|passwd|passphrase|pwd|secret|token|key)["']? *[:=] *["']?(?P<assigned>[^\s"',;]{6,})""",
         r"(?P<opaque>[A-Za-z0-9][A-Za-z0-9_+/-]{15,}(?:\.[A-Za-z0-9_-]{16,})*)",

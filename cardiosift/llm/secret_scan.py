@@ -86,8 +86,9 @@ def scan_secrets(
     """Add `n_candidates`, the `secrets` among them, `n_secrets`, and the text with each of them masked as `redacted`.
 
     A secret has its `start` and `end` in code points from 0, its `kind` and the forest's `probability`, which is at
-    least `min_probability`. `path` names the column that tells where a document came from; it may hold nulls.
-    Null and empty texts have no candidates and stay as they are.
+    least `min_probability`. Equal candidates of one text share their highest probability, so a value that is given
+    away in one place is masked in the others too. `path` names the column that tells where a document came from; it
+    may hold nulls. Null and empty texts have no candidates and stay as they are.
     """
     shared = share(docs.sparkSession, model)
 
@@ -95,14 +96,18 @@ def scan_secrets(
         suspects = pc.indices_nonzero(pc.match_substring_regex(texts, CANDIDATE_PATTERN)).to_pylist()
         read, origins = {row: texts[row].as_py() for row in suspects}, paths.to_pylist()
         found = [(row, candidate) for row, text in read.items() for candidate in candidates(text)]
-        secrets: list[list[tuple]] = [[] for _ in origins]
+        highest: dict[tuple[int, str], float] = {}
         for first in range(0, len(found), CANDIDATES_PER_STEP):
             step = found[first : first + CANDIDATES_PER_STEP]
             features = [describe(read[row], at.start, at.end, origins[row], shared.value.lexicon) for row, at in step]
             probabilities = shared.value.forest.probability(np.array(features, float))
-            for (row, candidate), probability in zip(step, probabilities, strict=True):
-                if probability >= min_probability:
-                    secrets[row].append((*candidate, probability))
+            for (row, at), probability in zip(step, probabilities, strict=True):
+                value = (row, read[row][at.start : at.end])
+                highest[value] = max(probability, highest.get(value, 0.0))
+        secrets: list[list[tuple]] = [[] for _ in origins]
+        for row, at in found:
+            if (probability := highest[row, read[row][at.start : at.end]]) >= min_probability:
+                secrets[row].append((*at, probability))
         return {
             "n_candidates": np.bincount(np.array([row for row, _ in found], int), minlength=len(texts)),
             "n_secrets": [len(own) for own in secrets],
