@@ -10,18 +10,26 @@ from pyspark.sql import functions as F
 from cardiosift.sources.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_IDS = 4_000_000
 SALTS = 64
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "*"
+) -> DataFrame:
     """Add the columns of a narrow `lookup` to `rows`, which should carry an identifier of their own.
 
     The lookup is counted first and broadcast if it is small. If not, each key's rows are spread over
-    `SALTS` tasks by their hash, and the lookup is repeated for each.
+    `SALTS` tasks by the hash of the columns `spread_by`, and the lookup is repeated for each.
     """
     lookup = checkpoint(lookup)
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(*), {SALTS}))"))
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {SALTS}))"))
     repeated = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def id_filter(ids: DataFrame) -> DataFrame:
+    """Stored integer ids for a semi or anti join: broadcast if few, so that no wide row is shuffled for it."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
