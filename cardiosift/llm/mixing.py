@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.errors import InputError
-from cardiosift.operators.joins import join_lookup
+from cardiosift.operators.joins import id_filter, join_lookup
 from cardiosift.sources.scratch import materialize
 
+# The repeats of one row are spread over tasks in runs of this many.
+REPEATS_PER_RUN = 10_000
+
 
 def repetition_rates(
     docs: DataFrame,
@@ -50,21 +53,22 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Adds `rate`, the document's number of `copies`, `copy_no` from 1, and the `shuffle_key` by which the result is
     sorted. A document may draw 0 copies, and gets none if `rates` lacks its source. The draw depends on `seed` and
-    `doc_id`, or on the text if the id is null, so repeated rows draw alike.
+    `doc_id`. Rows that share an id, null included, each draw for themselves, even if they are equal in every column.
     """
     added = ("rate", "copies", "copy_no", "shuffle_key")
     # A digest has a fixed width, which bounds the broadcast, and lets the null source match itself.
     source_key = F.coalesce(F.md5(F.col("source").cast("string")), F.lit("")).alias("source_key")
-    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    draw = F.xxhash64(F.lit(seed), "doc_id")
     keyed = docs.drop(*added).select(F.struct("*").alias("document"), source_key, draw.alias("draw"))
-    rated = join_lookup(keyed, rates.select(source_key, "rate").where("rate > 0"), ["source_key"])
+    wanted = rates.select(source_key, "rate").where("rate > 0")
+    rated = join_lookup(_with_own_draws(keyed), wanted, ["source_key"], spread_by="draw")
 
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     counted = rated.withColumn("copies", poisson_quantile(uniform, F.col("rate")))
     copies = counted.withColumn("copy_no", F.expr("explode(if(copies > 0, sequence(1, copies), array()))"))
     mixture = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")).select("document.*", *added)
     # The keys are uniform, so equal ranges of them are even, and sorting needs no pass to sample them first.
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _shuffle_tasks(docs)
     range_no = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * ranges, 32).cast("int")
     return mixture.repartitionById(ranges, range_no).sortWithinPartitions("shuffle_key")
 
@@ -88,6 +92,26 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(counts, state(-mean, F.lit(0.0), F.lit(0)), add_term, lambda reached: reached["count"])
 
 
+def _with_own_draws(keyed: DataFrame) -> DataFrame:
+    """Give a new `draw` to each row that shares its own. Else a large group would vanish as one, or fill one task.
+
+    Equal rows can't be told apart, so they are counted and made anew with numbers, which no order of rows can change.
+    """
+    shared = id_filter(materialize(keyed.groupBy("draw").count().where("count > 1").select("draw")))
+    folded = keyed.join(shared, "draw", "left_semi").groupBy(keyed.columns).count()
+    runs = folded.withColumn("first", F.expr(f"explode(sequence(0, count - 1, {REPEATS_PER_RUN}))"))
+    runs = runs.withColumn("draw", F.xxhash64("draw", F.to_json("document"), "first"))
+    # Runs are small until they are unfolded, so adaptive execution would merge their tasks if it had the choice.
+    runs = runs.repartition(_shuffle_tasks(runs), "draw")
+    repeats = runs.withColumn("number", F.expr(f"explode(sequence(1, least(count - first, {REPEATS_PER_RUN})))"))
+    redrawn = repeats.withColumn("draw", F.xxhash64("draw", "number")).select(keyed.columns)
+    return keyed.join(shared, "draw", "left_anti").unionByName(redrawn)
+
+
+def _shuffle_tasks(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _named_weight(weights: Mapping[str | None, float]) -> Column:
     named = {source: float(weight) for source, weight in weights.items() if source is not None}
     lookup = F.map_from_arrays(F.lit([*named]).cast("array<string>"), F.lit([*named.values()]).cast("array<double>"))

@@ -27,9 +27,9 @@ from cardiosift.llm.hyperminhash import REGISTERS, estimate_jaccard, set_digests
 from cardiosift.llm.neighbourhoods import TILE, Neighbourhoods, map_tiles, tiled
 from cardiosift.llm.ragged import Ragged, offsets_of
 from cardiosift.llm.tasks import unused_name, whole_text, with_computed
+from cardiosift.operators.joins import id_filter
 from cardiosift.sources.scratch import materialize
 
-MAX_BROADCAST_IDS = 4_000_000
 # Towards a tile's capacity each document counts this many shingles more than it has, which bounds their number.
 DOCUMENT_WEIGHT = 500
 
@@ -83,8 +83,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     """The rows that `find_near_duplicates` keeps. Of several with the same id and text, one stays."""
     verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
     unusual = materialize(verdicts.where("doc_id IS NOT NULL AND (count > 1 OR NOT kept)"))
-    single = docs.join(_as_filter(unusual.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(_as_filter(unusual.where("kept").select("doc_id")), "doc_id", "left_semi")
+    single = docs.join(id_filter(unusual.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(id_filter(unusual.where("kept").select("doc_id")), "doc_id", "left_semi")
     place = unused_name(docs, "place")
     order = Window.partitionBy("doc_id", "text").orderBy(F.to_json(F.struct("*").dropFields("text")))
     first = repeated.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).drop(place)
@@ -108,7 +108,7 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     bucket = f"xxhash64(band, substring(registers, {2 * width} * band + 1, {2 * width})) AS bucket"
     near = Neighbourhoods.of(bands.selectExpr(bucket, "id"))
 
-    candidates = _as_filter(near.items.select("id"))
+    candidates = id_filter(near.items.select("id"))
     sketches = materialize(sketches.join(candidates, "id", "left_semi"))
     texts = materialize(texts.join(candidates, "id", "left_semi").select("id", whole_text()).distinct())
     items = near.items.join(sketches.selectExpr("id", f"n_shingles + {DOCUMENT_WEIGHT} AS weight"), "id")
@@ -168,8 +168,3 @@ def _confirm(tile: pa.RecordBatch, residents: int, similarity: Similarity) -> di
     visitors = np.repeat(np.arange(residents, len(ids)), [len(rows) for rows in linked])
     others = ids[lowest_reachable(len(ids), visitors, np.concatenate(linked))]
     return {"id": ids[ids != others], "other": others[ids != others]}
-
-
-def _as_filter(ids: DataFrame) -> DataFrame:
-    """Stored ids for a semi or anti join with the corpus: broadcast if few, so that no text is shuffled for it."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

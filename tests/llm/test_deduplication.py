@@ -14,6 +14,7 @@ from cardiosift.llm.embedding_dedup import StableHashing, find_similar_embedding
 from cardiosift.llm.neighbourhoods import TILE, Neighbourhoods, map_tiles, tiled
 from cardiosift.llm.ragged import Ragged, offsets_of, scramble
 from cardiosift.llm.text_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from cardiosift.operators import joins
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, documents, prose, texts_of
@@ -99,7 +100,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, as_for_large_data):
     # These overlap in exactly 75 of 100 shingles, and in 74 of 100.
     texts += [numbered_words(*ends) for ends in ((1000, 1079), (1000, 1104), (2000, 2078), (2000, 2104))]
     chance.shuffle(texts)
-    monkeypatch.setattr(text_dedup, "MAX_BROADCAST_IDS", 0 if as_for_large_data else 10**6)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0 if as_for_large_data else 10**6)
     similarity = Similarity(tile_shingles=10_000) if as_for_large_data else None
     found = find_near_duplicates(documents(spark, texts).repartition(3), similarity)
     assert_same_rows(found, brute_force.near_duplicates(dict(enumerate(texts))))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardiosift import InputError
+from cardiosift.llm import mixing
 from cardiosift.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from cardiosift.operators import joins
 from tests.compare import assert_same_rows, physical_plan
@@ -60,3 +61,32 @@ def test_only_the_seed_changes_the_mixture(docs, monkeypatch):
     first = mix_sources(docs, rates).toArrow()
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert mix_sources(docs.repartition(7), rates).toArrow() == first != mix_sources(docs, rates, seed=1).toArrow()
+
+
+@pytest.mark.parametrize(("doc_id", "text"), [("-1", "string(id)"), ("-1", "'same'"), ("NULL", "NULL")])
+def test_a_third_of_the_rows_under_one_id_draw_apart_and_spread_evenly(spark, monkeypatch, doc_id, text):
+    monkeypatch.setattr(mixing, "REPEATS_PER_RUN", 700)
+    crowded = spark.range(18_000).selectExpr(
+        f"if(id % 3 = 0, {doc_id}, id) AS doc_id",
+        f"if(id % 3 = 0, {text}, 'other') AS text",
+        "if(id % 3 = 0, 'crowd', 'rest') AS source",
+    )
+    rates = repetition_rates(crowded, {"crowd": 1, "rest": 1}, size="1")
+    rows = mix_sources(crowded, rates).withColumn("task", F.spark_partition_id()).toPandas()
+    per_task = rows[rows.source == "crowd"].task.value_counts()
+    assert per_task.sum() == pytest.approx(9000, rel=0.04)
+    assert len(per_task) == rows.task.nunique() > 1 and per_task.max() < 1.15 * per_task.min()
+    assert rows.shuffle_key.is_unique
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    assert mix_sources(crowded.repartition(7), rates).toPandas().equals(rows.drop(columns="task"))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_every_repeat_of_a_row_is_mixed_whatever_its_other_columns(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(mixing, "REPEATS_PER_RUN", 4)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    repeated = spark.range(13).selectExpr("1 AS doc_id", "'x' AS text", "'web' AS source", "map('tag', id < 9) AS tags")
+    # At this rate no row draws 0 copies.
+    firsts = mix_sources(repeated, repetition_rates(repeated, epochs=50)).where("copy_no = 1")
+    assert_same_rows(firsts.groupBy(F.col("tags")["tag"]).count(), [(True, 9), (False, 4)])
