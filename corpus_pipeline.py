@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Copies keep their `doc_id`. Null is a source of its own, and a null text has no characters.
     """
-    return mix_sources(_packed(docs, "doc_id", "text", "source"), repetition_rates(docs)).select("document.*")
+    return mix_sources(_packed(docs, "doc_id", "source"), repetition_rates(docs)).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
