@@ -5,6 +5,8 @@ What is kept here outlives any executor, so a result that several steps read is
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -17,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one, removed at exit."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
@@ -25,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise SetupError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="cardiosift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

@@ -1,6 +1,9 @@
 """Published editions and scratch space."""
 
+import atexit
 import fnmatch
+import os
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -83,3 +86,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_local_session_may_do_without():
     session, chosen = session_without_checkpoints("local[2]", {})
     assert [shared_folder(session)] == chosen
+
+
+def test_only_the_fallback_folder_is_removed_at_exit(monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    named = shared_folder(session_without_checkpoints("local", {CHECKPOINT_SETTING: str(tmp_path)})[0])
+    fallback = shared_folder(session_without_checkpoints("local", {})[0])
+    for action in at_exit:
+        action()
+    assert os.path.isdir(named) and not os.path.exists(fallback)
