@@ -18,6 +18,7 @@ from cardiosift.llm.ragged import offsets_of
 
 # Working arrays take some tens of times the size of their texts, so Spark's batches are cut down to this.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -42,6 +43,7 @@ def with_computed(
 
     Only the inputs travel to Python. Slices are measured on the first, a column of strings or lists.
     """
+    _bound_batches(table.sparkSession)
     layout = arrow_schema(schema)
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -58,6 +60,7 @@ def with_computed(
 
 def map_slices(table: DataFrame, compute: Callable[..., Columns], schema: str) -> DataFrame:
     """Any number of rows for each slice of the table, whose first column is the text. For partial counts."""
+    _bound_batches(table.sparkSession)
     layout = arrow_schema(schema)
 
     def compute_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +101,16 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about two slices at a time, unless the session has chosen a size itself.
+
+    A batch lies in several buffers outside the heap, in the JVM and in Python, and they aren't given back at once.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the row that exceeds the bound, so the margin saves a third, tiny slice.
+        spark.conf.set(BATCH_BYTES_SETTING, int(1.9 * SLICE_BYTES))
+
+
 class _ByValue:
     """Unpickles as the object that it wraps. Broadcasts use plain pickle, which would only name the class."""
 
