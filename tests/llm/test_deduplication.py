@@ -8,14 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardiosift.llm import embedding_dedup, hyperminhash, text_dedup
+from cardiosift.llm import components, embedding_dedup, hyperminhash, neighbourhoods, text_dedup
 from cardiosift.llm.components import connected_components
 from cardiosift.llm.embedding_dedup import StableHashing, find_similar_embeddings
 from cardiosift.llm.neighbourhoods import TILE, Neighbourhoods, map_tiles, tiled
 from cardiosift.llm.ragged import Ragged, offsets_of, scramble
 from cardiosift.llm.text_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from cardiosift.operators import joins
-from tests.compare import assert_same_rows
+from cardiosift.sources.scratch import materialize
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, documents, prose, texts_of
 
@@ -163,3 +164,20 @@ def test_extreme_magnitudes_null_ids_and_clashing_columns(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
     found = find_similar_embeddings(table.selectExpr("*", "0 AS id", "0 AS vector", "0 AS digest", "0 AS kept"))
     assert_same_rows(found, [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)])
+
+
+def test_no_table_that_grows_with_the_vectors_is_broadcast(spark, monkeypatch, capsys):
+    plans, limit = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def record(table):
+        # Adaptive execution settles on a plan only as the table is computed.
+        table.collect()
+        plans.append(physical_plan(table, capsys))
+        return materialize(table)
+
+    for module in (components, embedding_dedup, neighbourhoods):
+        monkeypatch.setattr(module, "materialize", record)
+    table = spark.range(6).selectExpr("id AS vec_id", "array(1, id / 100) AS embedding", "id % 2 AS label")
+    assert_same_rows(record(find_similar_embeddings(table)), [(no, 2, no % 2, no < 2) for no in range(6)])
+    assert not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
