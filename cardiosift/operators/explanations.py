@@ -6,19 +6,20 @@ variants are made and scored there.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiosift.functions.sql import double, inline_rows, quoted, text
-from cardiosift.functions.values import decision, spelling_of
+from cardiosift.functions.values import code_of, decision, spelling_of
 from cardiosift.models.bundle import Bundle
 from cardiosift.models.inference import variant_outputs
 from cardiosift.operators.cleaning import assemble_features
-from cardiosift.operators.curves import score_points
 from cardiosift.operators.forms import clamp_measurements, model_input
 from cardiosift.operators.holdout import MODELS
-from cardiosift.operators.metrics import evaluate
 from cardiosift.operators.running import Ranges, running_totals
+from cardiosift.operators.scorers import evaluate_scorers
 from cardiosift.sources.scratch import materialize
 from cardiosift.sources.tables import small_table
 from cardiosift.study import CARDIAC, Study
@@ -61,17 +62,24 @@ def permutation_importance(
     `rank_no` 1 is the feature without which the AUC is lowest; ties go by name. The AUC is null without both
     classes, and the recall 0 without positives. Records are clamped as forms would be.
     """
-    paired = with_successors(clamp_measurements(records, study), study, seed)
-    scores = _variant_probabilities(paired, bundle, "target").selectExpr("*", "posexplode(probs) AS (variant, prob)")
-    by = ["model", "variant"]
-    measured = evaluate(score_points(scores, [*by, "threshold"]), by, rounded=False).select(*by, "auc", "recall")
-
     features = list(enumerate([None, *study.names]))
-    variants = [{"model": model, "variant": no, "feature": name} for model in MODELS for no, name in features]
+    variants = [
+        {"scorer": scorer, "model": model, "variant": no, "feature": name}
+        for scorer, (model, (no, name)) in enumerate(product(MODELS, features))
+    ]
+
+    def score(rows: DataFrame) -> DataFrame:
+        first = f"{code_of('model', MODELS)} * {len(features)} AS unshuffled"
+        probs = _variant_probabilities(rows, bundle, "target").selectExpr("target", first, "probs")
+        scores = probs.selectExpr("target", "unshuffled", "posexplode(probs) AS (variant, prob)")
+        return scores.selectExpr("unshuffled + variant AS scorer", "target", "prob")
+
+    paired = with_successors(clamp_measurements(records, study), study, seed)
+    measured = evaluate_scorers(paired, score, [bundle.thresholds[variant["model"]] for variant in variants])
     unshuffled_first = "OVER (PARTITION BY model ORDER BY variant)"
     return (
-        small_table(records.sparkSession, variants, "model string, variant int, feature string")
-        .join(F.broadcast(measured), by, "left")
+        small_table(records.sparkSession, variants, "scorer int, model string, variant int, feature string")
+        .join(F.broadcast(measured.select("scorer", "auc", "recall")), "scorer", "left")
         .fillna({"recall": 0.0})
         .selectExpr(
             "model",
@@ -112,7 +120,7 @@ def with_successors(records: DataFrame, study: Study = CARDIAC, seed: int = SHUF
 def _variant_probabilities(rows: DataFrame, bundle: Bundle, keep: str) -> DataFrame:
     """Per row and `model`, its `threshold` and `probs`: for `features` as they are, then with each of `stand_ins`."""
     probs = {"ann": "ann_probs", "svm": f"transform(margins, margin -> {bundle.sigmoid.probability('margin')})"}
-    thresholds = {"ann": bundle.ann_threshold, "svm": bundle.svm_threshold}
+    thresholds = bundle.thresholds
     models = ({"model": text(name), "threshold": double(thresholds[name]), "probs": probs[name]} for name in MODELS)
     return rows.select(
         keep,
