@@ -11,6 +11,7 @@ from cardiosift.operators.cleaning import clean_records
 from cardiosift.operators.curves import score_points
 from cardiosift.operators.explanations import permutation_importance
 from cardiosift.operators.metrics import evaluate
+from cardiosift.operators.monitoring import evaluate_bundles
 from tests.compare import assert_same_rows
 from tests.made_up import exam_table, learnable_exams
 
@@ -53,3 +54,9 @@ def test_importance_stores_no_row_per_score(spark, bundles, stored_rows):
     records = clean_records(exam_table(spark, learnable_exams(300)))
     assert len(permutation_importance(records, newest_bundle(bundles)).collect()) == 26
     assert max(stored_rows) <= records.count()
+
+
+def test_evaluating_bundles_stores_no_row_per_score(spark, bundles, stored_rows):
+    records = clean_records(exam_table(spark, learnable_exams(300)))
+    assert len(evaluate_bundles(records, [newest_bundle(bundles)]).collect()) == 2
+    assert max(stored_rows) <= records.count()
